@@ -148,10 +148,17 @@ class VersionedTable:
 
     def stage(self, df: DataFrame) -> str:
         """Write rows to a fresh folder that no manifest names yet."""
-        path = f"{self.location}/{DATA}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        path = self.new_data_path()
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def path_exists(self, path: str) -> bool:
+        return self._fs.exists(path)
+
+    def new_data_path(self) -> str:
+        """A fresh folder for rows that a later commit will name."""
+        return f"{self.location}/{DATA}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
     def read_staged(self, path: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
 
