@@ -17,8 +17,13 @@ DEFAULT_RANGE = "6M"
 
 
 def iso_date(text: Column) -> Column:
-    """Text of exactly ``yyyy-MM-dd`` naming a real day, else NULL."""
-    return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+    """Text of exactly ``yyyy-MM-dd`` naming a real day, else NULL.
+
+    The pattern check comes first, so the lenient built-in cast (which would
+    also accept ``2026-3-6``) only sees well-formed text, and rejects
+    impossible days such as ``2021-02-30``.
+    """
+    return F.when(text.rlike(ISO_DATE_TEXT), text.try_cast("date"))
 
 
 def as_date(value: str | dt.date | None) -> dt.date:

@@ -30,34 +30,58 @@ def trailing(period: int, key: str = "symbol", time: str = "date"):
     return series_window(key, time).rowsBetween(-(period - 1), 0)
 
 
-def rolling_mean(value: Column, period: int, key: str = "symbol", time: str = "date") -> Column:
+def _changes_before(x: Column, key: str, time: str) -> Column:
+    """Running count of rows whose value differs from the previous row's."""
+    w = series_window(key, time)
+    changed = F.coalesce((x != F.lag(x).over(w)).cast("long"), F.lit(0))
+    return F.sum(changed).over(w.rowsBetween(Window.unboundedPreceding, 0))
+
+
+def _flat(changes: Column, period: int, key: str, time: str) -> Column:
+    """True when every value in the trailing window equals the current one.
+
+    Exact: the window is flat when no row inside it differs from its
+    predecessor, i.e. the running change count did not move across it.
+    """
+    before = F.lag(changes, period - 1).over(series_window(key, time))
+    return (changes - F.coalesce(before, F.lit(0))) == 0
+
+
+def rolling_mean(value: Column, period: int, key: str = "symbol", time: str = "date",
+                 flat: Column | None = None) -> Column:
     """Mean over the trailing window; exact on a flat window.
 
-    Summing equal values can drift in the last bit; when the window's min
-    equals its max the mean is that value itself.
+    Summing equal values can drift in the last bit; on a flat window the mean
+    is the value itself.  ``flat`` may be passed in when already computed.
     """
-    frame = trailing(period, key, time)
-    lo, hi = F.min(value).over(frame), F.max(value).over(frame)
-    return F.when(lo == hi, lo).otherwise(F.avg(value).over(frame))
+    if flat is None:
+        flat = _flat(_changes_before(value, key, time), period, key, time)
+    return F.when(flat, value).otherwise(F.avg(value).over(trailing(period, key, time)))
 
 
-def rolling_stddev(value: Column, period: int, key: str = "symbol", time: str = "date") -> Column:
+def rolling_stddev(value: Column, period: int, key: str = "symbol", time: str = "date",
+                   flat: Column | None = None) -> Column:
     """Sample standard deviation over the trailing window: NULL for one row,
     exactly 0 for a flat window."""
-    frame = trailing(period, key, time)
-    n = F.count(value).over(frame)
-    lo, hi = F.min(value).over(frame), F.max(value).over(frame)
-    return F.when(n < 2, F.lit(None).cast("double")).when(lo == hi, F.lit(0.0)).otherwise(
-        F.stddev_samp(value).over(frame)
+    if flat is None:
+        flat = _flat(_changes_before(value, key, time), period, key, time)
+    first = F.lag(value).over(series_window(key, time)).isNull()
+    return (
+        F.when(first, F.lit(None).cast("double"))
+        .when(flat, F.lit(0.0))
+        .otherwise(F.stddev_samp(value).over(trailing(period, key, time)))
     )
 
 
 def sma(df: DataFrame, periods=(20, 50), column: str = "close", key: str = "symbol",
         time: str = "date", prefix: str = "sma_") -> DataFrame:
     """Simple moving averages of ``column`` over each trailing period."""
-    return df.withColumns({
-        f"{prefix}{p}": rolling_mean(F.col(column), p, key, time) for p in periods
+    staged = df.withColumn("_changes", _changes_before(F.col(column), key, time))
+    out = staged.withColumns({
+        f"{prefix}{p}": rolling_mean(F.col(column), p, key, time, _flat(F.col("_changes"), p, key, time))
+        for p in periods
     })
+    return out.drop("_changes")
 
 
 def rsi(df: DataFrame, period: int = 14, column: str = "close", key: str = "symbol",
@@ -70,24 +94,31 @@ def rsi(df: DataFrame, period: int = 14, column: str = "close", key: str = "symb
     name = name or f"rsi_{period}"
     x = F.col(column)
     change = F.coalesce(x - F.lag(x).over(series_window(key, time)), F.lit(0.0))
+    staged = df.withColumns({"_gain": F.greatest(change, F.lit(0.0)),
+                             "_loss": F.greatest(-change, F.lit(0.0))})
     frame = trailing(period, key, time)
-    gain = F.avg(F.greatest(change, F.lit(0.0))).over(frame)
-    loss = F.avg(F.greatest(-change, F.lit(0.0))).over(frame)
-    total = gain + loss
-    return df.withColumn(name, F.when(total > 0, F.lit(100.0) * (gain / total)))
+    staged = staged.withColumns({"_g": F.avg("_gain").over(frame), "_l": F.avg("_loss").over(frame)})
+    total = F.col("_g") + F.col("_l")
+    return staged.withColumn(name, F.when(total > 0, F.lit(100.0) * (F.col("_g") / total))).drop(
+        "_gain", "_loss", "_g", "_l")
 
 
 def bollinger_bands(df: DataFrame, period: int = 20, std_dev: float = 2.0, column: str = "close",
                     key: str = "symbol", time: str = "date", prefix: str = "bb_") -> DataFrame:
     """Middle band = trailing mean; bands = middle +/- ``std_dev`` sample deviations."""
     x = F.col(column)
-    mid = rolling_mean(x, period, key, time)
-    width = F.lit(float(std_dev)) * rolling_stddev(x, period, key, time)
-    return df.withColumns({
-        f"{prefix}upper": mid + width,
-        f"{prefix}middle": mid,
-        f"{prefix}lower": mid - width,
+    staged = df.withColumn("_changes", _changes_before(x, key, time))
+    flat = _flat(F.col("_changes"), period, key, time)
+    staged = staged.withColumns({
+        "_mid": rolling_mean(x, period, key, time, flat),
+        "_sd": rolling_stddev(x, period, key, time, flat),
     })
+    width = F.lit(float(std_dev)) * F.col("_sd")
+    return staged.withColumns({
+        f"{prefix}upper": F.col("_mid") + width,
+        f"{prefix}middle": F.col("_mid"),
+        f"{prefix}lower": F.col("_mid") - width,
+    }).drop("_changes", "_mid", "_sd")
 
 
 def _recurrence_fn(time: str, column: str, ema_spans, macd_spans, out_names, prev_spread=None):
@@ -137,7 +168,6 @@ def ema_and_macd(df: DataFrame, ema_spans=(12, 26), macd_spans=(12, 26, 9), colu
     crossover needs, so signals can follow without another shuffle.
     """
     out_names = {"ema": {s: f"{ema_prefix}{s}" for s in ema_spans}}
-    fields = list(df.schema.fields)
     new = [out_names["ema"][s] for s in ema_spans]
     if macd_spans:
         out_names.update({
@@ -148,10 +178,29 @@ def ema_and_macd(df: DataFrame, ema_spans=(12, 26), macd_spans=(12, 26, 9), colu
         new += [out_names["macd_line"], out_names["macd_signal"], out_names["macd_histogram"]]
         if prev_spread:
             new.append(prev_spread)
-    schema = T.StructType(fields + [T.StructField(n, T.DoubleType()) for n in new])
+    encoded, decode = _as_integers(df)
+    schema = T.StructType(list(encoded.schema.fields) + [T.StructField(n, T.DoubleType()) for n in new])
     fn = _recurrence_fn(time, column, tuple(ema_spans), tuple(macd_spans or ()), out_names,
                         prev_spread if macd_spans else None)
-    return df.groupBy(key).applyInPandas(fn, schema=schema)
+    out = encoded.groupBy(key).applyInPandas(fn, schema=schema)
+    return out.select(*[decode.get(c, F.col(c)).alias(c) for c in out.columns])
+
+
+def _as_integers(df: DataFrame):
+    """Dates and timestamps cross into Python as day and microsecond counts:
+    cheaper to convert, and the recurrences only need their order."""
+    decode, cols = {}, []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.DateType):
+            cols.append(F.unix_date(c).alias(f.name))
+            decode[f.name] = F.date_from_unix_date(F.col(f.name))
+        elif isinstance(f.dataType, T.TimestampType):
+            cols.append(F.unix_micros(c).alias(f.name))
+            decode[f.name] = F.timestamp_micros(F.col(f.name))
+        else:
+            cols.append(c)
+    return df.select(*cols), decode
 
 
 def ema(df: DataFrame, spans=(12, 26), column: str = "close", key: str = "symbol",
@@ -184,15 +233,44 @@ def gold_indicators(silver: DataFrame, sma_periods=(20, 50), ema_spans=(12, 26),
     that signals computed in the same plan need no second shuffle.
     """
     x = F.col(column)
-    windows = silver.withColumns({
-        **{f"sma_{p}": rolling_mean(x, p, key, time) for p in sma_periods},
+    w = series_window(key, time)
+    prev = F.lag(x).over(w)
+    change = F.coalesce(x - prev, F.lit(0.0))
+    staged = silver.withColumns({
+        "_first": prev.isNull(),
+        "_changed": F.coalesce((x != prev).cast("long"), F.lit(0)),
+        "_gain": F.greatest(change, F.lit(0.0)),
+        "_loss": F.greatest(-change, F.lit(0.0)),
+    })
+    staged = staged.withColumn(
+        "_changes", F.sum("_changed").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    periods = sorted(set(sma_periods) | {bb_period})
+    rsi_frame = trailing(rsi_period, key, time)
+    bb_frame = trailing(bb_period, key, time)
+    staged = staged.withColumns({
+        **{f"_flat{p}": _flat(F.col("_changes"), p, key, time) for p in periods},
+        **{f"_avg{p}": F.avg(x).over(trailing(p, key, time)) for p in periods},
+        "_sd": F.stddev_samp(x).over(bb_frame),
+        "_g": F.avg("_gain").over(rsi_frame),
+        "_l": F.avg("_loss").over(rsi_frame),
+    })
+    mean = {p: F.when(F.col(f"_flat{p}"), x).otherwise(F.col(f"_avg{p}")) for p in periods}
+    sd = (F.when(F.col("_first"), F.lit(None).cast("double"))
+          .when(F.col(f"_flat{bb_period}"), F.lit(0.0)).otherwise(F.col("_sd")))
+    total = F.col("_g") + F.col("_l")
+    width = F.lit(float(bb_std_dev)) * sd
+    windows = staged.withColumns({
+        **{f"sma_{p}": mean[p] for p in sma_periods},
+        f"rsi_{rsi_period}": F.when(total > 0, F.lit(100.0) * (F.col("_g") / total)),
+        "bb_upper": mean[bb_period] + width,
+        "bb_middle": mean[bb_period],
+        "bb_lower": mean[bb_period] - width,
     })
-    windows = rsi(windows, rsi_period, column, key, time)
-    windows = bollinger_bands(windows, bb_period, bb_std_dev, column, key, time)
+    helpers = [c for c in windows.columns if c.startswith("_") and c not in silver.columns]
+    windows = windows.drop(*helpers)
     if with_prev_spreads and len(sma_periods) >= 2:
         fast_sma, slow_sma = (f"sma_{p}" for p in sma_periods[:2])
-        windows = windows.withColumn(
-            PREV_SMA_SPREAD, F.lag(F.col(fast_sma) - F.col(slow_sma)).over(series_window(key, time)))
+        windows = windows.withColumn(PREV_SMA_SPREAD, F.lag(F.col(fast_sma) - F.col(slow_sma)).over(w))
     gold = ema_and_macd(windows, ema_spans, macd_spans, column, key, time,
                         prev_spread=PREV_MACD_SPREAD if with_prev_spreads else None)
     ordered = [c for c in GOLD_COLUMNS if c in gold.columns]

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickvault.operators import audit as A
 from tickvault.operators.clean import (compact_bronze, dedup_latest, drop_invalid_bars, parse_bar_date,
@@ -34,6 +35,12 @@ from tickvault.sources.store import TableStore, ledger_frame
 
 BRONZE, SILVER, GOLD, SIGNALS = "bronze", "silver", "gold", "signals"
 
+_BATCH_SCHEMA = T.StructType(list(BRONZE_SCHEMA.fields) + [
+    T.StructField("run_id", T.LongType()),
+    T.StructField("job", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+])
+
 
 @dataclass
 class Sources:
@@ -103,10 +110,13 @@ def ingest_runs(spark: SparkSession, store: TableStore, sources: Sources, runs:
     for start in range(0, len(todo), step):
         group = todo[start:start + step]
         ids = [r["run_id"] for r in group]
+        jobs = {r["job"] for r in group}
         group_runs = sources.fetch_runs.where(F.col("run_id").isin(ids))
-        daily = _responses_of(sources.daily_responses, ids)
-        ranged = _responses_of(sources.range_responses, ids)
-        batch = bronze_batch(group_runs, daily, ranged, keep_run=True)
+        daily = _responses_of(sources.daily_responses, ids) if "daily" in jobs else None
+        ranged = _responses_of(sources.range_responses, ids) if jobs - {"daily"} else None
+        if daily is None and ranged is None:
+            bronze_table.record(ledger_frame(spark, ids, "none"), {"runs": ids, "mode": "none"})
+            continue
         outcomes = ingest_report(group_runs, daily, ranged)
         counts = outcomes.agg(
             F.count(F.lit(1)).alias("pairs"),
@@ -116,20 +126,24 @@ def ingest_runs(spark: SparkSession, store: TableStore, sources: Sources, runs:
         ).collect()[0]
         if require_bars and counts["bars"] == 0:
             raise RuntimeError(f"no bars in runs {ids}; Bronze unchanged")
-        last = last_compacting_run(batch)
-        mode, rows = apply_runs(bronze_table.read(), batch.select(*BRONZE_COLUMNS, "run_id", "job",
-                                                                  "started_at"),
-                                last_compaction=last)
-        ledger = ledger_frame(spark, ids, mode)
-        info = {"runs": ids, "mode": mode}
-        if mode == "append":
-            inserted = Observation()
-            observed = rows.observe(inserted, F.count(F.lit(1)).alias("rows"))
-            bronze_table.append(observed, ledger, info)
-            n_inserted = inserted.get.get("rows", 0)
-        else:
-            bronze_table.replace(rows, ledger, info)
-            n_inserted = None
+        # The decoded batch is written once and reused by every later step.
+        batch_path = bronze_table.stage(bronze_batch(group_runs, daily, ranged, keep_run=True))
+        try:
+            batch = bronze_table.read_staged(batch_path, _BATCH_SCHEMA)
+            last = last_compacting_run(batch) if jobs - {"daily"} else None
+            mode, rows = apply_runs(bronze_table.read(), batch, last_compaction=last,
+                                    compacting_jobs=("backfill",) if last else ())
+            ledger = ledger_frame(spark, ids, mode)
+            info = {"runs": ids, "mode": mode}
+            if mode == "append":
+                inserted = Observation()
+                bronze_table.append(rows.observe(inserted, F.count(F.lit(1)).alias("rows")), ledger, info)
+                n_inserted = inserted.get.get("rows", 0)
+            else:
+                bronze_table.replace(rows, ledger, info)
+                n_inserted = None
+        finally:
+            bronze_table.discard(batch_path)
         report.add(f"runs_{start}", run_ids=ids, mode=mode, pairs=counts["pairs"],
                    fetched=counts["fetched"], skipped=counts["pairs"] - counts["fetched"],
                    batch_rows=counts["bars"], zero_close_bars=counts["zero_close_bars"],
