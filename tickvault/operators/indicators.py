@@ -3,13 +3,13 @@
 Periods count rows, not calendar days, and every indicator emits a value from
 a symbol's first row (partial windows).  SMA, RSI and Bollinger Bands are
 native window aggregates.  EMA and MACD are recurrences that no window frame
-expresses, so they run in one grouped pandas pass per symbol.
+expresses, so they run in one pandas pass over the sorted series.
 
-Group sizes for that pass are bounded by the calendar: Silver holds at most
-one row per symbol and day, so a symbol's series is a few thousand rows
-however many times its bars were landed.  The windows are planned first and
-the grouped pass reuses their hash partitioning on the symbol: the whole Gold
-build costs one shuffle.
+That pass streams Arrow batches and carries each series' last value from
+one batch to the next, so no symbol's history is ever collected into one
+pandas frame.  The windows are planned first and the pass reuses their hash
+partitioning and sort order on the symbol: the whole Gold build costs one
+shuffle.
 """
 
 from __future__ import annotations
@@ -121,51 +121,85 @@ def bollinger_bands(df: DataFrame, period: int = 20, std_dev: float = 2.0, colum
     }).drop("_changes", "_mid", "_sd")
 
 
-def _recurrence_fn(time: str, column: str, ema_spans, macd_spans, out_names, prev_spread=None):
-    """Build the grouped-map function.  It is a closure so that it pickles by
-    value and workers need only pandas, not this package."""
-    fast, slow, signal = macd_spans if macd_spans else (None, None, None)
-
-    def per_symbol(pdf):
-        pdf = pdf.sort_values(time, kind="mergesort")
-        values = pdf[column].astype("float64")
-
-        def ema_of(series, span):
-            return series.ewm(alpha=2.0 / (span + 1.0), adjust=False).mean()
-
-        cache = {}
+def _recurrence_fn(key: str, time: str, column: str, ema_spans, macd_spans, out_names, prev_spread=None):
+    """Build the batch function for ``mapInPandas``.
 
-        def cached(span):
-            if span not in cache:
-                cache[span] = ema_of(values, span)
-            return cache[span]
-
-        for span in ema_spans:
-            pdf[out_names["ema"][span]] = cached(span).to_numpy()
-        if macd_spans:
-            line = cached(fast) - cached(slow)
-            sig = ema_of(line, signal)
-            pdf[out_names["macd_line"]] = line.to_numpy()
-            pdf[out_names["macd_signal"]] = sig.to_numpy()
-            pdf[out_names["macd_histogram"]] = (line - sig).to_numpy()
-            if prev_spread:
-                pdf[prev_spread] = (line - sig).shift(1).to_numpy()
-        return pdf
+    Rows arrive clustered by ``key`` and sorted by ``(key, time)``, in Arrow
+    batches that may cut a symbol's series in two.  Each batch runs pandas'
+    grouped exponential smoothing (one vectorised call per series for all
+    symbols of the batch); the last value of each series is carried into the
+    next batch and seeds the continuation of the same symbol.  A closure, so
+    that it pickles by value and workers need only pandas.
+    """
+    fast, slow, signal = macd_spans if macd_spans else (None, None, None)
 
-    return per_symbol
+    def smooth(values, groups, span, seed):
+        import numpy as np
+        import pandas as pd
+        if seed is not None:
+            values = np.concatenate([[seed], values])
+            groups = np.concatenate([groups[:1], groups])
+        out = pd.Series(values).groupby(groups, sort=False).ewm(alpha=2.0 / (span + 1.0), adjust=False).mean()
+        flat = out.reset_index(level=0, drop=True).sort_index().to_numpy()
+        return flat[1:] if seed is not None else flat
+
+    def run(batches):
+        import numpy as np
+        carry_key, carry = None, {}
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf
+                continue
+            groups = pdf[key].to_numpy()
+            values = pdf[column].to_numpy(dtype="float64")
+            cont = carry_key is not None and groups[0] == carry_key
+            seed = (lambda name: carry.get(name)) if cont else (lambda name: None)
+            series = {}
+            for span in sorted(set(ema_spans) | ({fast, slow} if macd_spans else set())):
+                series[span] = smooth(values, groups, span, seed(("ema", span)))
+            for span in ema_spans:
+                pdf[out_names["ema"][span]] = series[span]
+            last = {("ema", span): series[span][-1] for span in series}
+            if macd_spans:
+                line = series[fast] - series[slow]
+                sig = smooth(line, groups, signal, seed("signal"))
+                hist = line - sig
+                pdf[out_names["macd_line"]] = line
+                pdf[out_names["macd_signal"]] = sig
+                pdf[out_names["macd_histogram"]] = hist
+                if prev_spread:
+                    prev = np.empty_like(hist)
+                    prev[1:] = hist[:-1]
+                    prev[0] = carry.get("spread", np.nan) if cont else np.nan
+                    starts = np.empty(len(groups), dtype=bool)
+                    starts[0] = not cont
+                    starts[1:] = groups[1:] != groups[:-1]
+                    prev[starts] = np.nan
+                    pdf[prev_spread] = prev
+                last.update({"signal": sig[-1], "spread": hist[-1]})
+            carry_key, carry = groups[-1], last
+            yield pdf
+
+    return run
 
 
 def ema_and_macd(df: DataFrame, ema_spans=(12, 26), macd_spans=(12, 26, 9), column: str = "close",
                  key: str = "symbol", time: str = "date", ema_prefix: str = "ema_",
-                 macd_prefix: str = "macd_", prev_spread: str | None = None) -> DataFrame:
+                 macd_prefix: str = "macd_", prev_spread: str | None = None,
+                 clustered: bool = False) -> DataFrame:
     """EMA (``e[1] = x[1]``, ``e[t] = (1-a) e[t-1] + a x[t]``, ``a = 2/(span+1)``)
     and MACD (line = EMA fast - EMA slow, signal = EMA of the line,
-    histogram = line - signal) in one grouped pass over each symbol.
+    histogram = line - signal) in one pass over each symbol's series.
 
     ``column`` must be non-null (Silver guarantees it).  Input columns pass
     through unchanged; the new columns are appended.  With ``prev_spread``
     the pass also emits the previous row's ``line - signal``, which the MACD
     crossover needs, so signals can follow without another shuffle.
+
+    ``clustered`` says that ``df`` is already hash-partitioned by ``key``
+    (as after the indicator windows); otherwise it is repartitioned first.
+    Either way each partition is sorted by ``(key, time)``, which Spark skips
+    when the windows already left it in that order.
     """
     out_names = {"ema": {s: f"{ema_prefix}{s}" for s in ema_spans}}
     new = [out_names["ema"][s] for s in ema_spans]
@@ -178,11 +212,12 @@ def ema_and_macd(df: DataFrame, ema_spans=(12, 26), macd_spans=(12, 26, 9), colu
         new += [out_names["macd_line"], out_names["macd_signal"], out_names["macd_histogram"]]
         if prev_spread:
             new.append(prev_spread)
-    encoded, decode = _as_integers(df)
+    source = df if clustered else df.repartition(key)
+    encoded, decode = _as_integers(source.sortWithinPartitions(key, time))
     schema = T.StructType(list(encoded.schema.fields) + [T.StructField(n, T.DoubleType()) for n in new])
-    fn = _recurrence_fn(time, column, tuple(ema_spans), tuple(macd_spans or ()), out_names,
+    fn = _recurrence_fn(key, time, column, tuple(ema_spans), tuple(macd_spans or ()), out_names,
                         prev_spread if macd_spans else None)
-    out = encoded.groupBy(key).applyInPandas(fn, schema=schema)
+    out = encoded.mapInPandas(fn, schema=schema)
     return out.select(*[decode.get(c, F.col(c)).alias(c) for c in out.columns])
 
 
@@ -272,7 +307,7 @@ def gold_indicators(silver: DataFrame, sma_periods=(20, 50), ema_spans=(12, 26),
         fast_sma, slow_sma = (f"sma_{p}" for p in sma_periods[:2])
         windows = windows.withColumn(PREV_SMA_SPREAD, F.lag(F.col(fast_sma) - F.col(slow_sma)).over(w))
     gold = ema_and_macd(windows, ema_spans, macd_spans, column, key, time,
-                        prev_spread=PREV_MACD_SPREAD if with_prev_spreads else None)
+                        prev_spread=PREV_MACD_SPREAD if with_prev_spreads else None, clustered=True)
     ordered = [c for c in GOLD_COLUMNS if c in gold.columns]
     extra = [c for c in gold.columns if c not in ordered]
     return gold.select(*ordered, *extra)
