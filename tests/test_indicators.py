@@ -94,3 +94,23 @@ def test_laws_on_real_bars(spark, small_dir):
         "or bb_middle != sma_20 or abs(macd_line - (ema_12 - ema_26)) > 1e-9 * close").count()
     assert bad == 0
     assert gold.count() == Q.silver_bars(spark, small_dir).count()
+
+
+def test_arrow_batch_boundaries_do_not_matter(spark):
+    rng = random.Random(11)
+    frames = [silver_frame(spark, [30 + rng.gauss(0, 1) for _ in range(n)], sym)
+              for sym, n in (("AAA", 45), ("BBB", 3), ("CCC", 61))]
+    df = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "7")
+        small = {(r["symbol"], r["date"]): r for r in I.gold_indicators(df, with_prev_spreads=True).collect()}
+    finally:
+        spark.conf.set(key, previous)
+    whole = {(r["symbol"], r["date"]): r for r in I.gold_indicators(df, with_prev_spreads=True).collect()}
+    assert small.keys() == whole.keys()
+    for k in whole:
+        for c in ("ema_12", "ema_26", "macd_line", "macd_signal", "macd_histogram", "_prev_macd_spread"):
+            a, b = small[k][c], whole[k][c]
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12, abs=1e-12), (k, c)
