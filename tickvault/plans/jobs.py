@@ -132,7 +132,8 @@ def ingest_runs(spark: SparkSession, store: TableStore, sources: Sources, runs:
             batch = bronze_table.read_staged(batch_path, _BATCH_SCHEMA)
             last = last_compacting_run(batch) if jobs - {"daily"} else None
             mode, rows = apply_runs(bronze_table.read(), batch, last_compaction=last,
-                                    compacting_jobs=("backfill",) if last else ())
+                                    compacting_jobs=("backfill",) if last else (),
+                                    batch_count=counts["bars"])
             ledger = ledger_frame(spark, ids, mode)
             info = {"runs": ids, "mode": mode}
             if mode == "append":

@@ -208,10 +208,18 @@ def audit_row_count(spark, data_dir):
     return A.run_check(Tables(spark, data_dir).silver(), A.row_count(1))
 
 
+def _staged(spark, label: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a work table and read it back, as a publish job
+    stages a layer before auditing it."""
+    table = _store(spark, label).table("staged")
+    table.replace(df)
+    return table.read()
+
+
 def audit_row_count_matches(spark, data_dir):
     t = Tables(spark, data_dir)
-    silver = t.silver()
-    gold = I.gold_indicators(silver)
+    silver = _staged(spark, "audit-silver", t.silver())
+    gold = _staged(spark, "audit-gold", I.gold_indicators(silver))
     return A.run_check(gold, A.row_count_matches(silver))
 
 
@@ -239,14 +247,16 @@ def audit_silver(spark, data_dir):
 
 def audit_gold(spark, data_dir):
     t = Tables(spark, data_dir)
-    silver = t.silver()
-    return A.audit_gold(I.gold_indicators(silver), silver, t.expected_symbols())
+    silver = _staged(spark, "audit-silver", t.silver())
+    gold = _staged(spark, "audit-gold", I.gold_indicators(silver))
+    return A.audit_gold(gold, silver, t.expected_symbols())
 
 
 def audit_signals(spark, data_dir):
     t = Tables(spark, data_dir)
-    gold = I.gold_indicators(t.silver(), with_prev_spreads=True)
-    return A.audit_signals(G.signals_table(gold), gold, t.expected_symbols())
+    gold = _staged(spark, "audit-gold", I.gold_indicators(t.silver(), with_prev_spreads=True))
+    signals = _staged(spark, "audit-signals", G.signals_table(gold))
+    return A.audit_signals(signals, gold, t.expected_symbols())
 
 
 # Sources and sinks ------------------------------------------------------------

@@ -265,6 +265,26 @@ def layer_readback(bronze: DataFrame, run_date: str) -> DataFrame:
     return bronze.where(F.col("date") == F.lit(run_date)).orderBy("symbol")
 
 
+#: The Gold columns shown when verifying a rebuild.
+GOLD_READBACK_COLUMNS = ("symbol", "date", "close", "sma_20", "ema_12", "rsi_14", "macd_line",
+                         "bb_upper", "bb_lower")
+
+
+def silver_readback(silver: DataFrame) -> DataFrame:
+    """Silver sorted by symbol and date, to verify a rebuild."""
+    return silver.orderBy("symbol", "date")
+
+
+def gold_readback(gold: DataFrame) -> DataFrame:
+    """Nine Gold columns sorted by symbol and date, to verify a rebuild."""
+    return gold.select(*GOLD_READBACK_COLUMNS).orderBy("symbol", "date")
+
+
+def fact_readback(fact: DataFrame) -> DataFrame:
+    """A serving fact (upper-case columns) sorted by symbol and date."""
+    return fact.orderBy("SYMBOL", "DATE")
+
+
 def approx_symbols_per_day(silver: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Estimated distinct symbols per date (HyperLogLog++, mergeable partials)."""
     return silver.groupBy("date").agg(
