@@ -169,15 +169,16 @@ def silver_job(store: TableStore, expected_symbols, clock: dt.datetime | None =
     """Clean live Bronze into Silver and publish it behind the Silver audits."""
     report = report or JobReport()
     bronze = store.table(BRONZE).read()
-    seen, valid = Observation(), Observation()
+    seen, kept = Observation(), Observation()
     counted = bronze.observe(seen, F.count(F.lit(1)).alias("rows"))
-    silver = silver_bars(counted, clock)
+    silver = silver_bars(counted, clock).observe(kept, F.count(F.lit(1)).alias("rows"))
+
     def audit_fn(staged):
         return A.audit_silver(staged, expected_symbols)
 
     rows = store.table(SILVER).write_audit_publish(silver, audit_fn, info={"layer": SILVER})
     live = store.table(SILVER).read()
-    n_out = live.count()
+    n_out = kept.get.get("rows")
     n_in = seen.get.get("rows")
     report.add(SILVER, rows_in=n_in, rows_out=n_out, rows_dropped=(n_in - n_out) if n_in is not None else None,
                audits=[r.asDict() for r in rows])
@@ -222,9 +223,9 @@ def export_job(store: TableStore, report: JobReport | None = None) -> DataFrame:
     """Replace the price and indicator facts from live Gold; returns the indicator fact."""
     report = report or JobReport()
     gold = store.table(GOLD).read()
-    prices = export_serving_table(store, PRICE_FACT, fact_prices(gold))
+    export_serving_table(store, PRICE_FACT, fact_prices(gold))
     indicators = export_serving_table(store, INDICATOR_FACT, fact_indicators(gold))
-    report.add("export", prices=prices.count(), indicators=indicators.count())
+    report.add("export", tables=[PRICE_FACT, INDICATOR_FACT])
     return indicators
 
 
@@ -263,6 +264,8 @@ def backfill_job(spark: SparkSession, store: TableStore, sources: Sources, start
     runs = sources.fetch_runs.where(
         (F.col("job") == "backfill") & (F.col("start_date") == start_date)
         & (F.col("end_date") == end_date))
+    if not runs.take(1):
+        raise RuntimeError(f"no backfill runs for {start_date}..{end_date}; Bronze unchanged")
     ingest_runs(spark, store, sources, runs, report, require_bars=True)
     return rebuild_downstream(store, sources.expected_symbols(), clock, report)
 
