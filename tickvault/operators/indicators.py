@@ -20,6 +20,10 @@ from pyspark.sql import types as T
 
 from tickvault.schemas import GOLD_COLUMNS
 
+#: Spreads (fast minus slow average) within this fraction of the price scale
+#: are exact ties: equal in exact arithmetic, different only by rounding.
+TIE_TOLERANCE = 1e-12
+
 
 def series_window(key: str = "symbol", time: str = "date"):
     return Window.partitionBy(key).orderBy(time)
@@ -168,15 +172,16 @@ def _recurrence_fn(key: str, time: str, column: str, ema_spans, macd_spans, out_
                 pdf[out_names["macd_signal"]] = sig
                 pdf[out_names["macd_histogram"]] = hist
                 if prev_spread:
-                    prev = np.empty_like(hist)
-                    prev[1:] = hist[:-1]
+                    spread = np.where(np.abs(hist) <= TIE_TOLERANCE * np.abs(values), 0.0, hist)
+                    prev = np.empty_like(spread)
+                    prev[1:] = spread[:-1]
                     prev[0] = carry.get("spread", np.nan) if cont else np.nan
                     starts = np.empty(len(groups), dtype=bool)
                     starts[0] = not cont
                     starts[1:] = groups[1:] != groups[:-1]
                     prev[starts] = np.nan
                     pdf[prev_spread] = prev
-                last.update({"signal": sig[-1], "spread": hist[-1]})
+                last.update({"signal": sig[-1], "spread": spread[-1] if prev_spread else hist[-1]})
             carry_key, carry = groups[-1], last
             yield pdf
 
@@ -304,8 +309,11 @@ def gold_indicators(silver: DataFrame, sma_periods=(20, 50), ema_spans=(12, 26),
     helpers = [c for c in windows.columns if c.startswith("_") and c not in silver.columns]
     windows = windows.drop(*helpers)
     if with_prev_spreads and len(sma_periods) >= 2:
-        fast_sma, slow_sma = (f"sma_{p}" for p in sma_periods[:2])
-        windows = windows.withColumn(PREV_SMA_SPREAD, F.lag(F.col(fast_sma) - F.col(slow_sma)).over(w))
+        fast_sma, slow_sma = (F.col(f"sma_{p}") for p in sma_periods[:2])
+        scale = F.greatest(F.abs(fast_sma), F.abs(slow_sma))
+        spread = F.when(F.abs(fast_sma - slow_sma) <= F.lit(TIE_TOLERANCE) * scale,
+                        F.lit(0.0)).otherwise(fast_sma - slow_sma)
+        windows = windows.withColumn(PREV_SMA_SPREAD, F.lag(spread).over(w))
     gold = ema_and_macd(windows, ema_spans, macd_spans, column, key, time,
                         prev_spread=PREV_MACD_SPREAD if with_prev_spreads else None, clustered=True)
     ordered = [c for c in GOLD_COLUMNS if c in gold.columns]

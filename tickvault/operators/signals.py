@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.numbers import nan_to_null
-from tickvault.operators.indicators import PREV_MACD_SPREAD, PREV_SMA_SPREAD, series_window
+from tickvault.operators.indicators import PREV_MACD_SPREAD, PREV_SMA_SPREAD, TIE_TOLERANCE, series_window
 from tickvault.schemas import SIGNAL_LABEL_COLUMNS, SIGNALS_COLUMNS
 
 BULLISH, BEARISH, NEUTRAL = "bullish", "bearish", "neutral"
@@ -30,6 +30,13 @@ def rsi_label(rsi: Column, oversold: float = 30.0, overbought: float = 70.0) ->
     )
 
 
+def snapped_spread(spread: Column, scale: Column, tolerance: float = TIE_TOLERANCE) -> Column:
+    """``spread``, or exactly 0 when it is rounding noise relative to ``scale``:
+    the two averages are then equal in exact arithmetic."""
+    d = nan_to_null(spread)
+    return F.when(F.abs(d) <= F.lit(tolerance) * F.abs(scale), F.lit(0.0)).otherwise(d)
+
+
 def crossover_label(spread: Column, key: str = "symbol", time: str = "date",
                     previous: Column | None = None) -> Column:
     """Bullish when the spread turns from negative to positive, bearish for the
@@ -62,8 +69,7 @@ def signal_rsi(gold: DataFrame, oversold: float = 30.0, overbought: float = 70.0
 
 
 def signal_macd_cross(gold: DataFrame, key: str = "symbol", time: str = "date") -> DataFrame:
-    return gold.withColumn(
-        "signal_macd", crossover_label(F.col("macd_line") - F.col("macd_signal"), key, time))
+    return gold.withColumn("signal_macd", crossover_label(macd_spread(), key, time))
 
 
 def signal_bollinger(gold: DataFrame) -> DataFrame:
@@ -72,8 +78,7 @@ def signal_bollinger(gold: DataFrame) -> DataFrame:
 
 
 def signal_sma_cross(gold: DataFrame, key: str = "symbol", time: str = "date") -> DataFrame:
-    return gold.withColumn(
-        "signal_sma_cross", crossover_label(F.col("sma_20") - F.col("sma_50"), key, time))
+    return gold.withColumn("signal_sma_cross", crossover_label(sma_spread(), key, time))
 
 
 def vote_count(labels: list[str], value: str) -> Column:
@@ -109,12 +114,23 @@ def signal_labels(gold: DataFrame, key: str = "symbol", time: str = "date",
     prev_sma = F.col(PREV_SMA_SPREAD) if PREV_SMA_SPREAD in gold.columns else None
     return gold.withColumns({
         "signal_rsi": rsi_label(F.col("rsi_14"), oversold, overbought),
-        "signal_macd": crossover_label(F.col("macd_line") - F.col("macd_signal"), key, time, prev_macd),
+        "signal_macd": crossover_label(macd_spread(), key, time, prev_macd),
         "signal_bb": band_label(F.col("close"), F.col("bb_lower"), F.col("bb_upper")),
-        "signal_sma_cross": crossover_label(F.col("sma_20") - F.col("sma_50"), key, time, prev_sma),
+        "signal_sma_cross": crossover_label(sma_spread(), key, time, prev_sma),
     })
 
 
+def macd_spread() -> Column:
+    """MACD line minus signal line; both derive from prices, so the tie scale is the close."""
+    return snapped_spread(F.col("macd_line") - F.col("macd_signal"), F.col("close"))
+
+
+def sma_spread() -> Column:
+    """Fast minus slow moving average, with the averages as the tie scale."""
+    return snapped_spread(F.col("sma_20") - F.col("sma_50"),
+                          F.greatest(F.abs(F.col("sma_20")), F.abs(F.col("sma_50"))))
+
+
 def signal_votes(labelled: DataFrame, labels=SIGNAL_LABEL_COLUMNS) -> DataFrame:
     labels = list(labels)
     return labelled.withColumns({

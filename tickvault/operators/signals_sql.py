@@ -5,20 +5,29 @@ from tickvault.operators.indicators_sql import GOLD_INDICATORS
 _W = "PARTITION BY symbol ORDER BY date"
 
 
+def _snapped(spread: str, scale: str) -> str:
+    """Spreads within 1e-12 of the price scale are exact ties."""
+    return f"(CASE WHEN abs({spread}) <= 1e-12 * abs({scale}) THEN 0.0 ELSE {spread} END)"
+
+
 def _cross(spread: str) -> str:
     prev = f"lag({spread}) OVER ({_W})"
     return (f"CASE WHEN {prev} < 0 AND ({spread}) > 0 THEN 'bullish' "
             f"WHEN {prev} > 0 AND ({spread}) < 0 THEN 'bearish' ELSE 'neutral' END")
 
 
+_MACD_SPREAD = _snapped("(macd_line - macd_signal)", "close")
+_SMA_SPREAD = _snapped("(sma_20 - sma_50)", "greatest(abs(sma_20), abs(sma_50))")
+
+
 LABELLED = f"""
 SELECT *,
        CASE WHEN rsi_14 < 30 THEN 'bullish' WHEN rsi_14 > 70 THEN 'bearish' ELSE 'neutral' END AS signal_rsi,
-       {_cross('macd_line - macd_signal')} AS signal_macd,
+       {_cross(_MACD_SPREAD)} AS signal_macd,
        CASE WHEN close IS NULL OR bb_lower IS NULL OR bb_upper IS NULL THEN 'neutral'
             WHEN close < bb_lower THEN 'bullish' WHEN close > bb_upper THEN 'bearish'
             ELSE 'neutral' END AS signal_bb,
-       {_cross('sma_20 - sma_50')} AS signal_sma_cross
+       {_cross(_SMA_SPREAD)} AS signal_sma_cross
 FROM ({GOLD_INDICATORS}) AS gold
 """
 
