@@ -16,7 +16,6 @@ CASES = {
     "silver_bars": (Q.silver_bars, clean_sql.SILVER_BARS),
     "compact_bronze": (Q.compact_bronze, clean_sql.COMPACT_BRONZE),
     "layer_readback": (Q.layer_readback, clean_sql.LAYER_READBACK),
-    "approx_symbols_per_day": (Q.approx_symbols_per_day, clean_sql.APPROX_SYMBOLS_PER_DAY),
     "gold_indicators": (Q.gold_indicators, indicators_sql.GOLD_INDICATORS),
     "ema": (Q.ema, indicators_sql.EMA),
     "macd": (Q.macd, indicators_sql.MACD),
@@ -53,3 +52,16 @@ def test_matches_reference_sql(spark, name, scale):
     query, sql = CASES[name]
     folder = data_dir(scale)
     assert_same(query(spark, folder).toPandas(), duckdb_frame(folder, sql), ignore=IGNORED)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_symbols_per_day_estimate_within_five_percent(spark, scale):
+    folder = data_dir(scale)
+    got = Q.approx_symbols_per_day(spark, folder).toPandas()
+    exact = duckdb_frame(folder, clean_sql.EXACT_SYMBOLS_PER_DAY)
+    got["date"] = got["date"].astype("datetime64[us]")
+    exact["date"] = exact["date"].astype("datetime64[us]")
+    merged = got.merge(exact, on="date", how="outer", suffixes=("", "_exact"))
+    assert merged["symbols_estimate"].notna().all() and merged["symbols_estimate_exact"].notna().all()
+    error = (merged["symbols_estimate"] - merged["symbols_estimate_exact"]).abs() / merged["symbols_estimate_exact"]
+    assert error.max() <= 0.05

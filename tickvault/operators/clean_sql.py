@@ -54,7 +54,8 @@ LAYER_READBACK = """
 SELECT * FROM bronze_bars WHERE date = '2026-02-13' ORDER BY symbol
 """
 
-APPROX_SYMBOLS_PER_DAY = f"""
+# Exact distinct symbols per date: what the per-day estimate approximates.
+EXACT_SYMBOLS_PER_DAY = f"""
 SELECT date, CAST(count(DISTINCT symbol) AS DOUBLE) AS symbols_estimate
 FROM ({DEDUP_LATEST}) AS silver GROUP BY date
 """
