@@ -72,3 +72,17 @@ def test_backfill_without_runs_raises(spark, work_dir):
     with pytest.raises(RuntimeError):
         J.backfill_job(spark, store, t.sources(), "1999-01-01", "1999-01-31", [t.path("bronze_bars")])
     assert not store.table(J.SILVER).exists()
+
+
+def test_backfill_job_matches_one_run_at_a_time(spark, work_dir):
+    from test_replay import sequential_replay
+
+    t = Tables(spark, data_dir("sf0.001"))
+    runs = t.fetch_runs().where("job = 'backfill' and start_date = '2025-12-01' and end_date = '2026-03-14'")
+    ids = {r["run_id"] for r in runs.collect()}
+    store = TableStore(spark, work_dir)
+    gold = J.backfill_job(spark, store, t.sources(), "2025-12-01", "2026-03-14", [t.path("bronze_bars")], CLOCK)
+    bronze = spark.createDataFrame(sequential_replay(spark, t, ids), t.bronze().schema)
+    assert_same(gold.toPandas(), gold_indicators(silver_bars(bronze, CLOCK)).toPandas())
+    outcomes = store.table(J.INGEST_REPORT).read()
+    assert {r["run_id"] for r in outcomes.select("run_id").distinct().collect()} == ids

@@ -34,6 +34,18 @@ from tickvault.sources.responses import bronze_batch, ingest_report
 from tickvault.sources.store import TableStore, ledger_frame
 
 BRONZE, SILVER, GOLD, SIGNALS = "bronze", "silver", "gold", "signals"
+#: Per run and requested symbol: fetched, or why it was skipped (appended per ingest).
+INGEST_REPORT = "ingest_report"
+
+_REPORT_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("job", T.StringType()),
+    T.StructField("responses", T.LongType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("bars", T.LongType()),
+    T.StructField("zero_close_bars", T.LongType()),
+])
 
 _BATCH_SCHEMA = T.StructType(list(BRONZE_SCHEMA.fields) + [
     T.StructField("run_id", T.LongType()),
@@ -95,7 +107,8 @@ def ingest_runs(spark: SparkSession, store: TableStore, sources: Sources, runs:
 
     Each commit applies a group of consecutive runs at once (all pending runs
     by default) with :func:`~tickvault.operators.merge.apply_runs` and records
-    them in the ledger.  A backfill run without bars changes nothing.  With
+    them in the ledger.  The group's per-symbol outcomes are appended to the
+    store's ``ingest_report`` table.  A backfill run without bars changes nothing.  With
     ``require_bars`` an empty batch raises before anything is written.
     ``max_runs`` stops after that many runs (a controlled stop; rerunning
     resumes).
@@ -117,7 +130,9 @@ def ingest_runs(spark: SparkSession, store: TableStore, sources: Sources, runs:
         if daily is None and ranged is None:
             bronze_table.record(ledger_frame(spark, ids, "none"), {"runs": ids, "mode": "none"})
             continue
-        outcomes = ingest_report(group_runs, daily, ranged)
+        report_table = store.table(INGEST_REPORT)
+        report_table.append(ingest_report(group_runs, daily, ranged), info={"runs": ids})
+        outcomes = report_table.read_staged(report_table.current().paths[-1], _REPORT_SCHEMA)
         counts = outcomes.agg(
             F.count(F.lit(1)).alias("pairs"),
             F.count_if(F.col("outcome") == "fetched").alias("fetched"),
