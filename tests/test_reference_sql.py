@@ -41,6 +41,7 @@ CASES = {
     "chart_series": (Q.chart_series, serving_sql.CHART_SERIES),
     "recent_signals": (Q.recent_signals, serving_sql.RECENT_SIGNALS),
     "layer_row_counts": (Q.layer_row_counts, serving_sql.LAYER_ROW_COUNTS),
+    "symbol_coverage": (Q.symbol_coverage, serving_sql.SYMBOL_COVERAGE),
 }
 
 IGNORED = ("transformed_at", "TRANSFORMED_AT", "message")

@@ -424,3 +424,8 @@ def chart_series(spark, data_dir):
 
 def dashboard_snapshot(spark, data_dir):
     return S.dashboard_snapshot(Tables(spark, data_dir).signals(), AS_OF, RANGE)
+
+
+def symbol_coverage(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return S.symbol_coverage(_staged(spark, "coverage", t.silver()), t.expected_symbols())

@@ -289,3 +289,33 @@ def approx_symbols_per_day(silver: DataFrame, relative_sd: float = 0.01) -> Data
     """Estimated distinct symbols per date (HyperLogLog++, mergeable partials)."""
     return silver.groupBy("date").agg(
         F.approx_count_distinct("symbol", relative_sd).cast("double").alias("symbols_estimate"))
+
+
+def symbol_coverage(silver: DataFrame, expected_symbols: DataFrame) -> DataFrame:
+    """Per expected symbol: first and last clean bar, bars held, trading days
+    in that span, days missing, and whether it is stale (its last bar is
+    before the table-wide latest date).
+
+    The trading calendar is the set of dates that hold any bar.  It is bounded
+    by the number of days, not by the data, so ranking it and broadcasting it
+    against per-symbol ranges is safe; no symbol is paired with every date.
+    """
+    calendar = silver.select("date").distinct()
+    ranked = calendar.withColumn("_day", F.row_number().over(Window.orderBy("date")))
+    latest = calendar.select(F.max("date")).scalar()
+    spans = silver.groupBy("symbol").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("bars"))
+    first = F.broadcast(ranked.select(F.col("date").alias("first_date"), F.col("_day").alias("_first_day")))
+    last = F.broadcast(ranked.select(F.col("date").alias("last_date"), F.col("_day").alias("_last_day")))
+    with_days = spans.join(first, "first_date", "left").join(last, "last_date", "left")
+    expected = expected_symbols.select("symbol").distinct()
+    out = expected.join(with_days, "symbol", "left")
+    span_days = (F.col("_last_day") - F.col("_first_day") + 1).cast("long")
+    return out.select(
+        "symbol", "first_date", "last_date",
+        F.coalesce(F.col("bars"), F.lit(0)).cast("long").alias("bars"),
+        F.coalesce(span_days, F.lit(0)).alias("trading_days"),
+        F.coalesce(span_days - F.col("bars"), F.lit(0)).cast("long").alias("missing_days"),
+        (F.col("last_date").isNull() | (F.col("last_date") < latest)).alias("stale"),
+    )

@@ -124,3 +124,18 @@ UNION ALL SELECT 'silver', count(*) FROM ({DEDUP_LATEST}) d
 UNION ALL SELECT 'gold', count(*) FROM ({GOLD_INDICATORS}) g
 UNION ALL SELECT 'signals', count(*) FROM ({SIGNALS_TABLE}) s
 """
+
+SYMBOL_COVERAGE = f"""
+WITH silver AS ({DEDUP_LATEST}),
+calendar AS (SELECT date, row_number() OVER (ORDER BY date) AS day FROM (SELECT DISTINCT date FROM silver) d),
+spans AS (SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(*) AS bars FROM silver GROUP BY symbol),
+expected AS (SELECT DISTINCT symbol FROM universe WHERE active)
+SELECT e.symbol, s.first_date, s.last_date, CAST(coalesce(s.bars, 0) AS BIGINT) AS bars,
+       CAST(coalesce(l.day - f.day + 1, 0) AS BIGINT) AS trading_days,
+       CAST(coalesce(l.day - f.day + 1 - s.bars, 0) AS BIGINT) AS missing_days,
+       (s.last_date IS NULL OR s.last_date < (SELECT max(date) FROM silver)) AS stale
+FROM expected e
+LEFT JOIN spans s ON s.symbol = e.symbol
+LEFT JOIN calendar f ON f.date = s.first_date
+LEFT JOIN calendar l ON l.date = s.last_date
+"""
