@@ -131,7 +131,10 @@ def ingest_runs(spark: SparkSession, store: TableStore, sources: Sources, runs:
             bronze_table.record(ledger_frame(spark, ids, "none"), {"runs": ids, "mode": "none"})
             continue
         report_table = store.table(INGEST_REPORT)
-        report_table.append(ingest_report(group_runs, daily, ranged), info={"runs": ids})
+        last_report = report_table.current()
+        if last_report is None or last_report.info.get("runs") != ids:
+            # A retried group (Bronze not committed last time) reuses its report rows.
+            report_table.append(ingest_report(group_runs, daily, ranged), info={"runs": ids})
         outcomes = report_table.read_staged(report_table.current().paths[-1], _REPORT_SCHEMA)
         counts = outcomes.agg(
             F.count(F.lit(1)).alias("pairs"),
