@@ -86,3 +86,28 @@ def test_backfill_job_matches_one_run_at_a_time(spark, work_dir):
     assert_same(gold.toPandas(), gold_indicators(silver_bars(bronze, CLOCK)).toPandas())
     outcomes = store.table(J.INGEST_REPORT).read()
     assert {r["run_id"] for r in outcomes.select("run_id").distinct().collect()} == ids
+
+
+def test_retried_ingest_keeps_one_report_per_run(spark, work_dir, monkeypatch):
+    t = Tables(spark, data_dir("sf0.001"))
+    store = TableStore(spark, work_dir)
+    J.ensure_bronze(store, [t.path("bronze_bars")])
+    runs = t.fetch_runs().where(f"job = 'daily' and run_date = '{RUN_DATE}'")
+    ids = {r["run_id"] for r in runs.collect()}
+    real_apply = J.apply_runs
+
+    def failing_apply(*args, **kwargs):
+        raise RuntimeError("merge stopped before the Bronze commit")
+
+    monkeypatch.setattr(J, "apply_runs", failing_apply)
+    with pytest.raises(RuntimeError):
+        J.ingest_runs(spark, store, t.sources(), runs)
+    assert store.table(J.INGEST_REPORT).exists()
+    monkeypatch.setattr(J, "apply_runs", real_apply)
+    J.ingest_runs(spark, store, t.sources(), runs)
+
+    report = store.table(J.INGEST_REPORT).read()
+    per_pair = report.groupBy("run_id", "symbol").count()
+    assert per_pair.where("count > 1").count() == 0
+    assert {r["run_id"] for r in report.select("run_id").distinct().collect()} == ids
+    assert len(store.table(J.INGEST_REPORT).versions()) == 1
