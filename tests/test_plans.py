@@ -64,3 +64,13 @@ def test_filters_reach_the_scan(stored, capsys):
     text = plan(S.latest_metrics(gold, "2026-02-13", "6M", symbols=["QVX", "MZR"]), capsys)
     assert re.search(r"PushedFilters: \[.*In\(symbol", text)
     assert re.search(r"ReadSchema: struct<symbol:string,date:date,close:double,sma_20", text)
+
+
+def test_latest_rows_are_limited_before_the_shuffle(stored, capsys):
+    _, _, gold = stored
+    signals = G.signals_table(gold)
+    for df in (S.latest_metrics(gold, "2026-02-13", "6M"), S.multi_range_metrics(gold, "2026-02-13"),
+               S.latest_signal(signals, "2026-02-13", "6M")):
+        text = plan(df, capsys)
+        assert "WindowGroupLimit" in text
+        assert len(re.findall(r"Arguments: hashpartitioning\(.*symbol", text)) == 1

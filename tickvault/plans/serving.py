@@ -108,11 +108,17 @@ def lookback_range(silver: DataFrame, as_of=None, codes=RANGE_CODES) -> DataFram
 
 
 def _latest_with_previous(df: DataFrame, partition: Sequence[str]) -> DataFrame:
-    """Each partition's last row by date, with the previous row's close."""
+    """Each partition's last row by date, with the previous row's close.
+
+    Only ``row_number`` runs over the date window, so Spark limits each group
+    to its top two rows before the shuffle; the previous close is then read
+    from those two rows, under the same partitioning (no second shuffle).
+    """
     w = Window.partitionBy(*partition).orderBy(F.col("date").desc())
+    top_two = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 2)
+    by_rank = Window.partitionBy(*partition).orderBy("_rn")
     return (
-        df.withColumn("_rn", F.row_number().over(w))
-        .withColumn("_prev_close", F.lead("close").over(w))
+        top_two.withColumn("_prev_close", F.lead("close").over(by_rank))
         .where(F.col("_rn") == 1)
     )
 
