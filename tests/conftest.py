@@ -1,15 +1,11 @@
-import os
 import tempfile
 
 import pytest
 
+from frames import data_dir
 from tickvault.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="tickvault-tests", shuffle_partitions=8)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import types as T
 
@@ -11,6 +12,11 @@ from tickvault.schemas import BRONZE_SCHEMA, RESPONSE_SCHEMA
 T0 = dt.datetime(2026, 3, 1, 21, 30)
 
 
+def data_dir(scale: str) -> str:
+    """The folder of one set of test tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def silver_frame(spark, closes, symbol="AAA", start=dt.date(2026, 1, 5), step_days=1):
     """A Silver-shaped series: one bar per row, dates ``step_days`` apart."""
     rows = []

@@ -87,3 +87,40 @@ def test_ingest_report_outcomes(spark):
     assert report["CCC"]["outcome"] == "unparsable"
     assert report["DDD"]["outcome"] == "error"
     assert report["EEE"]["job"] is None and report["EEE"]["outcome"] == "fetched"
+
+
+def test_bodies_that_are_not_one_plain_object_give_no_bar(spark):
+    cases = [
+        (200, '{"close": 1} trailing'),
+        (200, '{"close": 1} {"close": 2}'),
+        (200, '{"close": 1}, {"close": 2}'),
+        (200, "{'close': 1}"),
+        (200, '{"close": "false"}'),
+        (200, '{"close": " "}'),
+        (200, ' {"close": 1} '),
+        (200, '{"close": false, "note": "false"}'),
+    ]
+    assert {r["response_id"] for r in R.decode_daily_bars(_daily(spark, cases)).collect()} == {6, 7}
+
+
+def test_an_impossible_time_rejects_only_its_own_response(spark):
+    cases = [
+        (200, '{"results": [{"t": 1e20, "c": 2}]}'),
+        (200, '{"results": [{"t": 1772773200000, "c": 2}]}'),
+        (200, '{"results": [{"t": 1772773200000, "c": 2}]} more'),
+    ]
+    assert [r["response_id"] for r in R.decode_range_bars(_range(spark, cases)).collect()] == [1]
+
+
+def test_unusable_responses_are_counted(spark):
+    runs = spark.createDataFrame([(1, "daily", "2026-03-06", "2026-03-06", "2026-03-06", 0, TS)], RUNS_SCHEMA)
+    report = R.ingest_report(runs, _daily(spark, [(200, '{"close": 1} x'), (200, '{"close": 1}')]))
+    row = report.collect()[0]
+    assert (row["responses"], row["bars"]) == (2, 1)
+
+
+def test_bodies_are_parsed_once_and_runs_need_no_join_on_responses(spark):
+    daily = _daily(spark, [(200, '{"close": 1}')])
+    runs = spark.createDataFrame([(1, "daily", "2026-03-06", "2026-03-06", "2026-03-06", 0, TS)], RUNS_SCHEMA)
+    plan = R.bronze_batch(runs, daily)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2 and plan.count("Join") == 1

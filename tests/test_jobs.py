@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from conftest import data_dir
+from frames import data_dir
 from tickvault.operators.clean import silver_bars
 from tickvault.operators.indicators import gold_indicators
 from tickvault.operators.merge import merge_insert_only

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from frames import data_dir
 from tickvault.operators import audit as A
 from tickvault.operators import indicators as I
 from tickvault.operators import signals as G

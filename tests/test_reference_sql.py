@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, duckdb_frame
-from conftest import data_dir
+from frames import data_dir
 from tickvault.operators import audit_sql, clean_sql, indicators_sql, signals_sql
 from tickvault.plans import over_tables as Q
 from tickvault.plans import serving_sql

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from frames import bronze_frame
+from frames import T0, bronze_frame
 from tickvault.operators import audit as A
 from tickvault.operators.merge import merge_insert_only, merged
 from tickvault.sources.store import AuditFailed, TableStore
@@ -82,3 +82,11 @@ def test_merge_insert_only_rules(spark):
     once = merged(target, batch)
     twice = merged(once, batch)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_merge_of_a_batch_with_thousands_of_dates(spark):
+    dates = [f"{1000 + i}-01-01" for i in range(3000)]
+    target = bronze_frame(spark, [("AAA", d, 1.0, T0) for d in dates[::2]])
+    batch = bronze_frame(spark, [("AAA", d, 2.0, T0) for d in dates] + [("BBB", "", 2.0, T0)])
+    inserted = merge_insert_only(target, batch)
+    assert sorted(r["date"] for r in inserted.collect()) == sorted([*dates[1::2], ""])

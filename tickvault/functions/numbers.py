@@ -22,7 +22,7 @@ def lenient_number(raw: Column) -> tuple[Column, Column]:
     as that number; anything else is unusable (value NULL).
     """
     text = F.trim(raw)
-    is_empty = raw.isNull() | text.isin(*EMPTY_TEXTS)
+    is_empty = raw.isNull() | raw.isin(*EMPTY_TEXTS)
     is_number = text.rlike(DECIMAL_TEXT)
     value = (
         F.when(is_empty, F.lit(0.0))

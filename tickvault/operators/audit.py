@@ -39,7 +39,7 @@ def row_count(min_rows: int = 1) -> Check:
         return {
             "passed": n >= F.lit(min_rows),
             "observed": n,
-            "message": F.format_string(f"%d rows (min: {min_rows})", n),
+            "message": F.format_string(f"holds %d rows; {min_rows} or more are needed", n),
         }
     return Check("row_count", {"n": F.count(F.lit(1))}, result, ("observed",))
 
@@ -52,7 +52,7 @@ def row_count_at_least(expected: int | DataFrame, name: str = "row_count") -> Ch
             "passed": n >= e,
             "observed": n,
             "expected": e,
-            "message": F.format_string("%d rows (at least %d expected)", n, e),
+            "message": F.format_string("holds %d rows; upstream has %d", n, e),
         }
     return Check(name, {"n": F.count(F.lit(1))}, result, ("observed", "expected"))
 
@@ -65,7 +65,7 @@ def row_count_matches(expected: int | DataFrame) -> Check:
             "passed": n == e,
             "observed": n,
             "expected": e,
-            "message": F.format_string("%d rows (expected %d)", n, e),
+            "message": F.format_string("holds %d rows; upstream has %d", n, e),
         }
     return Check("row_count_matches", {"n": F.count(F.lit(1))}, result, ("observed", "expected"))
 
@@ -83,7 +83,7 @@ def no_nulls(column: str) -> Check:
         return {
             "passed": n == 0,
             "observed": n,
-            "message": F.format_string(f"%d nulls in {column}", n),
+            "message": F.format_string(f"{column} is null in %d rows", n),
         }
     return Check(f"no_nulls_{column}", {"nulls": F.count_if(F.col(column).isNull())}, result,
                  ("observed",))
@@ -100,9 +100,9 @@ def column_range(column: str, min_value: float, max_value: float) -> Check:
             "observed_min": lo,
             "observed_max": hi,
             "message": F.when(
-                lo.isNull(), F.lit("No non-null values to check")
+                lo.isNull(), F.lit(f"{column} has no values")
             ).otherwise(F.format_string(
-                f"{column}: min=%.4f, max=%.4f (expected [{min_value}, {max_value}])", lo, hi)),
+                f"{column} runs from %.4f to %.4f; {min_value} to {max_value} is allowed", lo, hi)),
         }
     c = F.col(column).cast("double")
     return Check(f"range_{column}", {"lo": F.min(c), "hi": F.max(c)}, result,
@@ -132,8 +132,8 @@ def symbols_complete(table: DataFrame, expected: DataFrame | Sequence[str],
             "passed": n == 0,
             "observed": n,
             "missing": miss,
-            "message": F.when(n == 0, F.lit("All symbols present")).otherwise(
-                F.concat(F.lit("Missing: "), F.array_join(miss, ", "))),
+            "message": F.when(n == 0, F.lit("no expected symbol is missing")).otherwise(
+                F.concat(F.lit("absent from the table: "), F.array_join(miss, ", "))),
         }
     return Check("symbols_complete", {}, result, ("observed", "missing"))
 

@@ -150,8 +150,7 @@ def ingest_runs(spark: SparkSession, store: TableStore, sources: Sources, runs:
             batch = bronze_table.read_staged(batch_path, _BATCH_SCHEMA)
             last = last_compacting_run(batch) if jobs - {"daily"} else None
             mode, rows = apply_runs(bronze_table.read(), batch, last_compaction=last,
-                                    compacting_jobs=("backfill",) if last else (),
-                                    batch_count=counts["bars"])
+                                    compacting_jobs=("backfill",) if last else ())
             ledger = ledger_frame(spark, ids, mode)
             info = {"runs": ids, "mode": mode}
             if mode == "append":
@@ -300,16 +299,16 @@ def run_replay(spark: SparkSession, store: TableStore, sources: Sources,
 
 
 def layer_row_counts(spark: SparkSession, bronze: DataFrame, clock: dt.datetime | None = None) -> DataFrame:
-    """Rows in and out of each layer for one rebuild, counted in a single pass."""
-    obs = {name: Observation() for name in ("bronze", "valid", "silver", "gold", "signals")}
-    counted = parse_bar_date(bronze.select(*BRONZE_COLUMNS)).observe(
-        obs["bronze"], F.count(F.lit(1)).alias("n"))
-    valid = drop_invalid_bars(counted).observe(obs["valid"], F.count(F.lit(1)).alias("n"))
-    silver = stamp_transformed(dedup_latest(valid), clock).observe(obs["silver"], F.count(F.lit(1)).alias("n"))
-    gold = gold_indicators(silver, with_prev_spreads=True).observe(obs["gold"], F.count(F.lit(1)).alias("n"))
-    signals = signals_table(gold).observe(obs["signals"], F.count(F.lit(1)).alias("n"))
-    signals.write.format("noop").mode("overwrite").save()
-    n = {k: o.get["n"] for k, o in obs.items()}
+    """Rows in and out of each layer for one rebuild.
+
+    Every count is an aggregate, so a stage that runs again after a lost executor counts once.
+    """
+    parsed = parse_bar_date(bronze.select(*BRONZE_COLUMNS))
+    valid = drop_invalid_bars(parsed)
+    silver = stamp_transformed(dedup_latest(valid), clock)
+    gold = gold_indicators(silver, with_prev_spreads=True)
+    layers = {"bronze": parsed, "valid": valid, "silver": silver, "gold": gold, "signals": signals_table(gold)}
+    n = {name: rows.count() for name, rows in layers.items()}
     rows = [
         ("bronze", n["bronze"]),
         ("invalid", n["bronze"] - n["valid"]),

@@ -21,6 +21,7 @@ from tickvault.operators import indicators as I
 from tickvault.operators import signals as G
 from tickvault.operators.merge import merge_insert_only as insert_rows
 from tickvault.plans import jobs as J
+from tickvault.plans import monitoring as M
 from tickvault.plans import serving as S
 from tickvault.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS, UNIVERSE_SCHEMA
 from tickvault.session import fresh_work_dir
@@ -164,7 +165,7 @@ def gold_indicators(spark, data_dir):
 # Signals ----------------------------------------------------------------------
 
 def signal_rsi(spark, data_dir):
-    return Tables(spark, data_dir).signals_full().select("symbol", "date", "rsi_14", "signal_rsi")
+    return G.signal_rsi(I.rsi(Tables(spark, data_dir).silver())).select("symbol", "date", "rsi_14", "signal_rsi")
 
 
 def signal_macd_cross(spark, data_dir):
@@ -173,12 +174,12 @@ def signal_macd_cross(spark, data_dir):
 
 
 def signal_bollinger(spark, data_dir):
-    return Tables(spark, data_dir).signals_full().select(
+    return G.signal_bollinger(I.bollinger_bands(Tables(spark, data_dir).silver())).select(
         "symbol", "date", "close", "bb_lower", "bb_upper", "signal_bb")
 
 
 def signal_sma_cross(spark, data_dir):
-    return Tables(spark, data_dir).signals_full().select(
+    return G.signal_sma_cross(I.sma(Tables(spark, data_dir).silver())).select(
         "symbol", "date", "sma_20", "sma_50", "signal_sma_cross")
 
 
@@ -218,9 +219,8 @@ def _staged(spark, label: str, df: DataFrame) -> DataFrame:
 
 def audit_row_count_matches(spark, data_dir):
     t = Tables(spark, data_dir)
-    silver = _staged(spark, "audit-silver", t.silver())
-    gold = _staged(spark, "audit-gold", I.gold_indicators(silver))
-    return A.run_check(gold, A.row_count_matches(silver))
+    silver = t.silver()
+    return A.run_check(I.gold_indicators(silver), A.row_count_matches(silver))
 
 
 def audit_no_nulls(spark, data_dir):
@@ -305,7 +305,8 @@ def write_audit_publish(spark, data_dir):
 
 
 def fact_prices(spark, data_dir):
-    return X.fact_prices(Tables(spark, data_dir).gold())
+    # Gold has the rows of Silver, so the price columns need no indicators.
+    return X.fact_prices(Tables(spark, data_dir).silver())
 
 
 def fact_indicators(spark, data_dir):
@@ -319,7 +320,7 @@ def fact_signals(spark, data_dir):
 def export_serving_table(spark, data_dir):
     t = Tables(spark, data_dir)
     store = _store(spark, "export")
-    return X.export_serving_table(store, X.PRICE_FACT, X.fact_prices(t.gold()))
+    return X.export_serving_table(store, X.PRICE_FACT, X.fact_prices(t.silver()))
 
 
 def layer_readback(spark, data_dir):
@@ -379,9 +380,7 @@ def run_replay(spark, data_dir):
 # Serving ----------------------------------------------------------------------
 
 def price_indicator_series(spark, data_dir):
-    t = Tables(spark, data_dir)
-    _store_, gold = _materialized_gold(spark, t, "series")
-    return S.price_indicator_series(X.fact_prices(gold), X.fact_indicators(gold), AS_OF, RANGE)
+    return S.price_indicators_of(Tables(spark, data_dir).gold(), AS_OF, RANGE)
 
 
 def signal_series(spark, data_dir):
@@ -429,3 +428,33 @@ def dashboard_snapshot(spark, data_dir):
 def symbol_coverage(spark, data_dir):
     t = Tables(spark, data_dir)
     return S.symbol_coverage(_staged(spark, "coverage", t.silver()), t.expected_symbols())
+
+
+def published_readback(spark, data_dir):
+    """Publish Silver, Gold and the indicator fact, then read Gold back for the bars that all
+    three stored tables hold."""
+    t = Tables(spark, data_dir)
+    store = _store(spark, "readback")
+    J.ensure_bronze(store, [t.path("bronze_bars")])
+    J.silver_job(store, t.expected_symbols())
+    gold = J.gold_job(store, t.expected_symbols())
+    fact = J.export_job(store).select(F.col("SYMBOL").alias("symbol"), F.to_date("DATE").alias("date"))
+    silver = S.silver_readback(store.table(J.SILVER).read())
+    both = gold.join(silver, ["symbol", "date"], "left_semi").join(fact, ["symbol", "date"], "left_semi")
+    return S.gold_readback(both)
+
+
+# Monitoring -------------------------------------------------------------------
+
+def ingest_run_summary(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return M.ingest_run_summary(t.bronze(), t.fetch_runs(), t.daily_responses(), t.range_responses())
+
+
+def price_revisions(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return M.price_revisions(t.bronze(), t.daily_responses(), t.range_responses())
+
+
+def market_breadth(spark, data_dir):
+    return M.market_breadth(Tables(spark, data_dir).bronze())

@@ -44,18 +44,27 @@ def in_lookback(df: DataFrame, as_of, range_code: str = DEFAULT_RANGE) -> DataFr
     return in_range(df, lookback_start(end, range_code), end)
 
 
+SERIES_PRICES = ("symbol", "date", "open", "high", "low", "close", "volume")
+SERIES_INDICATORS = ("sma_20", "sma_50", "rsi_14", "macd_line", "macd_signal", "macd_histogram",
+                     "bb_upper", "bb_middle", "bb_lower")
+
+
 def price_indicator_series(prices: DataFrame, indicators: DataFrame, as_of=None,
                            range_code: str = DEFAULT_RANGE, symbols=None) -> DataFrame:
     """Prices joined to indicators on ``(symbol, date)`` within a range, in order."""
     p = in_lookback(for_symbols(prices, symbols), as_of, range_code)
     i = in_lookback(for_symbols(indicators, symbols), as_of, range_code)
-    joined = p.select("symbol", "date", "open", "high", "low", "close", "volume").join(
-        i.select("symbol", "date", "sma_20", "sma_50", "rsi_14", "macd_line", "macd_signal",
-                 "macd_histogram", "bb_upper", "bb_middle", "bb_lower"),
-        ["symbol", "date"], "inner")
+    joined = p.select(*SERIES_PRICES).join(
+        i.select("symbol", "date", *SERIES_INDICATORS), ["symbol", "date"], "inner")
     return joined.orderBy("symbol", "date")
 
 
+def price_indicators_of(gold: DataFrame, as_of=None, range_code: str = DEFAULT_RANGE, symbols=None) -> DataFrame:
+    """The same series straight from Gold, where both facts' columns share one row."""
+    rows = in_lookback(for_symbols(gold, symbols), as_of, range_code)
+    return rows.select(*SERIES_PRICES, *SERIES_INDICATORS).orderBy("symbol", "date")
+
+
 def signal_series(signals: DataFrame, as_of=None, range_code: str = DEFAULT_RANGE,
                   symbols=None) -> DataFrame:
     return (
@@ -210,6 +219,8 @@ def recent_signals(signals: DataFrame, as_of=None, range_code: str = DEFAULT_RAN
             F.col("signal_macd").alias("MACD Signal"),
             F.col("signal_bb").alias("BB Signal"),
             F.col("signal_sma_cross").alias("SMA Cross"),
+            F.col("bullish_count").alias("Bullish"),
+            F.col("bearish_count").alias("Bearish"),
             F.col("composite_signal").alias("Composite"),
             F.format_string("%+.2f", F.col("signal_strength")).alias("Strength"),
         )
@@ -286,11 +297,6 @@ def gold_readback(gold: DataFrame) -> DataFrame:
     return gold.select(*GOLD_READBACK_COLUMNS).orderBy("symbol", "date")
 
 
-def fact_readback(fact: DataFrame) -> DataFrame:
-    """A serving fact (upper-case columns) sorted by symbol and date."""
-    return fact.orderBy("SYMBOL", "DATE")
-
-
 def approx_symbols_per_day(silver: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Estimated distinct symbols per date (HyperLogLog++, mergeable partials)."""
     return silver.groupBy("date").agg(

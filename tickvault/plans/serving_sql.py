@@ -107,7 +107,8 @@ ORDER BY symbol
 RECENT_SIGNALS = f"""
 SELECT symbol, strftime(date, '%Y-%m-%d') AS "Date", close AS "Close", rsi_14 AS "RSI",
        signal_rsi AS "RSI Signal", signal_macd AS "MACD Signal", signal_bb AS "BB Signal",
-       signal_sma_cross AS "SMA Cross", composite_signal AS "Composite",
+       signal_sma_cross AS "SMA Cross", bullish_count AS "Bullish",
+       bearish_count AS "Bearish", composite_signal AS "Composite",
        printf('%+.2f', signal_strength) AS "Strength"
 FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn

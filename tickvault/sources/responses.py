@@ -13,6 +13,8 @@ non-numeric value makes the whole response unusable.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +44,9 @@ _RANGE_BODY = T.StructType([
     T.StructField("results", T.ArrayType(_RANGE_ELEMENT)),
     T.StructField(CORRUPT, T.StringType()),
 ])
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+#: The last day that the text form yyyy-MM-dd can name, in days since 1970-01-01.
+_LAST_DAY = 2_932_896
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -58,8 +62,21 @@ def status_ok(status: Column) -> Column:
     return status.isNotNull() & (status < 400)
 
 
-def _is_object(body: Column, parsed: Column) -> Column:
-    return body.isNotNull() & F.ltrim(body).startswith("{") & parsed[CORRUPT].isNull()
+def _parse_bodies(responses: DataFrame, schema: T.StructType, fields: dict[str, str]) -> DataFrame:
+    """``responses`` with ``_body`` (the parsed object) and ``_whole``: whether the body is one
+    JSON object, with nothing after it, and quotes no ``false`` as a number.
+
+    The parser ignores what follows the object, so the body is also read as the only element of
+    an array. Both happen once per row: generated columns are not copied into later expressions.
+    """
+    body = F.col("body")
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(T.StringType()), _JSON_OPTIONS)
+    quoted_false = rf'"({"|".join(fields.values())})"\s*:\s*"false"'
+    parsed = F.struct(F.from_json(body, schema, _JSON_OPTIONS).alias("_body"),
+                      (F.coalesce(F.size(elements) == 1, F.lit(False)) & ~body.rlike(quoted_false)).alias("_alone"))
+    rows = responses.select(*responses.columns, F.inline(F.array(parsed)))
+    whole = F.col("_alone") & F.ltrim(body).startswith("{") & F.col(f"_body.{CORRUPT}").isNull()
+    return rows.withColumn("_whole", whole).drop("_alone")
 
 
 def _decode_fields(raw_by_column: dict[str, Column]) -> tuple[dict[str, Column], Column]:
@@ -75,18 +92,20 @@ def _decode_fields(raw_by_column: dict[str, Column]) -> tuple[dict[str, Column],
     return values, usable
 
 
-def _epoch_ms(raw: Column) -> tuple[Column, Column]:
-    """Epoch milliseconds; a missing time reads as 0 (1970-01-01)."""
-    return lenient_number(raw)
+def _utc_day(raw: Column) -> tuple[Column, Column]:
+    """Days since 1970-01-01 of a time in epoch milliseconds, and whether it names a day; a
+    missing time reads as 0."""
+    ms, ok = lenient_number(raw)
+    day = F.floor(ms / F.lit(MS_PER_DAY)).try_cast("int")
+    return day, ok & F.coalesce(F.abs(day) <= _LAST_DAY, F.lit(False))
 
 
 def parse_daily(responses: DataFrame) -> DataFrame:
     """Every daily response with its decoded values and a ``usable`` flag."""
-    parsed = F.from_json(F.col("body"), _DAILY_BODY, _JSON_OPTIONS)
-    with_body = responses.withColumn("_body", parsed)
+    with_body = _parse_bodies(responses, _DAILY_BODY, DAILY_FIELDS)
     values, fields_ok = _decode_fields(
         {c: F.col(f"_body.{f}") for c, f in DAILY_FIELDS.items()})
-    usable = status_ok(F.col("status")) & _is_object(F.col("body"), F.col("_body")) & fields_ok
+    usable = status_ok(F.col("status")) & F.col("_whole") & fields_ok
     return with_body.select(
         *responses.columns,
         F.coalesce(usable, F.lit(False)).alias("usable"),
@@ -94,8 +113,8 @@ def parse_daily(responses: DataFrame) -> DataFrame:
     )
 
 
-def decode_daily_bars(responses: DataFrame) -> DataFrame:
-    """One bar per usable daily response.
+def decode_daily_bars(responses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One bar per usable daily response, with the response's columns named in ``carry``.
 
     Symbol and date come from the request, never from the body; ``source`` is
     a constant label.
@@ -110,13 +129,14 @@ def decode_daily_bars(responses: DataFrame) -> DataFrame:
             *[F.col(c).cast("double" if c != "volume" else "long").alias(c)
               for c in DAILY_FIELDS],
             F.lit(SOURCE_LABEL).alias("source"),
+            *carry,
         )
     )
 
 
 def _element_usable(e: Column) -> Column:
     _, ok = _decode_fields({c: e[f] for c, f in RANGE_FIELDS.items()})
-    _, t_ok = _epoch_ms(e[RANGE_TIME_FIELD])
+    _, t_ok = _utc_day(e[RANGE_TIME_FIELD])
     return ok & t_ok
 
 
@@ -125,12 +145,11 @@ def parse_range(responses: DataFrame) -> DataFrame:
 
     A usable response may hold zero bars (``results`` absent, null or empty).
     """
-    parsed = F.from_json(F.col("body"), _RANGE_BODY, _JSON_OPTIONS)
-    with_body = responses.withColumn("_body", parsed)
+    with_body = _parse_bodies(responses, _RANGE_BODY, RANGE_FIELDS)
     results = F.coalesce(F.col("_body.results"), F.array().cast(T.ArrayType(_RANGE_ELEMENT)))
     usable = (
         status_ok(F.col("status"))
-        & _is_object(F.col("body"), F.col("_body"))
+        & F.col("_whole")
         & F.forall(results, _element_usable)
     )
     zero_close = F.size(F.filter(
@@ -144,20 +163,21 @@ def parse_range(responses: DataFrame) -> DataFrame:
     )
 
 
-def decode_range_bars(responses: DataFrame) -> DataFrame:
-    """One bar per element of each usable range response's ``results``.
+def decode_range_bars(responses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One bar per element of each usable range response's ``results``, with the response's
+    columns named in ``carry``.
 
     ``date`` is the UTC calendar day of ``t`` (epoch milliseconds); an element
     without ``t`` is dated 1970-01-01.  ``bar_index`` is the 0-based position.
     """
     usable = parse_range(responses).where("usable")
     exploded = usable.select(
-        "response_id", "symbol",
+        "response_id", "symbol", *carry,
         F.posexplode("results").alias("bar_index", "bar"),
     )
     values, _ = _decode_fields({c: F.col(f"bar.{f}") for c, f in RANGE_FIELDS.items()})
-    t_ms, _ = _epoch_ms(F.col(f"bar.{RANGE_TIME_FIELD}"))
-    day = F.date_from_unix_date(F.floor(t_ms / F.lit(MS_PER_DAY)).cast("int"))
+    days, _ = _utc_day(F.col(f"bar.{RANGE_TIME_FIELD}"))
+    day = F.date_from_unix_date(days)
     return exploded.select(
         "response_id",
         F.col("bar_index").cast("int").alias("bar_index"),
@@ -165,6 +185,7 @@ def decode_range_bars(responses: DataFrame) -> DataFrame:
         day.cast("string").alias("date"),
         *[values[c].cast("double" if c != "volume" else "long").alias(c) for c in RANGE_FIELDS],
         F.lit(SOURCE_LABEL).alias("source"),
+        *carry,
     )
 
 
@@ -228,13 +249,6 @@ def ingest_report(fetch_runs: DataFrame, daily: DataFrame | None = None,
     )
 
 
-def stamp_runs(bars: DataFrame, responses: DataFrame, fetch_runs: DataFrame) -> DataFrame:
-    """Attach each bar's run (``run_id``, ``job``, ``started_at``) via its response."""
-    resp = responses.select("response_id", "run_id")
-    runs = fetch_runs.select("run_id", "job", "started_at")
-    return bars.join(resp, "response_id", "left").join(runs, "run_id", "left")
-
-
 def bronze_batch(fetch_runs: DataFrame, daily: DataFrame | None = None,
                  ranged: DataFrame | None = None, keep_run: bool = False) -> DataFrame:
     """All decoded daily and range bars as Bronze rows.
@@ -245,12 +259,13 @@ def bronze_batch(fetch_runs: DataFrame, daily: DataFrame | None = None,
     """
     parts = []
     if daily is not None:
-        parts.append(stamp_runs(decode_daily_bars(daily), daily, fetch_runs))
+        parts.append(decode_daily_bars(daily, carry=("run_id",)))
     if ranged is not None:
-        parts.append(stamp_runs(decode_range_bars(ranged).drop("bar_index"), ranged, fetch_runs))
+        parts.append(decode_range_bars(ranged, carry=("run_id",)).drop("bar_index"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    out = out.withColumn("ingested_at", F.col("started_at"))
+    runs = fetch_runs.select("run_id", "job", "started_at")
+    out = out.join(runs, "run_id", "left").withColumn("ingested_at", F.col("started_at"))
     extra = ["run_id", "job", "started_at"] if keep_run else []
     return out.select(*BRONZE_COLUMNS, *extra)

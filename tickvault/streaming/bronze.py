@@ -49,7 +49,7 @@ def stream_bronze_merge(responses: DataFrame, fetch_runs: DataFrame, bronze: Ver
     def merge(batch: DataFrame, batch_id: int) -> None:
         if _already_applied(bronze, batch_id, stream):
             return
-        bars = (decode_daily_bars(batch).join(batch.select("response_id", "run_id"), "response_id")
+        bars = (decode_daily_bars(batch, carry=("run_id",))
                 .join(runs, "run_id", "left")
                 .withColumn("ingested_at", F.col("started_at")))
         mode, rows = apply_runs(bronze.read(), bars.select(*BRONZE_COLUMNS, "run_id", "job", "started_at"),
@@ -102,7 +102,7 @@ def stream_gold_indicators(spark: SparkSession, responses: DataFrame, store: Tab
 
     def land_and_refresh(batch: DataFrame, batch_id: int) -> None:
         if not _already_applied(bronze, batch_id, "gold"):
-            bars = (decode_daily_bars(batch).join(batch.select("response_id", "fetched_at"), "response_id")
+            bars = (decode_daily_bars(batch, carry=("fetched_at",))
                     .withColumn("ingested_at", F.col("fetched_at")).select(*BRONZE_COLUMNS))
             bronze.append(bars, info={"batch_gold": batch_id})
         if _already_applied(gold, batch_id, "gold"):
