@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from frames import data_dir
+from frames import RUNS_SCHEMA, bronze_frame, data_dir, responses_frame
 from tickvault.operators.clean import silver_bars
 from tickvault.operators.indicators import gold_indicators
 from tickvault.operators.merge import merge_insert_only
@@ -111,3 +111,25 @@ def test_retried_ingest_keeps_one_report_per_run(spark, work_dir, monkeypatch):
     assert per_pair.where("count > 1").count() == 0
     assert {r["run_id"] for r in report.select("run_id").distinct().collect()} == ids
     assert len(store.table(J.INGEST_REPORT).versions()) == 1
+
+
+def test_an_empty_backfill_beside_a_full_one_fails_and_stays_pending(spark, work_dir):
+    # The responses are made up for the test.
+    start = dt.datetime(2026, 3, 1)
+    runs = spark.createDataFrame([(i, "backfill", None, "2026-01-01", "2026-03-01", 0, start + dt.timedelta(hours=i)) for i in (1, 2)], RUNS_SCHEMA)
+    empty = (1, 1, "AAA", "2026-01-02", 200, '{"results": []}', start)
+    full = (2, 2, "BBB", "2026-01-02", 200, '{"results": [{"t": 1767312000000, "c": 2}, {"t": 1767398400000, "c": 3}]}', start)
+    store = TableStore(spark, work_dir)
+    bronze = bronze_frame(spark, [("BBB", "2026-01-02", 1.0, start)])
+    store.table(J.BRONZE).replace(bronze)
+    none = responses_frame(spark, [])
+    report = J.ingest_runs(spark, store, J.Sources(runs, none, responses_frame(spark, [empty, full])), runs, require_bars=True)
+    done = report.stages["runs_0"]
+    assert (done["runs"], done["failed_runs"], done["batch_rows"], done["rows_inserted"]) == (2, 1, 2, 1)
+    assert [r["run_id"] for r in J.pending_runs(store, runs).collect()] == [1]
+
+    late = (3, 1, "AAA", "2026-01-02", 200, '{"results": [{"t": 1767312000000, "c": 5}]}', start)
+    J.ingest_runs(spark, store, J.Sources(runs, none, responses_frame(spark, [empty, late, full])), runs)
+    got = {(r["symbol"], r["date"], r["close"]) for r in store.table(J.BRONZE).read().collect()}
+    assert got == {("BBB", "2026-01-02", 1.0), ("BBB", "2026-01-03", 3.0), ("AAA", "2026-01-02", 5.0)}
+    assert J.pending_runs(store, runs).count() == 0

@@ -5,8 +5,11 @@ The responses below are made up for the tests.
 
 import datetime as dt
 
-from frames import RUNS_SCHEMA, T0, bronze_frame, responses_frame
+import numpy as np
+
+from frames import RUNS_SCHEMA, T0, bronze_frame, data_dir, responses_frame
 from tickvault.plans import monitoring as M
+from tickvault.plans.over_tables import Tables, signal_backtest
 
 HOUR = dt.timedelta(hours=1)
 
@@ -45,3 +48,31 @@ def test_breadth_compares_with_the_preceding_row(spark):
                                   ("BBB", "2026-03-03", 5.0, T0), ("BBB", "2026-03-04", 4.0, T0), ("CCC", "2026-03-04", 1.0, T0)])
     got = {str(r["date"]): tuple(r)[1:5] for r in M.market_breadth(bronze).collect()}
     assert got == {"2026-03-02": (1, 0, 0, 0), "2026-03-03": (1, 0, 0, 0), "2026-03-04": (3, 1, 1, 1)}
+
+
+def test_backtest_equals_pandas(spark):
+    signals = M.settled_signals(Tables(spark, data_dir("odd")).bronze()).toPandas().sort_values(["symbol", "date"])
+    got = {(r["composite_signal"], r["horizon"]): r for r in signal_backtest(spark, data_dir("odd")).collect()}
+    seen = 0
+    for horizon in (1, 5, 20):
+        later = signals.groupby("symbol")["close"].shift(-horizon)
+        rows = signals.assign(moved=later / signals["close"] - 1, rose=later > signals["close"])[later.notna()]
+        for label, part in rows.groupby("composite_signal"):
+            r, seen = got[label, horizon], seen + 1
+            assert r["signals"] == len(part)
+            expected = (part["moved"].mean(), part["moved"].median(), part["rose"].mean())
+            assert np.allclose((r["mean_return"], r["median_return"], r["rise_share"]), expected, rtol=1e-9, atol=1e-12)
+    assert seen == len(got)
+
+
+def test_backfill_plan_covers_every_missing_day_once(spark):
+    days = [f"2026-03-{d:02d}" for d in range(2, 12)]
+    bars = [("ALL", d, 1.0, T0) for d in days]
+    bars += [("GAP", days[2], 1.0, T0), ("GAP", days[8], 1.0, T0), ("GAP", days[0], 0.0, T0), ("GAP", days[6], 0.0, T0),
+             ("GAP", days[6], None, T0), ("GAP", "2026-3-5", 1.0, T0), ("OFF", days[0], 1.0, T0)]
+    expected = spark.createDataFrame([("ALL",), ("GAP",), ("NEW",)], "symbol string")
+    plan = M.backfill_plan(bronze_frame(spark, bars), expected, max_days=4).collect()
+    got = sorted((r["symbol"], str(r["start_date"]), str(r["end_date"]), r["missing_days"], r["blocked_days"]) for r in plan)
+    assert got == [("GAP", days[3], days[6], 4, 1), ("GAP", days[7], days[7], 1, 0), ("GAP", days[9], days[9], 1, 0),
+                   ("NEW", days[0], days[3], 4, 0), ("NEW", days[4], days[7], 4, 0), ("NEW", days[8], days[9], 2, 0)]
+    assert M.backfill_plan(bronze_frame(spark, []), expected).count() == 0

@@ -26,6 +26,9 @@ CASES = {
     "export_serving_table": (Q.export_serving_table, indicators_sql.EXPORT_PRICES),
     "fact_prices": (Q.fact_prices, indicators_sql.FACT_PRICES),
     "fact_indicators": (Q.fact_indicators, indicators_sql.FACT_INDICATORS),
+    "fact_signals": (Q.fact_signals, signals_sql.SIGNALS_TABLE),
+    "export_job": (Q.export_job, indicators_sql.EXPORT_INDICATORS),
+    "layer_roundtrip": (Q.layer_roundtrip, "SELECT * FROM bronze_bars"),
     "signals_table": (Q.signals_table, signals_sql.SIGNALS_TABLE),
     "signal_votes": (Q.signal_votes, signals_sql.SIGNAL_VOTES),
     "signal_rsi": (Q.signal_rsi, signals_sql.SIGNAL_RSI),

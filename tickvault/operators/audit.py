@@ -2,9 +2,8 @@
 
 A check is a set of aggregate expressions over the audited table plus a rule
 that turns the aggregated values into ``(name, passed, message)`` and the
-observed numbers.  A suite evaluates all of its checks in a single ``agg``,
-so auditing a table costs one scan (plus a distinct-symbol anti join when
-completeness against an expected universe is checked).
+observed numbers.  A suite evaluates all of its checks in one pass over the
+table, completeness against an expected universe included.
 """
 
 from __future__ import annotations
@@ -14,23 +13,24 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 @dataclass
 class Check:
     """One audit rule.
 
-    ``aggregates`` maps a local name to an aggregate expression over the
-    audited table; ``result`` receives the aggregated values (as columns of the
-    one-row result, by local name) and returns the output columns, which must
-    include ``passed`` and ``message``.
+    ``aggregates`` maps a local name to an aggregate over a symbol's rows and
+    the function that merges the symbols' values; ``result`` receives the merged
+    values (as columns of the one-row result, by local name) and returns the
+    output columns, which must include ``passed`` and ``message``.  With
+    ``expected`` symbols it also receives those ``missing`` from the table.
     """
 
     name: str
-    aggregates: dict[str, Column]
+    aggregates: dict[str, tuple[Column, Callable[[str], Column]]]
     result: Callable[[dict[str, Column]], dict[str, Column]]
     details: tuple[str, ...] = field(default=())
+    expected: DataFrame | Sequence[str] | None = None
 
 
 def row_count(min_rows: int = 1) -> Check:
@@ -41,7 +41,7 @@ def row_count(min_rows: int = 1) -> Check:
             "observed": n,
             "message": F.format_string(f"holds %d rows; {min_rows} or more are needed", n),
         }
-    return Check("row_count", {"n": F.count(F.lit(1))}, result, ("observed",))
+    return Check("row_count", {"n": (F.count("*"), F.sum)}, result, ("observed",))
 
 
 def row_count_at_least(expected: int | DataFrame, name: str = "row_count") -> Check:
@@ -54,7 +54,7 @@ def row_count_at_least(expected: int | DataFrame, name: str = "row_count") -> Ch
             "expected": e,
             "message": F.format_string("holds %d rows; upstream has %d", n, e),
         }
-    return Check(name, {"n": F.count(F.lit(1))}, result, ("observed", "expected"))
+    return Check(name, {"n": (F.count("*"), F.sum)}, result, ("observed", "expected"))
 
 
 def row_count_matches(expected: int | DataFrame) -> Check:
@@ -67,7 +67,7 @@ def row_count_matches(expected: int | DataFrame) -> Check:
             "expected": e,
             "message": F.format_string("holds %d rows; upstream has %d", n, e),
         }
-    return Check("row_count_matches", {"n": F.count(F.lit(1))}, result, ("observed", "expected"))
+    return Check("row_count_matches", {"n": (F.count("*"), F.sum)}, result, ("observed", "expected"))
 
 
 def _expected_count(expected: int | DataFrame) -> Column:
@@ -85,7 +85,7 @@ def no_nulls(column: str) -> Check:
             "observed": n,
             "message": F.format_string(f"{column} is null in %d rows", n),
         }
-    return Check(f"no_nulls_{column}", {"nulls": F.count_if(F.col(column).isNull())}, result,
+    return Check(f"no_nulls_{column}", {"nulls": (F.count_if(F.col(column).isNull()), F.sum)}, result,
                  ("observed",))
 
 
@@ -105,61 +105,56 @@ def column_range(column: str, min_value: float, max_value: float) -> Check:
                 f"{column} runs from %.4f to %.4f; {min_value} to {max_value} is allowed", lo, hi)),
         }
     c = F.col(column).cast("double")
-    return Check(f"range_{column}", {"lo": F.min(c), "hi": F.max(c)}, result,
+    return Check(f"range_{column}", {"lo": (F.min(c), F.min), "hi": (F.max(c), F.max)}, result,
                  ("observed_min", "observed_max"))
 
 
-def symbols_complete(table: DataFrame, expected: DataFrame | Sequence[str],
-                     column: str = "symbol") -> Check:
-    """Every expected symbol appears somewhere in the table; extras allowed.
-
-    The missing symbols come from an anti join of the expected set against the
-    table's distinct symbols (a partial aggregate), evaluated as a scalar
-    subquery, so the table's rows never leave the executors.
-    """
-    spark = table.sparkSession
-    expected_df = _expected_symbols(spark, expected, column)
-    present = table.select(F.col(column).alias("_sym")).distinct()
-    missing = (
-        expected_df.join(present, expected_df["_sym"] == present["_sym"], "left_anti")
-        .agg(F.sort_array(F.collect_list("_sym")).alias("missing"))
-    )
-
-    def result(_v):
-        miss = F.coalesce(missing.scalar(), F.array().cast("array<string>"))
-        n = F.size(miss).cast("long")
+def symbols_complete(expected: DataFrame | Sequence[str]) -> Check:
+    """Every expected symbol appears somewhere in the table; extras allowed."""
+    def result(v):
+        missing = v["missing"]
+        n = F.size(missing).cast("long")
         return {
             "passed": n == 0,
             "observed": n,
-            "missing": miss,
+            "missing": missing,
             "message": F.when(n == 0, F.lit("no expected symbol is missing")).otherwise(
-                F.concat(F.lit("absent from the table: "), F.array_join(miss, ", "))),
+                F.concat(F.lit("absent from the table: "), F.array_join(missing, ", "))),
         }
-    return Check("symbols_complete", {}, result, ("observed", "missing"))
+    return Check("symbols_complete", {}, result, ("observed", "missing"), expected)
 
 
-def _expected_symbols(spark: SparkSession, expected, column: str) -> DataFrame:
+def _expected_symbols(spark: SparkSession, expected: DataFrame | Sequence[str]) -> DataFrame:
     if isinstance(expected, DataFrame):
-        return expected.select(F.col(column).alias("_sym")).where(F.col("_sym").isNotNull()).distinct()
-    schema = T.StructType([T.StructField("_sym", T.StringType())])
-    return spark.createDataFrame([(s,) for s in expected], schema)
+        return expected.select(F.col("symbol").alias("_expected")).dropna().distinct()
+    return spark.createDataFrame([(s,) for s in expected], "_expected string")
 
 
 def run_checks(table: DataFrame, checks: Sequence[Check], details: Sequence[str] = ()) -> DataFrame:
-    """Evaluate the checks in one aggregation; one report row per check, in order.
+    """Evaluate the checks in one pass over the table; one report row per check, in order.
 
-    Columns: ``name, passed, message`` and then any requested ``details``
-    (observed values) that the checks provide.
+    The table is aggregated per symbol and these few rows once more, beside the expected symbols,
+    so completeness needs no second pass. Columns: ``name, passed, message`` and then any
+    requested ``details`` (observed values) that the checks provide.
     """
-    aggs = {"_rows": F.count(F.lit(1))}
+    partial, total = [F.count("*").alias("_rows")], []
     for i, check in enumerate(checks):
-        for local, expr in check.aggregates.items():
-            aggs[f"_c{i}_{local}"] = expr
-    one_row = table.agg(*[e.alias(k) for k, e in aggs.items()])
+        for local, (aggregate, merge) in check.aggregates.items():
+            partial.append(aggregate.alias(f"_c{i}_{local}"))
+            merged = merge(f"_c{i}_{local}")
+            total.append((F.coalesce(merged, F.lit(0)) if merge is F.sum else merged).alias(f"_c{i}_{local}"))
+        if check.expected is not None:
+            absent = F.when(F.col("_rows").isNull(), F.col("_expected"))
+            total.append(F.sort_array(F.collect_set(absent)).alias(f"_c{i}_missing"))
+    per_symbol = table.groupBy("symbol").agg(*partial)
+    for expected in [c.expected for c in checks if c.expected is not None][:1]:
+        wanted = _expected_symbols(table.sparkSession, expected)
+        per_symbol = per_symbol.join(wanted, F.col("symbol") == F.col("_expected"), "full_outer")
+    one_row = per_symbol.agg(*total)
     rows = []
     for i, check in enumerate(checks):
-        values = {local: F.col(f"_c{i}_{local}") for local in check.aggregates}
-        out = check.result(values)
+        names = [*check.aggregates, *(["missing"] if check.expected is not None else [])]
+        out = check.result({local: F.col(f"_c{i}_{local}") for local in names})
         fields = [F.lit(check.name).alias("name"), out["passed"].alias("passed"),
                   out["message"].alias("message")]
         for d in details:
@@ -193,10 +188,10 @@ RSI_BOUNDS = (0.0, 100.0)
 STRENGTH_BOUNDS = (-1.0, 1.0)
 
 
-def silver_checks(silver: DataFrame, expected_symbols, close_bounds=CLOSE_BOUNDS) -> list[Check]:
+def silver_checks(expected_symbols, close_bounds=CLOSE_BOUNDS) -> list[Check]:
     return [
         row_count(1),
-        symbols_complete(silver, expected_symbols),
+        symbols_complete(expected_symbols),
         no_nulls("symbol"),
         no_nulls("date"),
         no_nulls("close"),
@@ -204,34 +199,34 @@ def silver_checks(silver: DataFrame, expected_symbols, close_bounds=CLOSE_BOUNDS
     ]
 
 
-def gold_checks(gold: DataFrame, silver_count: int | DataFrame, expected_symbols,
+def gold_checks(silver_count: int | DataFrame, expected_symbols,
                 sma_bounds=CLOSE_BOUNDS) -> list[Check]:
     return [
         row_count_matches(silver_count),
-        symbols_complete(gold, expected_symbols),
+        symbols_complete(expected_symbols),
         column_range("rsi_14", *RSI_BOUNDS),
         column_range("sma_20", *sma_bounds),
     ]
 
 
-def signals_checks(signals: DataFrame, gold_count: int | DataFrame, expected_symbols) -> list[Check]:
+def signals_checks(gold_count: int | DataFrame, expected_symbols) -> list[Check]:
     return [
         row_count_at_least(gold_count),
-        symbols_complete(signals, expected_symbols),
+        symbols_complete(expected_symbols),
         column_range("signal_strength", *STRENGTH_BOUNDS),
     ]
 
 
 def audit_silver(silver: DataFrame, expected_symbols, close_bounds=CLOSE_BOUNDS) -> DataFrame:
-    return run_checks(silver, silver_checks(silver, expected_symbols, close_bounds))
+    return run_checks(silver, silver_checks(expected_symbols, close_bounds))
 
 
 def audit_gold(gold: DataFrame, silver_count, expected_symbols) -> DataFrame:
-    return run_checks(gold, gold_checks(gold, silver_count, expected_symbols))
+    return run_checks(gold, gold_checks(silver_count, expected_symbols))
 
 
 def audit_signals(signals: DataFrame, gold_count, expected_symbols) -> DataFrame:
-    return run_checks(signals, signals_checks(signals, gold_count, expected_symbols))
+    return run_checks(signals, signals_checks(gold_count, expected_symbols))
 
 
 def failures(report_rows) -> list:

@@ -22,7 +22,7 @@ from tickvault.schemas import GOLD_COLUMNS
 
 #: Spreads (fast minus slow average) within this fraction of the price scale
 #: are exact ties: equal in exact arithmetic, different only by rounding.
-TIE_TOLERANCE = 1e-12
+TIE_TOLERANCE = 1e-9
 
 
 def series_window(key: str = "symbol", time: str = "date"):
@@ -310,8 +310,7 @@ def gold_indicators(silver: DataFrame, sma_periods=(20, 50), ema_spans=(12, 26),
     windows = windows.drop(*helpers)
     if with_prev_spreads and len(sma_periods) >= 2:
         fast_sma, slow_sma = (F.col(f"sma_{p}") for p in sma_periods[:2])
-        scale = F.greatest(F.abs(fast_sma), F.abs(slow_sma))
-        spread = F.when(F.abs(fast_sma - slow_sma) <= F.lit(TIE_TOLERANCE) * scale,
+        spread = F.when(F.abs(fast_sma - slow_sma) <= F.lit(TIE_TOLERANCE) * F.abs(F.col(column)),
                         F.lit(0.0)).otherwise(fast_sma - slow_sma)
         windows = windows.withColumn(PREV_SMA_SPREAD, F.lag(spread).over(w))
     gold = ema_and_macd(windows, ema_spans, macd_spans, column, key, time,

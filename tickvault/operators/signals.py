@@ -1,7 +1,8 @@
 """Rule-based trade signals from Gold, as native column expressions.
 
 Each component label is ``bullish``, ``bearish`` or ``neutral`` and never
-NULL: comparisons are strict and a missing input gives ``neutral``.  Crossovers
+NULL: comparisons are strict, values that differ only by rounding noise count as
+equal, and a missing input gives ``neutral``.  Crossovers
 look at the symbol's previous row, so the table needs one window pass that
 reuses Gold's partitioning on the symbol.
 """
@@ -24,8 +25,8 @@ COMPOSITE_LABELS = ("strong_buy", "buy", "neutral", "sell", "strong_sell")
 def rsi_label(rsi: Column, oversold: float = 30.0, overbought: float = 70.0) -> Column:
     value = nan_to_null(rsi)
     return (
-        F.when(value < oversold, F.lit(BULLISH))
-        .when(value > overbought, F.lit(BEARISH))
+        F.when(value < oversold * (1 - TIE_TOLERANCE), F.lit(BULLISH))
+        .when(value > overbought * (1 + TIE_TOLERANCE), F.lit(BEARISH))
         .otherwise(F.lit(NEUTRAL))
     )
 
@@ -57,9 +58,10 @@ def crossover_label(spread: Column, key: str = "symbol", time: str = "date",
 def band_label(close: Column, lower: Column, upper: Column) -> Column:
     c, lo, hi = nan_to_null(close), nan_to_null(lower), nan_to_null(upper)
     present = c.isNotNull() & lo.isNotNull() & hi.isNotNull()
+    noise = F.lit(TIE_TOLERANCE) * c
     return (
-        F.when(present & (c < lo), F.lit(BULLISH))
-        .when(present & (c > hi), F.lit(BEARISH))
+        F.when(present & (lo - c > noise), F.lit(BULLISH))
+        .when(present & (c - hi > noise), F.lit(BEARISH))
         .otherwise(F.lit(NEUTRAL))
     )
 
@@ -126,9 +128,8 @@ def macd_spread() -> Column:
 
 
 def sma_spread() -> Column:
-    """Fast minus slow moving average, with the averages as the tie scale."""
-    return snapped_spread(F.col("sma_20") - F.col("sma_50"),
-                          F.greatest(F.abs(F.col("sma_20")), F.abs(F.col("sma_50"))))
+    """Fast minus slow moving average, with the close as the tie scale."""
+    return snapped_spread(F.col("sma_20") - F.col("sma_50"), F.col("close"))
 
 
 def signal_votes(labelled: DataFrame, labels=SIGNAL_LABEL_COLUMNS) -> DataFrame:

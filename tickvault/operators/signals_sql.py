@@ -6,8 +6,8 @@ _W = "PARTITION BY symbol ORDER BY date"
 
 
 def _snapped(spread: str, scale: str) -> str:
-    """Spreads within 1e-12 of the price scale are exact ties."""
-    return f"(CASE WHEN abs({spread}) <= 1e-12 * abs({scale}) THEN 0.0 ELSE {spread} END)"
+    """Spreads within 1e-9 of the price scale are exact ties."""
+    return f"(CASE WHEN abs({spread}) <= 1e-9 * abs({scale}) THEN 0.0 ELSE {spread} END)"
 
 
 def _cross(spread: str) -> str:
@@ -17,15 +17,15 @@ def _cross(spread: str) -> str:
 
 
 _MACD_SPREAD = _snapped("(macd_line - macd_signal)", "close")
-_SMA_SPREAD = _snapped("(sma_20 - sma_50)", "greatest(abs(sma_20), abs(sma_50))")
+_SMA_SPREAD = _snapped("(sma_20 - sma_50)", "close")
 
 
 LABELLED = f"""
 SELECT *,
-       CASE WHEN rsi_14 < 30 THEN 'bullish' WHEN rsi_14 > 70 THEN 'bearish' ELSE 'neutral' END AS signal_rsi,
+       CASE WHEN rsi_14 < 30 * (1 - 1e-9) THEN 'bullish' WHEN rsi_14 > 70 * (1 + 1e-9) THEN 'bearish' ELSE 'neutral' END AS signal_rsi,
        {_cross(_MACD_SPREAD)} AS signal_macd,
        CASE WHEN close IS NULL OR bb_lower IS NULL OR bb_upper IS NULL THEN 'neutral'
-            WHEN close < bb_lower THEN 'bullish' WHEN close > bb_upper THEN 'bearish'
+            WHEN bb_lower - close > 1e-9 * close THEN 'bullish' WHEN close - bb_upper > 1e-9 * close THEN 'bearish'
             ELSE 'neutral' END AS signal_bb,
        {_cross(_SMA_SPREAD)} AS signal_sma_cross
 FROM ({GOLD_INDICATORS}) AS gold

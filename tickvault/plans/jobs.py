@@ -24,28 +24,20 @@ from tickvault.operators import audit as A
 from tickvault.operators.clean import (compact_bronze, dedup_latest, drop_invalid_bars, parse_bar_date,
                                       silver_bars, stamp_transformed)
 from tickvault.operators.indicators import gold_indicators
-from tickvault.operators.merge import apply_runs, last_compacting_run
+from tickvault.operators.merge import apply_runs, inserted_rows
 from tickvault.operators.signals import signals_table
 from tickvault.plans.serving import latest_date_snapshot
 from tickvault.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS
 from tickvault.sources.export import (INDICATOR_FACT, PRICE_FACT, SIGNAL_FACT, export_serving_table,
                                       fact_indicators, fact_prices, fact_signals)
 from tickvault.sources.responses import bronze_batch, ingest_report
-from tickvault.sources.store import TableStore, ledger_frame
+from tickvault.sources.store import TableStore, ledger_rows
 
 BRONZE, SILVER, GOLD, SIGNALS = "bronze", "silver", "gold", "signals"
 #: Per run and requested symbol: fetched, or why it was skipped (appended per ingest).
 INGEST_REPORT = "ingest_report"
 
-_REPORT_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()),
-    T.StructField("symbol", T.StringType()),
-    T.StructField("job", T.StringType()),
-    T.StructField("responses", T.LongType()),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("bars", T.LongType()),
-    T.StructField("zero_close_bars", T.LongType()),
-])
+_RUN_COLUMNS = ("run_id", "job", "started_at")
 
 _BATCH_SCHEMA = T.StructType(list(BRONZE_SCHEMA.fields) + [
     T.StructField("run_id", T.LongType()),
@@ -59,8 +51,8 @@ class Sources:
     """The landed inputs: fetch runs, responses of both endpoints, and the universe."""
 
     fetch_runs: DataFrame
-    daily_responses: DataFrame | None
-    range_responses: DataFrame | None
+    daily_responses: DataFrame
+    range_responses: DataFrame
     universe: DataFrame | None = None
 
     def expected_symbols(self) -> DataFrame:
@@ -89,15 +81,11 @@ def ensure_bronze(store: TableStore, initial_paths: Sequence[str] | None) -> Non
             table.initialize(list(initial_paths), BRONZE_SCHEMA)
 
 
-def _ordered_runs(runs: DataFrame) -> list:
-    return runs.select("run_id", "job", "started_at").orderBy("started_at", "run_id").collect()
-
-
-def pending_runs(store: TableStore, runs: DataFrame) -> list:
-    """Runs not yet in Bronze's ledger, in start order (ties by run id)."""
+def pending_runs(store: TableStore, runs: DataFrame) -> DataFrame:
+    """Runs that are not in Bronze's ledger yet."""
+    todo = runs.select(*_RUN_COLUMNS)
     ledger = store.table(BRONZE).read_ledger()
-    todo = runs if ledger is None else runs.join(ledger.select("run_id"), "run_id", "left_anti")
-    return _ordered_runs(todo)
+    return todo if ledger is None else todo.join(ledger.select("run_id"), "run_id", "left_anti")
 
 
 def ingest_runs(spark: SparkSession, store: TableStore, sources: Sources, runs: DataFrame,
@@ -107,72 +95,105 @@ def ingest_runs(spark: SparkSession, store: TableStore, sources: Sources, runs:
 
     Each commit applies a group of consecutive runs at once (all pending runs
     by default) with :func:`~tickvault.operators.merge.apply_runs` and records
-    them in the ledger.  The group's per-symbol outcomes are appended to the
-    store's ``ingest_report`` table.  A backfill run without bars changes nothing.  With
-    ``require_bars`` an empty batch raises before anything is written.
+    them in the ledger.  The runs of a group are a stored table that the
+    responses are joined with, so their number is not bound by the driver.
+    The group's per-symbol outcomes are appended to the store's
+    ``ingest_report`` table.  A backfill run without bars has failed: it
+    changes nothing, is counted in the report as ``failed_runs`` and stays
+    pending, so that responses landing later are applied by the next call.
+    With ``require_bars`` an empty batch raises before anything is written.
     ``max_runs`` stops after that many runs (a controlled stop; rerunning
     resumes).
     """
     report = report or JobReport()
-    bronze_table = store.table(BRONZE)
-    todo = pending_runs(store, runs)
-    if max_runs is not None:
-        todo = todo[:max_runs]
-    report.add("ingest", runs_pending=len(todo))
-    step = runs_per_commit or max(len(todo), 1)
-    for start in range(0, len(todo), step):
-        group = todo[start:start + step]
-        ids = [r["run_id"] for r in group]
-        jobs = {r["job"] for r in group}
-        group_runs = sources.fetch_runs.where(F.col("run_id").isin(ids))
-        daily = _responses_of(sources.daily_responses, ids) if "daily" in jobs else None
-        ranged = _responses_of(sources.range_responses, ids) if jobs - {"daily"} else None
-        if daily is None and ranged is None:
-            bronze_table.record(ledger_frame(spark, ids, "none"), {"runs": ids, "mode": "none"})
-            continue
-        report_table = store.table(INGEST_REPORT)
-        last_report = report_table.current()
-        if last_report is None or last_report.info.get("runs") != ids:
-            # A retried group (Bronze not committed last time) reuses its report rows.
-            report_table.append(ingest_report(group_runs, daily, ranged), info={"runs": ids})
-        outcomes = report_table.read_staged(report_table.current().paths[-1], _REPORT_SCHEMA)
-        counts = outcomes.agg(
-            F.count(F.lit(1)).alias("pairs"),
-            F.count_if(F.col("outcome") == "fetched").alias("fetched"),
-            F.coalesce(F.sum("bars"), F.lit(0)).alias("bars"),
-            F.coalesce(F.sum("zero_close_bars"), F.lit(0)).alias("zero_close_bars"),
-        ).collect()[0]
-        if require_bars and counts["bars"] == 0:
-            raise RuntimeError(f"no bars in runs {ids}; Bronze unchanged")
-        # The decoded batch is written once and reused by every later step.
-        batch_path = bronze_table.stage(bronze_batch(group_runs, daily, ranged, keep_run=True))
+    bronze = store.table(BRONZE)
+    order = F.struct("started_at", "run_id")
+    todo, taken = pending_runs(store, runs), 0
+    while max_runs is None or taken < max_runs:
+        sizes = [n for n in (runs_per_commit, max_runs and max_runs - taken) if n is not None]
+        group = todo.orderBy("started_at", "run_id").limit(min(sizes)) if sizes else todo
+        group_path = bronze.stage(group)
         try:
-            batch = bronze_table.read_staged(batch_path, _BATCH_SCHEMA)
-            last = last_compacting_run(batch) if jobs - {"daily"} else None
-            mode, rows = apply_runs(bronze_table.read(), batch, last_compaction=last,
-                                    compacting_jobs=("backfill",) if last else ())
-            ledger = ledger_frame(spark, ids, mode)
-            info = {"runs": ids, "mode": mode}
-            if mode == "append":
-                inserted = Observation()
-                bronze_table.append(rows.observe(inserted, F.count(F.lit(1)).alias("rows")), ledger, info)
-                n_inserted = inserted.get.get("rows", 0)
-            else:
-                bronze_table.replace(rows, ledger, info)
-                n_inserted = None
+            group = bronze.read_staged(group_path, group.schema)
+            found = group.agg(F.count("*").alias("runs"), F.max(order).alias("last")).first()
+            if found["runs"]:
+                report.add(f"runs_{taken}", runs=found["runs"],
+                           **_apply_group(store, sources, group, require_bars))
         finally:
-            bronze_table.discard(batch_path)
-        report.add(f"runs_{start}", run_ids=ids, mode=mode, pairs=counts["pairs"],
-                   fetched=counts["fetched"], skipped=counts["pairs"] - counts["fetched"],
-                   batch_rows=counts["bars"], zero_close_bars=counts["zero_close_bars"],
-                   rows_inserted=n_inserted)
+            bronze.discard(group_path)
+        taken += found["runs"]
+        if not sizes or found["runs"] < min(sizes):
+            break
+        last = F.struct(F.lit(found["last"]["started_at"]).alias("started_at"),
+                        F.lit(found["last"]["run_id"]).alias("run_id"))
+        todo = todo.where(order > last)
+    report.add("ingest", runs_pending=taken)
     return report
 
 
-def _responses_of(responses: DataFrame | None, run_ids: list) -> DataFrame | None:
-    if responses is None:
-        return None
-    return responses.where(F.col("run_id").isin(run_ids))
+def _apply_group(store: TableStore, sources: Sources, group: DataFrame, require_bars: bool) -> dict:
+    """Apply one group of runs in one commit; returns what it did, for the job's report."""
+    bronze = store.table(BRONZE)
+    is_daily = F.col("job") == "daily"
+    daily = _responses_of(sources.daily_responses, group.where(is_daily))
+    ranged = _responses_of(sources.range_responses, group.where(~is_daily))
+    # The decoded batch is written once and reused by every later step.
+    batch_path = bronze.stage(bronze_batch(group, daily, ranged, keep_run=True))
+    try:
+        batch = bronze.read_staged(batch_path, _BATCH_SCHEMA)
+        batch_rows = batch.count()
+        if require_bars and not batch_rows:
+            raise RuntimeError("the runs hold no bars; Bronze unchanged")
+        with_bars = batch.select("run_id").distinct()
+        done = group.where(is_daily).select("run_id").unionByName(
+            group.where(~is_daily).select("run_id").join(with_bars, "run_id", "left_semi"))
+        outcomes = _report_outcomes(store, group.join(done, "run_id", "left_semi"), daily, ranged)
+        failed = group.where(~is_daily).join(with_bars, "run_id", "left_anti").count()
+        mode, inserted = "none", 0
+        if batch_rows:
+            mode, rows = apply_runs(bronze.read(), batch)
+            if mode == "append":
+                bronze.append(rows, ledger_rows(done, mode), {"mode": mode})
+                inserted = bronze.read_staged(bronze.current().paths[-1], BRONZE_SCHEMA).count()
+            else:
+                inserted = inserted_rows(bronze.read(), batch).count()
+                bronze.replace(rows, ledger_rows(done, mode), {"mode": mode})
+        elif done.take(1):
+            bronze.record(ledger_rows(done, mode), {"mode": mode})
+    finally:
+        bronze.discard(batch_path)
+    return {"mode": mode, **outcomes, "batch_rows": batch_rows, "rows_inserted": inserted, "failed_runs": failed}
+
+
+def _report_outcomes(store: TableStore, group: DataFrame, daily: DataFrame, ranged: DataFrame) -> dict:
+    """Append the runs' per-symbol outcomes to the ingest report and count them.
+
+    Failed runs are left for the attempt that finds bars. Runs that the report holds from an attempt that stopped later are not appended again.
+    """
+    table = store.table(INGEST_REPORT)
+    todo = group
+    if table.exists():
+        todo = group.join(table.read().select("run_id").distinct(), "run_id", "left_anti")
+    if todo.take(1):
+        fresh = todo.select("run_id")
+        table.append(ingest_report(todo, daily.join(fresh, "run_id", "left_semi"),
+                                   ranged.join(fresh, "run_id", "left_semi")))
+    counts = table.read().join(group.select("run_id"), "run_id", "left_semi").agg(
+        F.count("*").alias("pairs"),
+        F.count_if(F.col("outcome") == "fetched").alias("fetched"),
+        F.count_if(F.col("outcome") != "fetched").alias("skipped"),
+        F.coalesce(F.sum("zero_close_bars"), F.lit(0)).alias("zero_close_bars"))
+    return counts.first().asDict()
+
+
+def _responses_of(responses: DataFrame, runs: DataFrame) -> DataFrame:
+    return responses.join(runs.select("run_id"), "run_id", "left_semi")
+
+
+def _any_applied(store: TableStore, runs: DataFrame) -> bool:
+    """Whether Bronze's ledger holds any of the runs."""
+    ledger = store.table(BRONZE).read_ledger()
+    return ledger is not None and bool(runs.join(ledger.select("run_id"), "run_id", "left_semi").take(1))
 
 
 def compact_bronze_table(store: TableStore) -> int:
@@ -275,7 +296,8 @@ def backfill_job(spark: SparkSession, store: TableStore, sources: Sources, start
                  clock: dt.datetime | None = None, report: JobReport | None = None) -> DataFrame:
     """Land the backfill runs of a date range (compacting Bronze before each
     run's merge), then rebuild every layer once.  Raises when the runs yield
-    no bar at all.  Returns live Gold."""
+    no bar at all; when only some are empty, the report counts them as failed
+    and they stay pending.  Returns live Gold."""
     report = report or JobReport()
     ensure_bronze(store, initial_bronze)
     runs = sources.fetch_runs.where(
@@ -283,7 +305,7 @@ def backfill_job(spark: SparkSession, store: TableStore, sources: Sources, start
         & (F.col("end_date") == end_date))
     if not runs.take(1):
         raise RuntimeError(f"no backfill runs for {start_date}..{end_date}; Bronze unchanged")
-    ingest_runs(spark, store, sources, runs, report, require_bars=True)
+    ingest_runs(spark, store, sources, runs, report, require_bars=not _any_applied(store, runs))
     return rebuild_downstream(store, sources.expected_symbols(), clock, report)
 
 

@@ -1,18 +1,24 @@
 """Monitoring of the ingest and the market: what runs brought, what the source has revised
-since, and how the whole market moved."""
+since, which gaps a backfill should request, how the whole market moved and what followed
+the trade signals."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.operators.clean import drop_invalid_bars, latest_per_key, parse_bar_date
-from tickvault.operators.indicators import gold_indicators
+from tickvault.operators.indicators import TIE_TOLERANCE, gold_indicators
 from tickvault.operators.signals import signals_table
 from tickvault.schemas import BRONZE_COLUMNS, KEY
 from tickvault.sources.responses import bronze_batch, decode_daily_bars, decode_range_bars, ingest_report
 
-TOLERANCE = 1e-9
+#: Bars that one range response holds at most.
+RESPONSE_BARS = 500
+#: The approximate quantiles are off by at most one row in so many.
+QUANTILE_ACCURACY = 10_000
 
 
 def settled_bars(bronze: DataFrame) -> DataFrame:
@@ -23,6 +29,12 @@ def settled_bars(bronze: DataFrame) -> DataFrame:
     return latest_per_key(valid.select(*close_first)).select(*BRONZE_COLUMNS)
 
 
+def settled_signals(bronze: DataFrame) -> DataFrame:
+    """The Signals table over the settled bars."""
+    silver = settled_bars(bronze).withColumn("transformed_at", F.current_timestamp())
+    return signals_table(gold_indicators(silver, with_prev_spreads=True))
+
+
 def ingest_run_summary(bronze: DataFrame, fetch_runs: DataFrame, daily: DataFrame, ranged: DataFrame) -> DataFrame:
     """One row per run: symbols fetched and skipped, bars decoded, rows new to Bronze, status.
 
@@ -70,15 +82,89 @@ def price_revisions(bronze: DataFrame, daily: DataFrame, ranged: DataFrame) -> D
 def market_breadth(bronze: DataFrame) -> DataFrame:
     """Per trading date: symbols, how many rose and fell since their last bar, how many stand
     above their 50-row average, and the balance of the trade signals."""
-    silver = settled_bars(bronze).withColumn("transformed_at", F.current_timestamp())
-    signals = signals_table(gold_indicators(silver, with_prev_spreads=True))
+    signals = settled_signals(bronze)
     before = F.lag("close").over(Window.partitionBy("symbol").orderBy("date"))
     close, label = F.col("close"), F.col("composite_signal")
     return signals.withColumn("_before", before).groupBy("date").agg(
         F.count("*").alias("symbols"),
         F.count_if(close > F.col("_before")).alias("advancing"),
         F.count_if(close < F.col("_before")).alias("declining"),
-        F.count_if(close - F.col("sma_50") > TOLERANCE * close).alias("above_sma_50"),
+        F.count_if(close - F.col("sma_50") > TIE_TOLERANCE * close).alias("above_sma_50"),
         F.count_if(label.isin("buy", "strong_buy")).alias("buy_signals"),
         F.count_if(label.isin("sell", "strong_sell")).alias("sell_signals"),
         F.avg("signal_strength").alias("mean_strength"))
+
+
+def signal_returns(bronze: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame:
+    """Every bar's return after so many rows of its symbol's series, with the bar's composite
+    signal. Bars without such a later row are absent."""
+    series = Window.partitionBy("symbol").orderBy("date")
+    later = F.array(*[F.struct(F.lit(h).alias("horizon"), F.lead("close", h).over(series).alias("later")) for h in horizons])
+    rows = settled_signals(bronze).select("symbol", "date", "close", "composite_signal").withColumn("_later", later)
+    ratio = F.col("later") / F.col("close") - 1
+    return (rows.select("composite_signal", "close", F.inline("_later")).where(F.col("later").isNotNull())
+            .select("composite_signal", "horizon", ratio.alias("return"), (F.col("later") > F.col("close")).alias("rose")))
+
+
+def signal_backtest(returns: DataFrame) -> DataFrame:
+    """How prices moved after each composite signal: bars, mean and median return, share of rises.
+
+    ``returns`` (see :func:`signal_returns`) is read twice, so pass a stored table. The median is
+    exact: approximate quantiles enclose it, and only the few values between them are ranked.
+    """
+    group = ["composite_signal", "horizon"]
+    around = [0.5 - 2 / QUANTILE_ACCURACY, 0.5 + 2 / QUANTILE_ACCURACY]
+    totals = returns.groupBy(*group).agg(
+        F.count("*").alias("signals"), F.avg("return").alias("mean_return"),
+        (F.count_if("rose") / F.count("*")).alias("rise_share"),
+        F.percentile_approx("return", around, QUANTILE_ACCURACY).alias("_around"))
+    # One row per label and horizon, whatever the size of the data.
+    placed = returns.join(F.broadcast(totals.select(*group, "signals", "_around")), group)
+    # All values below the band count as one, so that they never meet in one task.
+    value = F.when(F.col("return") >= F.col("_around")[0], F.col("return"))
+    counts = (placed.where(F.col("return") <= F.col("_around")[1])
+              .groupBy(*group, "signals", value.alias("value")).agg(F.count("*").alias("rows")))
+    upto = F.sum("rows").over(Window.partitionBy(*group).orderBy(F.col("value").asc_nulls_first()))
+    ranked = counts.withColumn("_upto", upto)
+    lower = F.min(F.when(F.col("_upto") >= F.floor((F.col("signals") + 1) / 2), F.col("value")))
+    upper = F.min(F.when(F.col("_upto") >= F.floor(F.col("signals") / 2) + 1, F.col("value")))
+    medians = ranked.groupBy(*group).agg(((lower + upper) / 2).alias("median_return"))
+    return totals.join(medians, group).select(*group, "signals", "mean_return", "median_return", "rise_share")
+
+
+def backfill_plan(bronze: DataFrame, expected_symbols: DataFrame, max_days: int = RESPONSE_BARS) -> DataFrame:
+    """The date ranges to request again so that every expected symbol has a bar on each trading
+    day from its first one on.
+
+    A trading day is a date on which any symbol has a clean bar. Ranges hold at most ``max_days``
+    of them. ``blocked_days`` are days for which Bronze holds only invalid bars: an insert-only
+    merge does not replace these. Gaps are found between neighbouring bars, so no symbol is
+    paired with every day.
+    """
+    bars = parse_bar_date(bronze.select(*BRONZE_COLUMNS)).where("symbol is not null and date is not null")
+    clean = drop_invalid_bars(bars).select(*KEY, F.lit(True).alias("clean"))
+    days = bars.select(*KEY, F.lit(False).alias("clean")).unionByName(clean).groupBy(*KEY).agg(F.max("clean").alias("clean"))
+    # The calendar grows with the days on record only, not with the bars.
+    calendar = (clean.select("date").distinct()
+                .select("date", F.row_number().over(Window.orderBy("date")).alias("day")))
+    last_day = F.coalesce(calendar.agg(F.max("day")).scalar(), F.lit(0))
+    held = days.join(F.broadcast(calendar), "date").select("symbol", "day", "clean")
+    end = expected_symbols.select("symbol", (last_day + 1).alias("day"), F.lit(True).alias("clean"))
+    known = held.join(expected_symbols.select("symbol"), "symbol", "left_semi").unionByName(end)
+
+    before = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    first_clean = F.min(F.when(F.col("clean"), F.col("day"))).over(Window.partitionBy("symbol"))
+    last_clean = F.last(F.when(F.col("clean"), F.col("day")), ignorenulls=True).over(before)
+    placed = known.withColumns({"_first": first_clean, "_gap": F.coalesce(last_clean, F.lit(0)) + 1})
+    # Without any bar, the first "clean" day is the one after the calendar's end.
+    placed = placed.where((F.col("_gap") > F.col("_first")) | (F.col("_first") > last_day))
+    start = F.col("_gap") + F.floor((F.col("day") - F.col("_gap")) / max_days).cast("int") * max_days
+    blocked = placed.where(~F.col("clean")).groupBy("symbol", start.alias("start")).agg(F.count("*").alias("blocked_days"))
+    gaps = placed.where(F.col("clean") & (F.col("day") > F.col("_gap")))
+    ranges = (gaps.select("symbol", (F.col("day") - 1).alias("_end"),
+                          F.explode(F.sequence("_gap", F.col("day") - 1, F.lit(max_days))).alias("start"))
+              .withColumn("end", F.least("_end", F.col("start") + max_days - 1)))
+    named = [F.broadcast(calendar.select(F.col("day").alias(day), F.col("date").alias(f"{day}_date"))) for day in ("start", "end")]
+    return (ranges.join(blocked, ["symbol", "start"], "left").join(named[0], "start").join(named[1], "end")
+            .select("symbol", "start_date", "end_date", (F.col("end") - F.col("start") + 1).cast("long").alias("missing_days"),
+                    F.coalesce("blocked_days", F.lit(0)).cast("long").alias("blocked_days")))

@@ -232,8 +232,7 @@ def audit_no_nulls(spark, data_dir):
 
 def audit_symbols_complete(spark, data_dir):
     t = Tables(spark, data_dir)
-    silver = t.silver()
-    return A.run_check(silver, A.symbols_complete(silver, t.expected_symbols()))
+    return A.run_check(t.silver(), A.symbols_complete(t.expected_symbols()))
 
 
 def audit_column_range(spark, data_dir):
@@ -247,16 +246,13 @@ def audit_silver(spark, data_dir):
 
 def audit_gold(spark, data_dir):
     t = Tables(spark, data_dir)
-    silver = _staged(spark, "audit-silver", t.silver())
-    gold = _staged(spark, "audit-gold", I.gold_indicators(silver))
-    return A.audit_gold(gold, silver, t.expected_symbols())
+    return A.audit_gold(t.gold(), t.silver(), t.expected_symbols())
 
 
 def audit_signals(spark, data_dir):
     t = Tables(spark, data_dir)
-    gold = _staged(spark, "audit-gold", I.gold_indicators(t.silver(), with_prev_spreads=True))
-    signals = _staged(spark, "audit-signals", G.signals_table(gold))
-    return A.audit_signals(signals, gold, t.expected_symbols())
+    # Gold has one row per Silver row, so Silver's count stands for it without the indicators.
+    return A.audit_signals(t.signals(), t.silver(), t.expected_symbols())
 
 
 # Sources and sinks ------------------------------------------------------------
@@ -458,3 +454,13 @@ def price_revisions(spark, data_dir):
 
 def market_breadth(spark, data_dir):
     return M.market_breadth(Tables(spark, data_dir).bronze())
+
+
+def signal_backtest(spark, data_dir):
+    returns = M.signal_returns(Tables(spark, data_dir).bronze())
+    return M.signal_backtest(_staged(spark, "backtest", returns))
+
+
+def backfill_plan(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return M.backfill_plan(t.bronze(), t.expected_symbols())

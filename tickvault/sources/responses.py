@@ -199,7 +199,8 @@ def response_reason(status: Column, usable: Column) -> Column:
     )
 
 
-def _outcomes(daily: DataFrame | None, ranged: DataFrame | None) -> DataFrame:
+def response_outcomes(daily: DataFrame | None, ranged: DataFrame | None) -> DataFrame:
+    """One row per response: whether it is usable, why not, and its bar counts."""
     parts = []
     if daily is not None:
         d = parse_daily(daily)
@@ -231,7 +232,7 @@ def ingest_report(fetch_runs: DataFrame, daily: DataFrame | None = None,
     otherwise the reason of the pair's latest response (by ``fetched_at`` then
     ``response_id``): ``no_data``, ``unparsable`` or ``error``.
     """
-    outcomes = _outcomes(daily, ranged)
+    outcomes = response_outcomes(daily, ranged)
     latest = F.struct(F.col("fetched_at"), F.col("response_id"))
     per_pair = outcomes.groupBy("run_id", "symbol").agg(
         F.count(F.lit(1)).alias("responses"),

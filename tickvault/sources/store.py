@@ -23,6 +23,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickvault.schemas import AUDIT_REPORT_SCHEMA
@@ -93,6 +94,8 @@ class Version:
     schema: T.StructType
     ledger: list[str]
     info: dict
+    #: Per stream, its last applied micro-batch and the folder that batch added.
+    streams: dict
 
 
 class VersionedTable:
@@ -124,7 +127,7 @@ class VersionedTable:
         text = self._fs.read_text(f"{self._manifest_dir()}/{number:020d}.json")
         doc = json.loads(text)
         return Version(number, doc["paths"], T.StructType.fromJson(doc["schema"]),
-                       doc.get("ledger", []), doc.get("info", {}))
+                       doc.get("ledger", []), doc.get("info", {}), doc.get("streams", {}))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version (default: the live one)."""
@@ -167,9 +170,17 @@ class VersionedTable:
         if path.startswith(f"{self.location}/{DATA}/"):
             self._fs.delete(path)
 
+    def applied(self, stream: str, batch_id: int) -> bool:
+        """Whether the table already holds a micro-batch of a stream."""
+        current = self.current()
+        return current is not None and current.streams.get(stream, {}).get("batch", -1) >= batch_id
+
     def commit(self, paths: Sequence[str], schema: T.StructType, ledger: Sequence[str] | None = None,
-               info: dict | None = None) -> int:
-        """Publish a version naming ``paths``; returns its number."""
+               info: dict | None = None, streams: dict | None = None) -> int:
+        """Publish a version naming ``paths``; returns its number.
+
+        What each stream has applied is carried over from the live version, whoever commits.
+        """
         current = self.current()
         number = (current.number + 1) if current else 1
         doc = {
@@ -177,6 +188,7 @@ class VersionedTable:
             "schema": json.loads(schema.json()),
             "ledger": list(ledger if ledger is not None else (current.ledger if current else [])),
             "info": {"committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), **(info or {})},
+            "streams": {**(current.streams if current else {}), **(streams or {})},
         }
         self._fs.create_text(f"{self._manifest_dir()}/{number:020d}.json", json.dumps(doc))
         return number
@@ -189,25 +201,30 @@ class VersionedTable:
         self.commit(qualified, schema, ledger=[], info={"initialized_from": qualified, **(info or {})})
         return True
 
-    def replace(self, df: DataFrame, ledger_rows: DataFrame | None = None, info: dict | None = None) -> int:
+    def replace(self, df: DataFrame, ledger_rows: DataFrame | None = None, info: dict | None = None,
+                batch: tuple[str, int] | None = None) -> int:
         """Publish ``df`` as the whole table."""
         path = self.stage(df)
         try:
             ledger = self._extend_ledger(ledger_rows)
-            return self.commit([path], df.schema, ledger, info)
+            return self.commit([path], df.schema, ledger, info, _marker(batch, path))
         except Exception:
             self.discard(path)
             raise
 
-    def append(self, df: DataFrame, ledger_rows: DataFrame | None = None, info: dict | None = None) -> int:
-        """Publish the live rows plus ``df`` without rewriting the live rows."""
+    def append(self, df: DataFrame, ledger_rows: DataFrame | None = None, info: dict | None = None,
+               batch: tuple[str, int] | None = None) -> int:
+        """Publish the live rows plus ``df`` without rewriting the live rows.
+
+        ``batch`` names the stream and micro-batch that ``df`` comes from, if any.
+        """
         current = self.current()
         if current is None:
-            return self.replace(df, ledger_rows, info)
+            return self.replace(df, ledger_rows, info, batch)
         path = self.stage(df)
         try:
             ledger = self._extend_ledger(ledger_rows)
-            return self.commit([*current.paths, path], current.schema, ledger, info)
+            return self.commit([*current.paths, path], current.schema, ledger, info, _marker(batch, path))
         except Exception:
             self.discard(path)
             raise
@@ -250,6 +267,10 @@ class VersionedTable:
             raise
 
 
+def _marker(batch: tuple[str, int] | None, path: str) -> dict:
+    return {batch[0]: {"batch": batch[1], "path": path}} if batch else {}
+
+
 class TableStore:
     """A folder of versioned tables (one namespace)."""
 
@@ -264,14 +285,9 @@ class TableStore:
         return self.table(name).read()
 
 
-def ledger_frame(spark: SparkSession, run_ids: Sequence[int], version_note: str = "") -> DataFrame:
-    schema = T.StructType([
-        T.StructField("run_id", T.LongType()),
-        T.StructField("applied_at", T.TimestampType()),
-        T.StructField("note", T.StringType()),
-    ])
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return spark.createDataFrame([(int(r), now, version_note) for r in run_ids], schema)
+def ledger_rows(runs: DataFrame, note: str = "") -> DataFrame:
+    """Ledger entries for the runs named by the column ``run_id``."""
+    return runs.select("run_id", F.current_timestamp().alias("applied_at"), F.lit(note).alias("note"))
 
 
 def report_frame(spark: SparkSession, rows: list) -> DataFrame:

@@ -8,13 +8,15 @@ each such symbol's full history, so a late bar dated before later bars
 updates their indicators.  Gold is stored in hash buckets of the symbol; a
 micro-batch rewrites only the buckets of the symbols it touched.
 
-Both record the last applied micro-batch in the table's manifest, so a batch
-replayed after a failure is skipped: each batch is applied exactly once.
+Both record the last applied micro-batch in the table's manifest, and every later
+commit carries that record on, whoever makes it. A batch replayed after a failure
+is skipped: each batch is applied exactly once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,9 @@ from tickvault.schemas import BRONZE_COLUMNS, GOLD_COLUMNS
 from tickvault.sources.responses import decode_daily_bars
 from tickvault.sources.store import TableStore, VersionedTable
 
-GOLD_BUCKETS = 64
+#: Bronze rows to a bucket of Gold, when the buckets are laid out.
+ROWS_PER_BUCKET = 5_000_000
+GOLD_STREAM = "gold"
 BUCKET = "_bucket"
 
 
@@ -35,11 +39,6 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
-def _already_applied(table: VersionedTable, batch_id: int, stream: str) -> bool:
-    current = table.current()
-    return current is not None and current.info.get(f"batch_{stream}", -1) >= batch_id
-
-
 def stream_bronze_merge(responses: DataFrame, fetch_runs: DataFrame, bronze: VersionedTable,
                         checkpoint_dir: str, available_now: bool = True,
                         stream: str = "daily") -> StreamingQuery:
@@ -47,49 +46,52 @@ def stream_bronze_merge(responses: DataFrame, fetch_runs: DataFrame, bronze: Ver
     runs = fetch_runs.select("run_id", "job", "started_at")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(bronze, batch_id, stream):
+        if bronze.applied(stream, batch_id):
             return
         bars = (decode_daily_bars(batch, carry=("run_id",))
                 .join(runs, "run_id", "left")
                 .withColumn("ingested_at", F.col("started_at")))
         mode, rows = apply_runs(bronze.read(), bars.select(*BRONZE_COLUMNS, "run_id", "job", "started_at"),
                                 last_compaction=None, compacting_jobs=())
-        bronze.append(rows, info={f"batch_{stream}": batch_id, "mode": mode})
+        bronze.append(rows, info={"mode": mode}, batch=(stream, batch_id))
 
     writer = responses.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()
 
 
-def _bucket_of(symbol) -> F.Column:
-    return F.pmod(F.xxhash64(symbol), F.lit(GOLD_BUCKETS))
+def _bucket_of(symbol, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(symbol), F.lit(buckets))
 
 
 def refresh_gold(spark: SparkSession, bronze: DataFrame, gold: VersionedTable, symbols: DataFrame,
-                 info: dict, clock: dt.datetime | None = None) -> None:
+                 batch_id: int, clock: dt.datetime | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
     """Recompute Gold for ``symbols`` (a one-column DataFrame) and publish it,
-    rewriting only the buckets those symbols hash to."""
-    touched = symbols.select("symbol").distinct().withColumn(BUCKET, _bucket_of(F.col("symbol")))
-    buckets = sorted(r[BUCKET] for r in touched.select(BUCKET).distinct().collect())
-    if not buckets:
-        return
-    fresh_silver = silver_bars(bronze.join(touched.select("symbol"), "symbol", "left_semi"), clock)
-    fresh = gold_indicators(fresh_silver).select(*GOLD_COLUMNS)
+    rewriting only the buckets those symbols hash to.
+
+    The number of buckets is set from Bronze's size when Gold has no buckets yet: at the start,
+    or after another job replaced the table. All rows are then laid out anew. A bucket is written
+    by as many tasks as its size asks for.
+    """
     current = gold.current()
     layout = dict(current.info.get("buckets", {})) if current else {}
-    kept_parts = [p for b, p in layout.items() if int(b) in buckets]
-    if kept_parts:
-        carried = (spark.read.schema(fresh.schema).parquet(*kept_parts)
+    count = current.info["bucket_count"] if layout else max(1, math.ceil(bronze.count() / rows_per_bucket))
+    touched = symbols.select("symbol").distinct().withColumn(BUCKET, _bucket_of(F.col("symbol"), count))
+    buckets = {str(r[BUCKET]) for r in touched.select(BUCKET).distinct().collect()}
+    fresh_silver = silver_bars(bronze.join(touched.select("symbol"), "symbol", "left_semi"), clock)
+    fresh = gold_indicators(fresh_silver).select(*GOLD_COLUMNS)
+    rewritten = [path for bucket, path in layout.items() if bucket in buckets] if layout else (current.paths if current else [])
+    if rewritten:
+        carried = (spark.read.schema(fresh.schema).parquet(*rewritten)
                    .join(touched.select("symbol"), "symbol", "left_anti"))
         fresh = fresh.unionByName(carried)
     out_dir = gold.new_data_path()
-    (fresh.withColumn(BUCKET, _bucket_of(F.col("symbol")))
-     .repartition(BUCKET).write.partitionBy(BUCKET).parquet(out_dir))
-    for b in buckets:
-        layout.pop(str(b), None)
-        part = f"{out_dir}/{BUCKET}={b}"
-        if gold.path_exists(part):
-            layout[str(b)] = part
-    gold.commit(sorted(layout.values()), fresh.schema, None, {**info, "buckets": layout})
+    (fresh.withColumn(BUCKET, _bucket_of(F.col("symbol"), count))
+     .hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(out_dir))
+    parts = {str(n): f"{out_dir}/{BUCKET}={n}" for n in range(count)}
+    layout = {n: path for n, path in layout.items() if n not in buckets}
+    layout |= {n: path for n, path in parts.items() if n not in layout and gold.path_exists(path)}
+    gold.commit(sorted(layout.values()), fresh.schema, None, {"buckets": layout, "bucket_count": count},
+                {GOLD_STREAM: {"batch": batch_id}})
 
 
 def stream_gold_indicators(spark: SparkSession, responses: DataFrame, store: TableStore,
@@ -101,21 +103,22 @@ def stream_gold_indicators(spark: SparkSession, responses: DataFrame, store: Tab
     bronze, gold = store.table("bronze"), store.table("gold")
 
     def land_and_refresh(batch: DataFrame, batch_id: int) -> None:
-        if not _already_applied(bronze, batch_id, "gold"):
+        if not bronze.applied(GOLD_STREAM, batch_id):
             bars = (decode_daily_bars(batch, carry=("fetched_at",))
                     .withColumn("ingested_at", F.col("fetched_at")).select(*BRONZE_COLUMNS))
-            bronze.append(bars, info={"batch_gold": batch_id})
-        if _already_applied(gold, batch_id, "gold"):
+            bronze.append(bars, batch=(GOLD_STREAM, batch_id))
+        if gold.applied(GOLD_STREAM, batch_id):
             return
         landed = bronze.current()
-        new_symbols = spark.read.schema(bronze.current().schema).parquet(landed.paths[-1]).select("symbol")
-        refresh_gold(spark, bronze.read(), gold, new_symbols, {"batch_gold": batch_id}, clock)
+        new_bars = spark.read.schema(landed.schema).parquet(landed.streams[GOLD_STREAM]["path"])
+        refresh_gold(spark, bronze.read(), gold, new_bars.select("symbol"), batch_id, clock)
 
     writer = responses.writeStream.foreachBatch(land_and_refresh).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()
 
 
-def initialize_gold(spark: SparkSession, store: TableStore, clock: dt.datetime | None = None) -> None:
+def initialize_gold(spark: SparkSession, store: TableStore, clock: dt.datetime | None = None,
+                    rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
     """Build the bucketed Gold from the whole Bronze table once."""
     bronze = store.table("bronze").read()
-    refresh_gold(spark, bronze, store.table("gold"), bronze.select("symbol"), {"batch_gold": -1}, clock)
+    refresh_gold(spark, bronze, store.table("gold"), bronze.select("symbol"), -1, clock, rows_per_bucket)

@@ -15,32 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickvault.operators.clean import latest_per_key
-from tickvault.sources.responses import parse_daily, parse_range, response_reason
+from tickvault.sources.responses import response_outcomes
 from tickvault.sources.store import VersionedTable
 
 REPORT_COLUMNS = ["run_id", "symbol", "job", "responses", "outcome", "bars", "zero_close_bars"]
-
-
-def response_outcomes(daily: DataFrame | None, ranged: DataFrame | None) -> DataFrame:
-    """One row per response: usable flag, reason and bar counts (stateless)."""
-    parts = []
-    if daily is not None:
-        d = parse_daily(daily)
-        parts.append(d.select(
-            "run_id", "symbol", "response_id", "status", "fetched_at", "usable",
-            F.col("usable").cast("long").alias("bars"),
-            (F.col("usable") & (F.col("close") == 0.0)).cast("long").alias("zero_close_bars")))
-    if ranged is not None:
-        r = parse_range(ranged)
-        parts.append(r.select(
-            "run_id", "symbol", "response_id", "status", "fetched_at", "usable",
-            F.when(F.col("usable"), F.col("n_bars")).otherwise(F.lit(0)).cast("long").alias("bars"),
-            F.when(F.col("usable"), F.col("n_zero_close")).otherwise(F.lit(0)).cast("long")
-            .alias("zero_close_bars")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("reason", response_reason(F.col("status"), F.col("usable")))
+STREAM = "report"
 
 
 def pair_state(outcomes: DataFrame) -> DataFrame:
@@ -62,15 +41,14 @@ def stream_ingest_report(daily: DataFrame, ranged: DataFrame, fetch_runs: DataFr
     runs = fetch_runs.select("run_id", "job")
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        current = table.current()
-        if current is not None and current.info.get("batch_id", -1) >= batch_id:
+        if table.applied(STREAM, batch_id):
             return
         rows = changed.join(runs, "run_id", "left").select(
             "run_id", "symbol", "job", "responses",
             F.when(F.col("any_usable") == 1, F.lit("fetched")).otherwise(F.col("latest_reason"))
             .alias("outcome"),
             "bars", "zero_close_bars", F.lit(batch_id).cast("long").alias("batch_id"))
-        table.append(rows, info={"batch_id": batch_id})
+        table.append(rows, batch=(STREAM, batch_id))
 
     writer = (state.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint_dir))
