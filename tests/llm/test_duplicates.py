@@ -12,7 +12,7 @@ from text_rows import documents, words
 
 from tickvault.llm import simhash, vantage_tree
 from tickvault.llm.components import connected_components
-from tickvault.llm.exact_dedup import mark_duplicates
+from tickvault.llm.exact_dedup import CROWD_ROWS, mark_duplicates
 
 
 def lower_ascii(text):
@@ -35,6 +35,14 @@ def test_exact_duplicates_with_null_and_repeated_ids_and_no_rows(spark):
     assert mark_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_crowd_of_copies_is_one_group(spark):
+    start = "the same beginning " * 5
+    texts = [start, start.upper()] * (CROWD_ROWS // 2 + 20) + [start + "a", start + "b", start + "B", "alone"]
+    got = {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in mark_duplicates(documents(spark, texts)).collect()}
+    n = len(texts) - 4
+    assert got == {**{i: (n - 1, n) for i in range(n)}, n: (n, 1), n + 1: (n + 2, 2), n + 2: (n + 2, 2), n + 3: (n + 3, 1)}
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     base = [words(s, 300) for s in range(12)]
     texts = [*base, *[t + " tail" for t in base], *[t.upper() for t in base], None, "", "  \n ", "one", "one two"]
