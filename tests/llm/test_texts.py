@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import sys
+from itertools import combinations
 
 import pytest
 import tiktoken
@@ -132,3 +133,10 @@ def test_pipeline_keeps_the_columns_and_encodes_what_is_left(spark, small_dir):
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
         docs = kept
     assert corpus_pipeline.run(spark, small_dir).count() == docs.count()
+
+
+def test_a_seed_survives_every_placement_of_replaced_words():
+    for length in range(16, 23):
+        seeds = [{at + k for k in mask} for mask in decontaminate.SEED_MASKS for at in range(length - max(mask))]
+        replaced = int(length * (1 - decontaminate.MIN_OVERLAP) + 1e-9)
+        assert all(any(not seed.intersection(gone) for seed in seeds) for gone in combinations(range(length), replaced))

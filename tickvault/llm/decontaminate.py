@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.columns import text_or_empty
 from tickvault.llm.keygate import build_gate, through_gate
+from tickvault.session import checkpoint_root
 
 #: Word offsets that count; the offsets left out are ignored.
 SEED_MASKS = ((0, 1, 3, 4, 5), (0, 1, 2, 4, 6))
@@ -54,13 +55,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     ``min_overlap`` counts as a leak. Items too short for a mask (under six words) cannot
     be told from ordinary speech and never match. Null texts are empty and match nothing. Rows
     that repeat an id are judged together. Clean documents are not returned.
+
+    At the default overlap, items of 16 words or more keep a seed wherever their replaced words
+    stand. Shorter ones can lose all of them in rare placements, and are then missed.
+
+    The hits are written to the shared checkpoint folder, because two later steps read them.
     """
+    checkpoint_root(docs.sparkSession)
     items = benchmark.select(F.col(item_id).alias("_item"), word_hashes(item_text).alias("_words"))
     texts = docs.select(F.col(id_col).alias("_doc"), word_hashes(text_col).alias("_words"))
     item_seeds = _seed_rows(items, ["_item"]).withColumnsRenamed({"_at": "_item_at", "_seed": "_item_seed"})
     hits = through_gate(_seed_rows(texts, ["_doc"]), "_seed", build_gate(item_seeds, "_item_seed"))
     lined_up = (hits.join(item_seeds, F.col("_seed") == F.col("_item_seed"))
-                .select("_doc", "_item", (F.col("_at") - F.col("_item_at")).alias("_shift")).distinct())
+                .select("_doc", "_item", (F.col("_at") - F.col("_item_at")).alias("_shift")).distinct().checkpoint())
 
     # Only documents with a hit send their words to the comparison.
     keyed = texts.withColumn("_key", F.xxhash64("_doc"))
