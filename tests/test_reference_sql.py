@@ -28,6 +28,9 @@ CASES = {
     "fact_indicators": (Q.fact_indicators, indicators_sql.FACT_INDICATORS),
     "fact_signals": (Q.fact_signals, signals_sql.SIGNALS_TABLE),
     "export_job": (Q.export_job, indicators_sql.EXPORT_INDICATORS),
+    "silver_job": (Q.silver_job, clean_sql.SILVER_BARS),
+    "gold_job": (Q.gold_job, indicators_sql.GOLD_INDICATORS),
+    "signals_job": (Q.signals_job, signals_sql.SIGNALS_TABLE),
     "layer_roundtrip": (Q.layer_roundtrip, "SELECT * FROM bronze_bars"),
     "signals_table": (Q.signals_table, signals_sql.SIGNALS_TABLE),
     "signal_votes": (Q.signal_votes, signals_sql.SIGNAL_VOTES),
