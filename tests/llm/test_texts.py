@@ -113,6 +113,21 @@ def test_leaks_survive_replaced_words_and_clean_texts_stay(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_quoted_passages_and_shifted_copies_are_leaks(spark):
+    long, short = words(50, 60).split(), words(70, 18).split()
+    texts = [
+        words(1, 30) + " " + " ".join(long[:45]) + " " + words(2, 30),
+        " ".join([*long[:30], "inserted", *long[30:]]),
+        " ".join([*short[:9], "inserted", *short[9:]]) + " end",
+        "start " + " ".join([*short[:8], *short[9:]]),
+        " ".join(long[20:30]),
+        " ".join(w if i % 2 else "other" for i, w in enumerate(long)),
+    ]
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
+    got = {r["doc_id"]: (r["item"], r["overlap"]) for r in decontaminate.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert got == {0: (1, 45 / 60), 1: (1, 1.0), 2: (2, 1.0), 3: (2, 17 / 18)}
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 3, 7, 50, 1000])
 def test_shards_are_even_gapless_and_reproducible(spark, n):
     docs = spark.range(n).selectExpr("id as doc_id", "'x' as SHARD")

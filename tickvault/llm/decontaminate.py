@@ -3,11 +3,13 @@
 A spaced seed is a fixed mask laid over consecutive words: the words under a 1 are hashed, the
 others are ignored. A passage with replaced words therefore still shares a seed with the
 original. Seeds of the benchmark and of the documents are joined; every hit fixes how the two
-texts line up, and the aligned words are then compared one by one.
+texts line up, and the aligned words are then compared one by one. A document that quotes only
+a passage of an item holds it too, and words inserted into a copy or left out of it don't hide it.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,10 @@ from tickvault.session import checkpoint_root
 #: Word offsets that count; the offsets left out are ignored.
 SEED_MASKS = ((0, 1, 3, 4, 5), (0, 1, 2, 4, 6))
 MIN_OVERLAP = 0.8
+#: So many consecutive words of an item count as a leak by themselves.
+PASSAGE_WORDS = 13
+#: How many places further on or back a word is looked for, after words were inserted or left out.
+MAX_DRIFT = 2
 
 
 def word_hashes(text_col: str) -> Column:
@@ -45,14 +51,44 @@ def _seed_rows(texts: DataFrame, keys: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def _is_found(i: Column) -> Column:
+    """Whether the document holds the item's word ``i`` at its place, or up to ``MAX_DRIFT``
+    words off as one of three words in a row."""
+    def same(step: int, drift: int = 0) -> Column:
+        return F.get("_doc_words", F.col("_shift") + i + (step + drift)) == F.get("_words", i + step)
+
+    def in_a_row(drift: int) -> Column:
+        before, after = same(-1, drift), same(1, drift)
+        return same(0, drift) & ((after & (before | same(2, drift))) | (before & same(-2, drift)))
+
+    return reduce(Column.__or__, [in_a_row(d) for d in range(-MAX_DRIFT, MAX_DRIFT + 1) if d], same(0))
+
+
+def _leaked_share(min_overlap: float) -> Column:
+    """The share of the item's words that are found, or null where neither the whole item nor a
+    passage of it reaches ``min_overlap``."""
+    n = F.size("_words")
+    enough = math.ceil(min_overlap * PASSAGE_WORDS - 1e-9)
+
+    def judge(found: Column) -> Column:
+        passage = F.exists(F.sequence(F.lit(0), F.size(found)),
+                           lambda k: F.get(found, k + (enough - 1)) - F.get(found, k) < PASSAGE_WORDS)
+        share = F.size(found) / n
+        return F.when((share >= min_overlap) | passage, share)
+
+    # As the only element of an array, the found places are worked out once for all uses in judge.
+    return F.get(F.transform(F.array(F.filter(F.sequence(F.lit(0), n - 1), _is_found)), judge), F.lit(0))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                text_col: str = "text", item_id: str = "item_id", item_text: str = "text",
                min_overlap: float = MIN_OVERLAP) -> DataFrame:
-    """Documents that hold a benchmark item: the id, ``n_items``, ``item`` (the id of the best
-    match, the smallest on ties) and ``overlap``.
+    """Documents that hold a benchmark item or a passage of one: the id, ``n_items``, ``item``
+    (the id of the best match, the smallest on ties) and ``overlap``.
 
-    ``overlap`` is the share of an item's words found at their place in the document; at least
-    ``min_overlap`` counts as a leak. Items too short for a mask (under six words) cannot
+    ``overlap`` is the share of an item's words found at their place in the document, give or take
+    ``MAX_DRIFT`` words. It is a leak if at least ``min_overlap`` of the whole item is found, or of
+    any ``PASSAGE_WORDS`` consecutive words of it. Items too short for a mask (under six words) cannot
     be told from ordinary speech and never match. Null texts are empty and match nothing. Rows
     that repeat an id are judged together. Clean documents are not returned.
 
@@ -78,13 +114,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                 .join(items.select(F.col("_item").alias("_text_item"), "_words"),
                       F.col("_item").eqNullSafe(F.col("_text_item")))
                 .join(suspects, F.col("_doc").eqNullSafe(F.col("_text_doc"))))
-    n = F.size("_words")
-    same = F.aggregate(
-        F.sequence(F.lit(0), n - 1), F.lit(0),
-        lambda found, i: found + F.when(
-            (F.col("_shift") + i >= 0)
-            & (F.get("_doc_words", F.col("_shift") + i) == F.get("_words", i)), 1).otherwise(0))
-    leaks = compared.select("_doc", "_item", (same / n).alias("_overlap")).where(F.col("_overlap") >= min_overlap)
+    leaks = compared.select("_doc", "_item", _leaked_share(min_overlap).alias("_overlap")).where("_overlap IS NOT NULL")
     best = F.max(F.struct("_overlap", (-F.col("_item")).alias("_item")))
     return (leaks.groupBy("_doc", "_item").agg(F.max("_overlap").alias("_overlap"))
             .groupBy("_doc").agg(F.count("*").alias("n_items"), best.alias("_best"))
