@@ -151,7 +151,17 @@ def test_pipeline_keeps_the_columns_and_encodes_what_is_left(spark, small_dir):
 
 
 def test_a_seed_survives_every_placement_of_replaced_words():
-    for length in range(16, 23):
-        seeds = [{at + k for k in mask} for mask in decontaminate.SEED_MASKS for at in range(length - max(mask))]
+    for length in range(1, 23):
+        masks = decontaminate.SEED_MASKS[max(n for n in decontaminate.SEED_MASKS if n <= length)]
+        seeds = [{at + k for k in mask} for mask in masks for at in range(length - max(mask))]
         replaced = int(length * (1 - decontaminate.MIN_OVERLAP) + 1e-9)
         assert all(any(not seed.intersection(gone) for seed in seeds) for gone in combinations(range(length), replaced))
+
+
+def test_short_items_are_found(spark):
+    items = {n: words(10 * n, n).split() for n in (1, 2, 3, 5, 6, 10, 15)}
+    replaced = {6: {2}, 10: {3, 6}, 15: {3, 7, 11}}
+    texts = [" ".join(["start", *("other" if i in replaced.get(n, ()) else w for i, w in enumerate(item)), "end"]) for n, item in items.items()]
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    got = {r["doc_id"]: r["item"] for r in decontaminate.find_leaks(documents(spark, [*texts, "start end"]), benchmark).collect()}
+    assert got == dict(enumerate(items))

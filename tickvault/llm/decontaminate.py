@@ -19,8 +19,9 @@ from tickvault.llm.columns import text_or_empty
 from tickvault.llm.keygate import build_gate, through_gate
 from tickvault.session import checkpoint_root
 
-#: Word offsets that count; the offsets left out are ignored.
-SEED_MASKS = ((0, 1, 3, 4, 5), (0, 1, 2, 4, 6))
+#: Word offsets that count, by the number of words from which an item uses them; the offsets left
+#: out are ignored. Short items have fewer words between two replaced ones, so their masks are shorter.
+SEED_MASKS = {1: ((0,),), 2: ((0, 1),), 6: ((0, 1, 2),), 16: ((0, 1, 3, 4, 5), (0, 1, 2, 4, 6))}
 MIN_OVERLAP = 0.8
 #: So many consecutive words of an item count as a leak by themselves.
 PASSAGE_WORDS = 13
@@ -35,20 +36,23 @@ def word_hashes(text_col: str) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(words: Column, mask: tuple[int, ...], number: int) -> Column:
-    """The seed hash at each word position where the whole mask fits."""
-    starts = F.size(words) - max(mask)
-    hashed = F.transform(
-        F.sequence(F.lit(0), starts - 1),
-        lambda i: F.xxhash64(F.lit(number), *[F.get(words, i + k) for k in mask]))
-    return F.when(starts > 0, hashed)
+def _least_words(words: Column) -> Column:
+    """The key of ``SEED_MASKS`` whose masks an item of these words uses; null without words."""
+    return reduce(lambda shorter, n: F.when(F.size(words) >= n, n).otherwise(shorter), sorted(SEED_MASKS), F.lit(None))
 
 
-def _seed_rows(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` with ``_seed`` and ``_at`` (word position), one row per seed."""
-    found = [texts.select(*keys, F.posexplode(_seeds(F.col("_words"), mask, n)).alias("_at", "_seed"))
-             for n, mask in enumerate(SEED_MASKS)]
-    return reduce(DataFrame.unionByName, found)
+def _seed_rows(texts: DataFrame, key: str, sizes: list[int]) -> DataFrame:
+    """``key`` with ``_seed`` and ``_at`` (word position), one row per place where a mask that
+    ``sizes`` names fits. Each place first becomes a row with the words that follow it, because
+    hashing columns is several times faster than hashing inside an array function."""
+    masks = {10 * size + n: mask for size in sizes for n, mask in enumerate(SEED_MASKS[size])}
+    words, reach = F.col("_words"), 1 + max(map(max, masks.values()))
+    following = F.arrays_zip(*[F.slice(words, k + 1, F.size(words)).alias(f"w{k}") for k in range(reach)])
+    places = texts.select(key, F.posexplode(following).alias("_at", "_next"))
+    word = [F.col(f"_next.w{k}") for k in range(reach)]
+    seeds = [F.when(word[max(mask)].isNotNull(), F.xxhash64(F.lit(number), *[word[k] for k in mask]))
+             for number, mask in masks.items()]
+    return places.select(key, "_at", F.explode(F.array(*seeds)).alias("_seed")).where("_seed IS NOT NULL")
 
 
 def _is_found(i: Column) -> Column:
@@ -88,20 +92,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     ``overlap`` is the share of an item's words found at their place in the document, give or take
     ``MAX_DRIFT`` words. It is a leak if at least ``min_overlap`` of the whole item is found, or of
-    any ``PASSAGE_WORDS`` consecutive words of it. Items too short for a mask (under six words) cannot
-    be told from ordinary speech and never match. Null texts are empty and match nothing. Rows
+    any ``PASSAGE_WORDS`` consecutive words of it. Null texts are empty and match nothing. Rows
     that repeat an id are judged together. Clean documents are not returned.
 
-    At the default overlap, items of 16 words or more keep a seed wherever their replaced words
-    stand. Shorter ones can lose all of them in rare placements, and are then missed.
+    At the default overlap, items of any length keep a seed wherever their replaced words stand.
+    An item of a few words is also found where it is ordinary speech; leave such items out of
+    ``benchmark`` if that is not wanted.
 
     The hits are written to the shared checkpoint folder, because two later steps read them.
     """
     checkpoint_root(docs.sparkSession)
     items = benchmark.select(F.col(item_id).alias("_item"), word_hashes(item_text).alias("_words"))
     texts = docs.select(F.col(id_col).alias("_doc"), word_hashes(text_col).alias("_words"))
-    item_seeds = _seed_rows(items, ["_item"]).withColumnsRenamed({"_at": "_item_at", "_seed": "_item_seed"})
-    hits = through_gate(_seed_rows(texts, ["_doc"]), "_seed", build_gate(item_seeds, "_item_seed"))
+    items_by_size = items.withColumn("_size", _least_words(F.col("_words"))).where("_size IS NOT NULL")
+    sizes = sorted(r["_size"] for r in items_by_size.select("_size").distinct().collect()) or [max(SEED_MASKS)]
+    item_seeds = reduce(DataFrame.unionByName, [
+        _seed_rows(items_by_size.where(F.col("_size") == size), "_item", [size]) for size in sizes
+    ]).withColumnsRenamed({"_at": "_item_at", "_seed": "_item_seed"})
+    hits = through_gate(_seed_rows(texts, "_doc", sizes), "_seed", build_gate(item_seeds, "_item_seed"))
     lined_up = (hits.join(item_seeds, F.col("_seed") == F.col("_item_seed"))
                 .select("_doc", "_item", (F.col("_at") - F.col("_item_at")).alias("_shift")).distinct().checkpoint())
 
