@@ -11,6 +11,7 @@ from tickvault.operators.clean import silver_bars
 from tickvault.operators.indicators import gold_indicators
 from tickvault.operators.merge import merge_insert_only
 from tickvault.plans import jobs as J
+from tickvault.plans import over_tables as Q
 from tickvault.plans.over_tables import Tables
 from tickvault.schemas import BRONZE_COLUMNS
 from tickvault.sources.responses import bronze_batch
@@ -133,3 +134,19 @@ def test_an_empty_backfill_beside_a_full_one_fails_and_stays_pending(spark, work
     got = {(r["symbol"], r["date"], r["close"]) for r in store.table(J.BRONZE).read().collect()}
     assert got == {("BBB", "2026-01-02", 1.0), ("BBB", "2026-01-03", 3.0), ("AAA", "2026-01-02", 5.0)}
     assert J.pending_runs(store, runs).count() == 0
+
+
+@pytest.mark.parametrize("job, fault", [
+    ("gold_job", lambda gold: gold.withColumn("volume", F.col("volume") + 1)),
+    ("export_job", lambda fact: fact.where(F.col("RSI_14") < 50)),
+    ("export_job", lambda fact: fact.withColumn("SMA_20", F.col("SMA_20") + 1)),
+])
+def test_readback_shows_faults_in_published_tables(spark, small_dir, monkeypatch, job, fault):
+    publish = getattr(J, job)
+    monkeypatch.setattr(J, job, lambda *args: fault(publish(*args)))
+    with pytest.raises(RuntimeError, match="differs from Gold"):
+        Q.published_readback(spark, small_dir)
+
+
+def test_readback_returns_every_gold_row(spark, small_dir):
+    assert Q.published_readback(spark, small_dir).count() == Tables(spark, small_dir).silver().count()

@@ -426,18 +426,27 @@ def symbol_coverage(spark, data_dir):
     return S.symbol_coverage(_staged(spark, "coverage", t.silver()), t.expected_symbols())
 
 
+def _require_same_rows(name: str, stored: DataFrame, expected: DataFrame) -> None:
+    """Raise when a stored table's rows, all columns included, are not the expected ones."""
+    sides = stored.withColumn("_side", F.lit(1)).unionByName(expected.withColumn("_side", F.lit(-1)))
+    differing = sides.groupBy(*stored.columns).agg(F.sum("_side").alias("_surplus")).where("_surplus != 0")
+    if row := differing.first():
+        raise RuntimeError(f"published {name} differs from Gold, for example: {row.asDict()}")
+
+
 def published_readback(spark, data_dir):
-    """Publish Silver, Gold and the indicator fact, then read Gold back for the bars that all
-    three stored tables hold."""
+    """Publish Silver, Gold and the indicator fact, then read all three back. Raises when the
+    stored Silver or fact differs from Gold in any row or value."""
     t = Tables(spark, data_dir)
     store = _store(spark, "readback")
     J.ensure_bronze(store, [t.path("bronze_bars")])
     J.silver_job(store, t.expected_symbols())
     gold = J.gold_job(store, t.expected_symbols())
-    fact = J.export_job(store).select(F.col("SYMBOL").alias("symbol"), F.to_date("DATE").alias("date"))
+    fact = J.export_job(store)
     silver = S.silver_readback(store.table(J.SILVER).read())
-    both = gold.join(silver, ["symbol", "date"], "left_semi").join(fact, ["symbol", "date"], "left_semi")
-    return S.gold_readback(both)
+    _require_same_rows("Silver", silver, gold.select(*silver.columns))
+    _require_same_rows("indicator fact", fact, X.warehouse_typed(X.fact_indicators(gold)))
+    return S.gold_readback(gold)
 
 
 # Monitoring -------------------------------------------------------------------
