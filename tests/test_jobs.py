@@ -150,3 +150,12 @@ def test_readback_shows_faults_in_published_tables(spark, small_dir, monkeypatch
 
 def test_readback_returns_every_gold_row(spark, small_dir):
     assert Q.published_readback(spark, small_dir).count() == Tables(spark, small_dir).silver().count()
+
+
+def test_merge_reports_batch_rows_and_inserted_rows(spark, small_dir, work_dir, monkeypatch):
+    store, t = TableStore(spark, work_dir), Tables(spark, small_dir)
+    monkeypatch.setattr(Q, "_store", lambda *args: store)
+    merged = Q.merge_insert_only(spark, small_dir).count()
+    info = store.table(J.BRONZE).current().info
+    assert info["batch_rows"] == bronze_batch(t.fetch_runs(), t.daily_responses(), None).count()
+    assert info["rows_inserted"] == merged - t.bronze().count() > 0

@@ -24,7 +24,7 @@ from tickvault.operators import audit as A
 from tickvault.operators.clean import (compact_bronze, dedup_latest, drop_invalid_bars, parse_bar_date,
                                       silver_bars, stamp_transformed)
 from tickvault.operators.indicators import gold_indicators
-from tickvault.operators.merge import apply_runs, inserted_rows
+from tickvault.operators.merge import apply_runs, inserted_rows, merge_insert_only
 from tickvault.operators.signals import signals_table
 from tickvault.plans.serving import latest_date_snapshot
 from tickvault.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS
@@ -165,6 +165,27 @@ def _apply_group(store: TableStore, sources: Sources, group: DataFrame, require_
     return {"mode": mode, **outcomes, "batch_rows": batch_rows, "rows_inserted": inserted, "failed_runs": failed}
 
 
+def merge_batch(store: TableStore, batch: DataFrame) -> dict:
+    """Insert the batch rows whose key Bronze lacks; returns the batch's rows and the rows
+    inserted, which the commit's info holds too."""
+    bronze = store.table(BRONZE)
+    current = bronze.current()
+    batch_path = bronze.stage(batch.select(*BRONZE_COLUMNS))
+    try:
+        batch = bronze.read_staged(batch_path, BRONZE_SCHEMA)
+        new_path = bronze.stage(merge_insert_only(bronze.read(), batch).select(*BRONZE_COLUMNS))
+        try:
+            counts = {"batch_rows": batch.count(),
+                      "rows_inserted": bronze.read_staged(new_path, BRONZE_SCHEMA).count()}
+            bronze.commit([*current.paths, new_path], current.schema, info=counts)
+        except Exception:
+            bronze.discard(new_path)
+            raise
+    finally:
+        bronze.discard(batch_path)
+    return counts
+
+
 def _report_outcomes(store: TableStore, group: DataFrame, daily: DataFrame, ranged: DataFrame) -> dict:
     """Append the runs' per-symbol outcomes to the ingest report and count them.
 

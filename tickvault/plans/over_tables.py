@@ -19,11 +19,10 @@ from tickvault.operators import audit as A
 from tickvault.operators import clean as C
 from tickvault.operators import indicators as I
 from tickvault.operators import signals as G
-from tickvault.operators.merge import merge_insert_only as insert_rows
 from tickvault.plans import jobs as J
 from tickvault.plans import monitoring as M
 from tickvault.plans import serving as S
-from tickvault.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS, UNIVERSE_SCHEMA
+from tickvault.schemas import BRONZE_SCHEMA, GOLD_COLUMNS, UNIVERSE_SCHEMA
 from tickvault.session import fresh_work_dir
 from tickvault.sources import catalog
 from tickvault.sources import export as X
@@ -276,14 +275,13 @@ def bronze_batch(spark, data_dir):
 
 
 def merge_insert_only(spark, data_dir):
-    """Merge the daily bars into a copy-free Bronze table and read it back."""
+    """Merge the daily bars into a copy-free Bronze table and read it back. The commit's info
+    holds the batch's rows and the rows inserted."""
     t = Tables(spark, data_dir)
     store = _store(spark, "merge")
     J.ensure_bronze(store, [t.path("bronze_bars")])
-    table = store.table(J.BRONZE)
-    batch = R.bronze_batch(t.fetch_runs(), t.daily_responses(), None)
-    table.append(insert_rows(table.read(), batch).select(*BRONZE_COLUMNS))
-    return table.read()
+    J.merge_batch(store, R.bronze_batch(t.fetch_runs(), t.daily_responses(), None))
+    return store.table(J.BRONZE).read()
 
 
 def layer_roundtrip(spark, data_dir):
