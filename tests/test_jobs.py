@@ -159,3 +159,15 @@ def test_merge_reports_batch_rows_and_inserted_rows(spark, small_dir, work_dir,
     info = store.table(J.BRONZE).current().info
     assert info["batch_rows"] == bronze_batch(t.fetch_runs(), t.daily_responses(), None).count()
     assert info["rows_inserted"] == merged - t.bronze().count() > 0
+
+
+def test_signals_audit_counts_the_rows_of_gold(spark, small_dir, monkeypatch):
+    gold = Tables.gold
+
+    def longer_than_signals(self, with_prev_spreads=False):
+        rows = gold(self, with_prev_spreads)
+        return rows if with_prev_spreads else rows.unionByName(rows)
+
+    assert {r["name"]: r["passed"] for r in Q.audit_signals(spark, small_dir).collect()}["row_count"]
+    monkeypatch.setattr(Tables, "gold", longer_than_signals)
+    assert not {r["name"]: r["passed"] for r in Q.audit_signals(spark, small_dir).collect()}["row_count"]

@@ -250,8 +250,7 @@ def audit_gold(spark, data_dir):
 
 def audit_signals(spark, data_dir):
     t = Tables(spark, data_dir)
-    # Gold has one row per Silver row, so Silver's count stands for it without the indicators.
-    return A.audit_signals(t.signals(), t.silver(), t.expected_symbols())
+    return A.audit_signals(t.signals(), t.gold(), t.expected_symbols())
 
 
 # Sources and sinks ------------------------------------------------------------
