@@ -5,8 +5,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from frames import silver_frame
+from frames import T0, silver_frame
 from tickvault.operators import indicators as I
 
 CLOSES = [10, 11, 13, 12, 12, 9]
@@ -114,3 +115,24 @@ def test_arrow_batch_boundaries_do_not_matter(spark):
         for c in ("ema_12", "ema_26", "macd_line", "macd_signal", "macd_histogram", "_prev_macd_spread"):
             a, b = small[k][c], whole[k][c]
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12, abs=1e-12), (k, c)
+
+
+def test_gold_leaves_every_silver_column_as_it_was(spark):
+    # Made up for the test: prices that are NaN or missing, and volumes beyond 2^53.
+    rows = [("AAA", dt.date(2026, 1, 5), float("nan"), None, 2.0, 3.0, 2**60 + 1, float("nan"), "api", None, None),
+            ("AAA", dt.date(2026, 1, 6), None, float("nan"), 2.0, 4.0, None, None, None, T0, T0),
+            ("BBB", dt.date(2026, 1, 5), 1.0, float("inf"), -0.0, 5.0, 2**60 + 3, 0.0, "", T0, None)]
+    silver = spark.createDataFrame(rows, silver_frame(spark, [1.0]).schema)
+    extra = silver.withColumns({"tags": F.array("source"), "exact": F.lit("12345678901234567890.12").cast("decimal(30,2)")})
+    gold = I.gold_indicators(extra, with_prev_spreads=True)
+    assert [f.dataType for f in gold.select(*extra.columns).schema] == [f.dataType for f in extra.schema]
+
+    def printed(df):
+        return sorted(map(repr, df.select(*extra.columns).collect()))
+
+    assert printed(gold) == printed(extra)
+    assert gold.where("isnan(open)").count() == 1 and gold.where("open is null").count() == 1
+
+
+def test_gold_of_no_bars_is_empty(spark):
+    assert I.gold_indicators(silver_frame(spark, [1.0]).where("false")).count() == 0

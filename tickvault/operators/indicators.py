@@ -3,7 +3,8 @@
 Periods count rows, not calendar days, and every indicator emits a value from
 a symbol's first row (partial windows).  SMA, RSI and Bollinger Bands are
 native window aggregates.  EMA and MACD are recurrences that no window frame
-expresses, so they run in one pandas pass over the sorted series.
+expresses, so they run in one Arrow pass over the sorted series, which reads only
+the symbol and the price and hands every other column through untouched.
 
 That pass streams Arrow batches and carries each series' last value from
 one batch to the next, so no symbol's history is ever collected into one
@@ -125,15 +126,16 @@ def bollinger_bands(df: DataFrame, period: int = 20, std_dev: float = 2.0, colum
     }).drop("_changes", "_mid", "_sd")
 
 
-def _recurrence_fn(key: str, time: str, column: str, ema_spans, macd_spans, out_names, prev_spread=None):
-    """Build the batch function for ``mapInPandas``.
+def _recurrence_fn(key: str, column: str, ema_spans, macd_spans, out_names, prev_spread=None):
+    """Build the batch function for ``mapInArrow``.
 
     Rows arrive clustered by ``key`` and sorted by ``(key, time)``, in Arrow
-    batches that may cut a symbol's series in two.  Each batch runs pandas'
-    grouped exponential smoothing (one vectorised call per series for all
-    symbols of the batch); the last value of each series is carried into the
-    next batch and seeds the continuation of the same symbol.  A closure, so
-    that it pickles by value and workers need only pandas.
+    batches that may cut a symbol's series in two.  Only the key and the value
+    column are read; every other column leaves the batch as it came.  Each
+    batch runs pandas' grouped exponential smoothing (one vectorised call per
+    series for all symbols of the batch); the last value of each series is
+    carried into the next batch and seeds the continuation of the same symbol.
+    A closure, so that it pickles by value and workers need only pandas.
     """
     fast, slow, signal = macd_spans if macd_spans else (None, None, None)
 
@@ -149,28 +151,29 @@ def _recurrence_fn(key: str, time: str, column: str, ema_spans, macd_spans, out_
 
     def run(batches):
         import numpy as np
+        import pyarrow as pa
         carry_key, carry = None, {}
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            groups = pdf[key].to_numpy()
-            values = pdf[column].to_numpy(dtype="float64")
-            cont = carry_key is not None and groups[0] == carry_key
+            names = batch.schema.names
+            keys = batch.column(names.index(key))
+            groups = keys.dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+            values = batch.column(names.index(column)).to_numpy(zero_copy_only=False).astype("float64")
+            first_key, last_key = (keys[0].as_py(),), (keys[-1].as_py(),)
+            cont = carry_key == first_key
             seed = (lambda name: carry.get(name)) if cont else (lambda name: None)
             series = {}
             for span in sorted(set(ema_spans) | ({fast, slow} if macd_spans else set())):
                 series[span] = smooth(values, groups, span, seed(("ema", span)))
-            for span in ema_spans:
-                pdf[out_names["ema"][span]] = series[span]
+            new = {out_names["ema"][span]: series[span] for span in ema_spans}
             last = {("ema", span): series[span][-1] for span in series}
             if macd_spans:
                 line = series[fast] - series[slow]
                 sig = smooth(line, groups, signal, seed("signal"))
                 hist = line - sig
-                pdf[out_names["macd_line"]] = line
-                pdf[out_names["macd_signal"]] = sig
-                pdf[out_names["macd_histogram"]] = hist
+                new |= {out_names["macd_line"]: line, out_names["macd_signal"]: sig,
+                        out_names["macd_histogram"]: hist}
                 if prev_spread:
                     spread = np.where(np.abs(hist) <= TIE_TOLERANCE * np.abs(values), 0.0, hist)
                     prev = np.empty_like(spread)
@@ -180,10 +183,12 @@ def _recurrence_fn(key: str, time: str, column: str, ema_spans, macd_spans, out_
                     starts[0] = not cont
                     starts[1:] = groups[1:] != groups[:-1]
                     prev[starts] = np.nan
-                    pdf[prev_spread] = prev
+                    new[prev_spread] = prev
                 last.update({"signal": sig[-1], "spread": spread[-1] if prev_spread else hist[-1]})
-            carry_key, carry = groups[-1], last
-            yield pdf
+            carry_key, carry = last_key, last
+            # A missing value of a new column is NULL, not NaN.
+            added = [pa.array(values, pa.float64(), from_pandas=True) for values in new.values()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*names, *new])
 
     return run
 
@@ -217,30 +222,11 @@ def ema_and_macd(df: DataFrame, ema_spans=(12, 26), macd_spans=(12, 26, 9), colu
         new += [out_names["macd_line"], out_names["macd_signal"], out_names["macd_histogram"]]
         if prev_spread:
             new.append(prev_spread)
-    source = df if clustered else df.repartition(key)
-    encoded, decode = _as_integers(source.sortWithinPartitions(key, time))
-    schema = T.StructType(list(encoded.schema.fields) + [T.StructField(n, T.DoubleType()) for n in new])
-    fn = _recurrence_fn(key, time, column, tuple(ema_spans), tuple(macd_spans or ()), out_names,
+    source = (df if clustered else df.repartition(key)).sortWithinPartitions(key, time)
+    schema = T.StructType(list(source.schema.fields) + [T.StructField(n, T.DoubleType()) for n in new])
+    fn = _recurrence_fn(key, column, tuple(ema_spans), tuple(macd_spans or ()), out_names,
                         prev_spread if macd_spans else None)
-    out = encoded.mapInPandas(fn, schema=schema)
-    return out.select(*[decode.get(c, F.col(c)).alias(c) for c in out.columns])
-
-
-def _as_integers(df: DataFrame):
-    """Dates and timestamps cross into Python as day and microsecond counts:
-    cheaper to convert, and the recurrences only need their order."""
-    decode, cols = {}, []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.DateType):
-            cols.append(F.unix_date(c).alias(f.name))
-            decode[f.name] = F.date_from_unix_date(F.col(f.name))
-        elif isinstance(f.dataType, T.TimestampType):
-            cols.append(F.unix_micros(c).alias(f.name))
-            decode[f.name] = F.timestamp_micros(F.col(f.name))
-        else:
-            cols.append(c)
-    return df.select(*cols), decode
+    return source.mapInArrow(fn, schema=schema)
 
 
 def ema(df: DataFrame, spans=(12, 26), column: str = "close", key: str = "symbol",
