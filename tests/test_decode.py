@@ -123,4 +123,4 @@ def test_bodies_are_parsed_once_and_runs_need_no_join_on_responses(spark):
     daily = _daily(spark, [(200, '{"close": 1}')])
     runs = spark.createDataFrame([(1, "daily", "2026-03-06", "2026-03-06", "2026-03-06", 0, TS)], RUNS_SCHEMA)
     plan = R.bronze_batch(runs, daily)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json(") == 2 and plan.count("Join") == 1
+    assert plan.count("from_json(") == 1 and plan.count("Join") == 1

@@ -23,13 +23,13 @@ def parse_bar_date(bronze: DataFrame, column: str = "date") -> DataFrame:
     return bronze.withColumn(column, iso_date(F.col(column)))
 
 
-def drop_invalid_bars(bars: DataFrame) -> DataFrame:
-    """Keep bars with a symbol, a date and a positive, non-NaN close.
+def is_valid_bar() -> Column:
+    """Whether a bar has a symbol, a date and a positive, non-NaN close.
 
-    Other columns are not checked: a bar with high below low stays.
+    Other columns are not checked: a bar with high below low is valid.
     """
     close = F.col("close")
-    return bars.filter(
+    return (
         F.col("symbol").isNotNull()
         & F.col("date").isNotNull()
         & close.isNotNull()
@@ -38,6 +38,11 @@ def drop_invalid_bars(bars: DataFrame) -> DataFrame:
     )
 
 
+def drop_invalid_bars(bars: DataFrame) -> DataFrame:
+    """Keep the valid bars (see :func:`is_valid_bar`)."""
+    return bars.filter(is_valid_bar())
+
+
 def _latest_first(columns: list[str], order_column: str) -> Column:
     """A struct that orders rows by ``order_column`` (NULL lowest), then by the
     remaining columns so that ties resolve to the same row on every run."""
@@ -75,6 +80,21 @@ def dedup_latest(bars: DataFrame, keys=KEY) -> DataFrame:
     return latest_per_key(bars, keys, "ingested_at")
 
 
+def settle_keys(parsed: DataFrame, keys=KEY) -> DataFrame:
+    """Per key of the parsed bars: rows ``landed``, those of them ``valid``, and ``bar``, the
+    columns of the valid bar that :func:`dedup_latest` keeps (NULL without one)."""
+    payload = [c for c in parsed.columns if c not in keys]
+    latest = F.max(F.when(is_valid_bar(), _latest_first(payload, "ingested_at")))
+    return parsed.groupBy(*keys).agg(F.count("*").alias("landed"), F.count_if(is_valid_bar()).alias("valid"),
+                                     latest.alias("bar"))
+
+
+def settled_bars(settled: DataFrame, columns=BRONZE_COLUMNS) -> DataFrame:
+    """The kept bars of :func:`settle_keys`."""
+    bar = {c: F.col("bar._order" if c == "ingested_at" else f"bar.{c}") for c in columns if c not in KEY}
+    return settled.where("bar is not null").select(*[bar.get(c, F.col(c)).alias(c) for c in columns])
+
+
 def stamp_transformed(df: DataFrame, clock: dt.datetime | None = None) -> DataFrame:
     """Add ``transformed_at``: the given clock, or the query's current time."""
     stamp = F.lit(clock).cast("timestamp") if clock is not None else F.current_timestamp()

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickvault.operators import audit as A
-from tickvault.operators.clean import (compact_bronze, dedup_latest, drop_invalid_bars, parse_bar_date,
-                                      silver_bars, stamp_transformed)
+from tickvault.operators.clean import (compact_bronze, parse_bar_date, settle_keys, settled_bars, silver_bars,
+                                      stamp_transformed)
 from tickvault.operators.indicators import gold_indicators
 from tickvault.operators.merge import apply_runs, inserted_rows, merge_insert_only
-from tickvault.operators.signals import signals_table
+from tickvault.operators.signals import signals_table, with_signals
 from tickvault.plans.serving import latest_date_snapshot
 from tickvault.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS
 from tickvault.sources.export import (INDICATOR_FACT, PRICE_FACT, SIGNAL_FACT, export_serving_table,
@@ -341,23 +341,25 @@ def run_replay(spark: SparkSession, store: TableStore, sources: Sources,
     return store.table(BRONZE).read()
 
 
-def layer_row_counts(spark: SparkSession, bronze: DataFrame, clock: dt.datetime | None = None) -> DataFrame:
+def layer_row_counts(bronze: DataFrame, clock: dt.datetime | None = None) -> DataFrame:
     """Rows in and out of each layer for one rebuild.
 
-    Every count is an aggregate, so a stage that runs again after a lost executor counts once.
+    Bronze is aggregated once per key. That aggregate gives the rows landed, valid and kept, and
+    its bars are the Silver that Gold and Signals are computed from, once for both. Every count
+    is an aggregate, so a stage that runs again after a lost executor counts once.
     """
-    parsed = parse_bar_date(bronze.select(*BRONZE_COLUMNS))
-    valid = drop_invalid_bars(parsed)
-    silver = stamp_transformed(dedup_latest(valid), clock)
-    gold = gold_indicators(silver, with_prev_spreads=True)
-    layers = {"bronze": parsed, "valid": valid, "silver": silver, "gold": gold, "signals": signals_table(gold)}
-    n = {name: rows.count() for name, rows in layers.items()}
-    rows = [
-        ("bronze", n["bronze"]),
-        ("invalid", n["bronze"] - n["valid"]),
-        ("duplicate", n["valid"] - n["silver"]),
-        ("silver", n["silver"]),
-        ("gold", n["gold"]),
-        ("signals", n["signals"]),
-    ]
-    return spark.createDataFrame(rows, "layer string, rows bigint")
+    settled = settle_keys(parse_bar_date(bronze.select(*BRONZE_COLUMNS)))
+    cleaning = settled.agg(F.sum("landed").alias("bronze"), F.sum("valid").alias("valid"),
+                           F.count("bar").alias("silver"))
+    # Asking for the same columns as above, always true, lets both parts share one aggregate.
+    silver = stamp_transformed(settled_bars(settled.where("landed >= valid and valid > 0")), clock)
+    # Every Gold row has an average and every Signals row a label.
+    downstream = with_signals(gold_indicators(silver, with_prev_spreads=True)).agg(
+        F.count("ema_12").alias("gold"), F.count("composite_signal").alias("signals"))
+    counts = (cleaning.unionByName(downstream, allowMissingColumns=True)
+              .agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("bronze", "valid", "silver", "gold", "signals")]))
+    layers = {"bronze": F.col("bronze"), "invalid": F.col("bronze") - F.col("valid"),
+              "duplicate": F.col("valid") - F.col("silver"), "silver": F.col("silver"),
+              "gold": F.col("gold"), "signals": F.col("signals")}
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(layer).alias("layer"), rows.cast("long").alias("rows")) for layer, rows in layers.items()])))

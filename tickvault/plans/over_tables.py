@@ -127,7 +127,7 @@ def compact_bronze(spark, data_dir):
 
 
 def layer_row_counts(spark, data_dir):
-    return J.layer_row_counts(spark, Tables(spark, data_dir).bronze())
+    return J.layer_row_counts(Tables(spark, data_dir).bronze())
 
 
 def approx_symbols_per_day(spark, data_dir):
@@ -217,8 +217,7 @@ def _staged(spark, label: str, df: DataFrame) -> DataFrame:
 
 
 def audit_row_count_matches(spark, data_dir):
-    t = Tables(spark, data_dir)
-    silver = t.silver()
+    silver = _staged(spark, "silver", Tables(spark, data_dir).silver())
     return A.run_check(I.gold_indicators(silver), A.row_count_matches(silver))
 
 
@@ -245,12 +244,14 @@ def audit_silver(spark, data_dir):
 
 def audit_gold(spark, data_dir):
     t = Tables(spark, data_dir)
-    return A.audit_gold(t.gold(), t.silver(), t.expected_symbols())
+    silver = _staged(spark, "silver", t.silver())
+    return A.audit_gold(I.gold_indicators(silver), silver, t.expected_symbols())
 
 
 def audit_signals(spark, data_dir):
     t = Tables(spark, data_dir)
-    return A.audit_signals(t.signals(), t.gold(), t.expected_symbols())
+    gold = _staged(spark, "gold", t.gold())
+    return A.audit_signals(G.signals_table(gold), gold, t.expected_symbols())
 
 
 # Sources and sinks ------------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickvault.operators.clean import latest_per_key
-from tickvault.sources.responses import response_outcomes
+from tickvault.sources.responses import decode_responses, response_outcomes
 from tickvault.sources.store import VersionedTable
 
 REPORT_COLUMNS = ["run_id", "symbol", "job", "responses", "outcome", "bars", "zero_close_bars"]
@@ -37,7 +37,7 @@ def stream_ingest_report(daily: DataFrame, ranged: DataFrame, fetch_runs: DataFr
                          table: VersionedTable, checkpoint_dir: str,
                          available_now: bool = True) -> StreamingQuery:
     """Keep ``table`` (read it with :func:`read_report`) up to date."""
-    state = pair_state(response_outcomes(daily, ranged))
+    state = pair_state(response_outcomes(decode_responses(daily, ranged)))
     runs = fetch_runs.select("run_id", "job")
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
