@@ -1,2 +1,3 @@
 """Operations of a training-data pipeline: URL, quality and toxicity filters, personal data,
-exact and near duplicates, benchmark decontamination, chat formatting, tokens and shards."""
+exact and near duplicates, benchmark decontamination, chat formatting, tokens and shards, vector
+search and a dataset manifest."""

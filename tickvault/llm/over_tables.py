@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm import (byte_bpe, chat_format, decontaminate, exact_dedup, personal_data, quality, sharding,
-                           simhash, toxicity, url_filter)
+from tickvault.llm import (byte_bpe, chat_format, decontaminate, exact_dedup, hard_negatives, merkle, neighbours,
+                           personal_data, quality, sharding, simhash, toxicity, url_filter)
 from tickvault.llm.columns import lower_ascii, text_or_empty
 from tickvault.llm.training import in_fold
 
@@ -103,3 +103,24 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.assign_shards(docs, SHARDS, ["doc_id", "text_crc32", "size"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector and its nearest vectors of the same label."""
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def checked_documents(docs: DataFrame) -> DataFrame:
+    """Every document's place in the manifest, and whether ``received_text`` still leads to the root."""
+    recorded = ("doc_id", "source", "lang", "n_chars")
+    rows = docs.select("doc_id", "source", merkle.row_digest(*recorded, "text").alias("leaf"),
+                       merkle.row_digest(*recorded, "received_text").alias("received"))
+    proven = merkle.build_manifest(rows, "source", ["doc_id"])
+    folded = proven.withColumn("folded_root", merkle.fold_proof("received", "proof"))
+    return folded.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest("proof").alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
