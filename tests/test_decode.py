@@ -6,7 +6,9 @@ The response bodies below are made up for the tests.
 import datetime as dt
 
 from frames import RUNS_SCHEMA, responses_frame
+from tickvault.plans.jobs import JobReport, decode_job
 from tickvault.sources import responses as R
+from tickvault.sources.store import TableStore
 
 TS = dt.datetime(2026, 3, 7, 21, 0)
 
@@ -124,3 +126,24 @@ def test_bodies_are_parsed_once_and_runs_need_no_join_on_responses(spark):
     runs = spark.createDataFrame([(1, "daily", "2026-03-06", "2026-03-06", "2026-03-06", 0, TS)], RUNS_SCHEMA)
     plan = R.bronze_batch(runs, daily)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 1 and plan.count("Join") == 1
+
+
+def test_rejected_responses_are_counted_and_kept_with_their_reason(spark, work_dir):
+    later = TS + dt.timedelta(hours=1)
+    daily = responses_frame(spark, [
+        (1, 1, "AAA", "2026-03-06", 500, '{"close": 1}', later), (2, 7, "AAA", "2026-03-06", 200, "{}", TS),
+        (3, 1, "BBB", "2026-03-06", 404, None, TS), (4, 1, "BBB", "2026-03-06", 200, "<html>", TS),
+        (5, 1, "AAA", "2026-03-07", None, None, TS)])
+    ranged = responses_frame(spark, [
+        (6, 2, "BBB", "2026-03-06", 200, '{"results": [{"c": "abc"}]}', TS), (7, 2, "CCC", "2026-03-06", 429, "", TS),
+        (8, 2, "CCC", "2026-03-06", 200, '{"results": []}', TS), (9, 2, "CCC", "2026-03-06", 200, '{"results": [{"c": 1}, {"c": 2}]}', TS)])
+    report = JobReport()
+    decoded = decode_job(TableStore(spark, work_dir), daily, ranged, report)
+    got = {r["response_id"]: (r["endpoint"], r["body"], r["reason"], r["resolved"]) for r in R.rejected_responses(decoded).collect()}
+    assert got == {
+        1: ("daily", '{"close": 1}', "error", True), 3: ("daily", None, "no_data", False),
+        4: ("daily", "<html>", "unparsable", False), 5: ("daily", None, "error", False),
+        6: ("range", '{"results": [{"c": "abc"}]}', "unparsable", False), 7: ("range", "", "error", True)}
+    assert report.stages == {"decode_daily": {"responses": 5, "rejected": 4, "bars": 1},
+                             "decode_range": {"responses": 4, "rejected": 2, "bars": 2}}
+    assert decoded.where("reason = 'fetched' and body is not null").count() == 0

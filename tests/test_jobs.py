@@ -58,12 +58,12 @@ def test_failed_audit_raises_and_keeps_live_silver(spark, work_dir):
     J.ensure_bronze(store, [t.path("bronze_bars")])
     live = J.silver_job(store, t.expected_symbols(), CLOCK)
     before = live.count()
-    version = store.table(J.SILVER).current().number
+    published = store.table(J.SILVER).properties()
     expected = t.expected_symbols().unionByName(spark.createDataFrame([("NOSUCH",)], "symbol string"))
     with pytest.raises(AuditFailed) as failure:
         J.silver_job(store, expected, CLOCK)
     assert [r["name"] for r in failure.value.report if not r["passed"]] == ["symbols_complete"]
-    assert store.table(J.SILVER).current().number == version
+    assert store.table(J.SILVER).properties() == published
     assert store.table(J.SILVER).read().count() == before
 
 
@@ -111,7 +111,6 @@ def test_retried_ingest_keeps_one_report_per_run(spark, work_dir, monkeypatch):
     per_pair = report.groupBy("run_id", "symbol").count()
     assert per_pair.where("count > 1").count() == 0
     assert {r["run_id"] for r in report.select("run_id").distinct().collect()} == ids
-    assert len(store.table(J.INGEST_REPORT).versions()) == 1
 
 
 def test_an_empty_backfill_beside_a_full_one_fails_and_stays_pending(spark, work_dir):
@@ -156,18 +155,27 @@ def test_merge_reports_batch_rows_and_inserted_rows(spark, small_dir, work_dir,
     store, t = TableStore(spark, work_dir), Tables(spark, small_dir)
     monkeypatch.setattr(Q, "_store", lambda *args: store)
     merged = Q.merge_insert_only(spark, small_dir).count()
-    info = store.table(J.BRONZE).current().info
+    info = {k: int(v) for k, v in store.table(J.BRONZE).properties().items() if k.endswith(("_rows", "_inserted"))}
     assert info["batch_rows"] == bronze_batch(t.fetch_runs(), t.daily_responses(), None).count()
     assert info["rows_inserted"] == merged - t.bronze().count() > 0
 
 
 def test_signals_audit_counts_the_rows_of_gold(spark, small_dir, monkeypatch):
-    gold = Tables.gold
-
-    def longer_than_signals(self, with_prev_spreads=False):
-        rows = gold(self, with_prev_spreads)
-        return rows if with_prev_spreads else rows.unionByName(rows)
-
-    assert {r["name"]: r["passed"] for r in Q.audit_signals(spark, small_dir).collect()}["row_count"]
-    monkeypatch.setattr(Tables, "gold", longer_than_signals)
-    assert not {r["name"]: r["passed"] for r in Q.audit_signals(spark, small_dir).collect()}["row_count"]
+    def passed():
+        return {r["name"]: r["passed"] for r in Q.audit_signals(spark, small_dir).collect()}["row_count"]
+
+    signals = Q.G.signals_table
+    assert passed()
+    monkeypatch.setattr(Q.G, "signals_table", lambda gold: signals(gold).where("signal_strength > 0"))
+    assert not passed()
+
+
+def test_readback_of_odd_prices_and_large_volumes(spark, small_dir, monkeypatch):
+    # Made up for the test: valid bars with NaN or missing prices and a volume beyond 2^53.
+    odd = [("AAA", "2026-03-02", float("nan"), None, 1.0, 2.0, 2**60 + 1, float("nan"), "test", CLOCK),
+           ("AAA", "2026-03-03", None, float("nan"), 1.0, 3.0, None, None, None, None)]
+    bronze = Tables(spark, small_dir).bronze()
+    monkeypatch.setattr(J, "ensure_bronze", lambda store, _: J.replace_bronze(
+        store.table(J.BRONZE), bronze.unionByName(spark.createDataFrame(odd, bronze.schema))))
+    got = Q.published_readback(spark, small_dir).where("symbol = 'AAA' and date >= '2026-03-02'").collect()
+    assert [r["close"] for r in got] == [2.0, 3.0]

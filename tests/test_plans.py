@@ -9,10 +9,12 @@ from tickvault.operators import audit as A
 from tickvault.operators import indicators as I
 from tickvault.operators import signals as G
 from tickvault.plans import serving as S
+from tickvault.plans.jobs import publish_series
 from tickvault.plans.over_tables import Tables
+from tickvault.session import fresh_work_dir
 from tickvault.sources.store import TableStore
 
-PYTHON_NODES = re.compile(r"MapInPandas|FlatMapGroupsInPandas|ArrowEvalPython|BatchEvalPython|PythonUDF")
+PYTHON_NODES = re.compile(r"MapInPandas|MapInArrow|FlatMapGroupsInPandas|ArrowEvalPython|BatchEvalPython|PythonUDF")
 
 
 def plan(df, capsys) -> str:
@@ -48,7 +50,7 @@ def test_gold_costs_one_shuffle(stored, capsys):
     _, silver, _ = stored
     text = plan(I.gold_indicators(silver, with_prev_spreads=True), capsys)
     assert len(re.findall(r"Arguments: hashpartitioning", text)) == 1
-    assert "MapInPandas" in text
+    assert "MapInArrow" in text
 
 
 def test_signals_in_the_same_plan_add_no_shuffle(stored, capsys):
@@ -74,3 +76,22 @@ def test_latest_rows_are_limited_before_the_shuffle(stored, capsys):
         text = plan(df, capsys)
         assert "WindowGroupLimit" in text
         assert len(re.findall(r"Arguments: hashpartitioning\(.*symbol", text)) == 1
+
+
+def test_stored_facts_are_joined_where_they_lie(stored, spark, capsys):
+    t, silver, _ = stored
+    store = TableStore(spark, fresh_work_dir(spark, "plans"))
+    prices, indicators = publish_series(store, silver, silver.count())
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        joined = S.price_indicator_series(prices, indicators, "2026-02-13", "6M")
+        text = plan(joined, capsys)
+        weekly = plan(S.weekly_series(prices, indicators), capsys)
+    finally:
+        spark.conf.set(threshold, before)
+    # The only exchange sorts the joined rows.
+    assert "SortMergeJoin" in text and "hashpartitioning" not in text and text.count("Arguments: rangepartitioning") == 1
+    # Weeks are summed up before they are shuffled.
+    assert "SortMergeJoin" in weekly and weekly.count("Arguments: hashpartitioning") == 1

@@ -50,6 +50,7 @@ CASES = {
     "audit_column_range": (Q.audit_column_range, audit_sql.AUDIT_COLUMN_RANGE),
     "decode_daily_bars": (Q.decode_daily_bars, responses_sql.DECODE_DAILY_BARS),
     "decode_range_bars": (Q.decode_range_bars, responses_sql.DECODE_RANGE_BARS),
+    "rejected_responses": (Q.rejected_responses, responses_sql.REJECTED_RESPONSES),
     "ingest_report": (Q.ingest_report, responses_sql.INGEST_REPORT),
     "bronze_batch": (Q.bronze_batch, responses_sql.BRONZE_BATCH),
     "merge_insert_only": (Q.merge_insert_only, responses_sql.MERGE_INSERT_ONLY),
@@ -62,6 +63,7 @@ CASES = {
     "latest_date_snapshot": (Q.latest_date_snapshot, serving_sql.LATEST_DATE_SNAPSHOT),
     "signal_breakdown": (Q.signal_breakdown, serving_sql.SIGNAL_BREAKDOWN),
     "price_indicator_series": (Q.price_indicator_series, serving_sql.PRICE_INDICATOR_SERIES),
+    "weekly_series": (Q.weekly_series, serving_sql.WEEKLY_SERIES),
     "chart_series": (Q.chart_series, serving_sql.CHART_SERIES),
     "recent_signals": (Q.recent_signals, serving_sql.RECENT_SIGNALS),
     "layer_row_counts": (Q.layer_row_counts, serving_sql.LAYER_ROW_COUNTS),

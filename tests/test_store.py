@@ -8,28 +8,49 @@ from pyspark.sql import functions as F
 
 from frames import T0, bronze_frame
 from tickvault.operators import audit as A
-from tickvault.operators.merge import merge_insert_only, merged
-from tickvault.sources.store import AuditFailed, TableStore
+from tickvault.operators.merge import _near_batch, existing_keys, merge_insert_only, merged
+from tickvault.plans.jobs import bronze_by_month, replace_bronze
+from tickvault.sources.store import AuditFailed, TableStore, progress
 
 T1 = dt.datetime(2026, 3, 1, 12, 0)
 T2 = dt.datetime(2026, 3, 2, 12, 0)
 
 
 def _data_dirs(table):
-    path = os.path.join(table.location, "data")
-    return sorted(os.listdir(path)) if os.path.isdir(path) else []
+    """The folders of the table's rows, unpublished ones included."""
+    return sorted(d for d in os.listdir(table.store.root) if d.startswith(table.name))
 
 
-def test_append_and_replace_versions(spark, work_dir):
+def test_append_and_replace(spark, work_dir):
     table = TableStore(spark, work_dir).table("bars")
     assert not table.exists()
     first = bronze_frame(spark, [("AAA", "2026-03-02", 10.0, T1)])
     table.replace(first)
-    table.append(bronze_frame(spark, [("BBB", "2026-03-02", 11.0, T1)]))
-    assert table.read().count() == 2
-    assert table.read(version=1).count() == 1
+    old = table.read()
+    table.append(bronze_frame(spark, [("BBB", "2026-03-02", 11.0, T1)]), progress("s", 3))
+    assert table.read().count() == 2 and table.applied("s", 3) and not table.applied("s", 4)
+    both = table.read()
     table.replace(first)
-    assert table.versions() == [1, 2, 3] and table.read().count() == 1
+    assert table.read().count() == 1 and both.count() == 2 and old.columns == table.read().columns
+    assert table.applied("s", 3) and not table.applied("t", 0)
+    assert TableStore(spark, work_dir).table("bars").read().count() == 1
+
+
+def test_linked_data_is_never_changed(spark, work_dir):
+    path = os.path.join(work_dir, "it's given.parquet")
+    bronze_frame(spark, [("AAA", "2026-03-02", 10.0, T1)]).write.parquet(path)
+    table = TableStore(spark, os.path.join(work_dir, "tables")).table("bars")
+    table.link([path])
+    assert table.read().count() == 1
+    table.append(bronze_frame(spark, [("BBB", "2026-03-02", 11.0, T1)]))
+    assert table.read().count() == 2 and spark.read.parquet(path).count() == 1
+
+
+def test_overwriting_partitions_leaves_the_others(spark, work_dir):
+    table = TableStore(spark, work_dir).table("bars")
+    table.replace(spark.createDataFrame([(1,), (2,)], "v int"), partition_by={"last": "v % 10"})
+    table.overwrite_partitions(spark.createDataFrame([(12,), (3,)], "v int"))
+    assert table.read().columns == ["v"] and sorted(r["v"] for r in table.read().collect()) == [1, 3, 12]
 
 
 def _silver_like(spark, closes):
@@ -90,3 +111,19 @@ def test_merge_of_a_batch_with_thousands_of_dates(spark):
     batch = bronze_frame(spark, [("AAA", d, 2.0, T0) for d in dates] + [("BBB", "", 2.0, T0)])
     inserted = merge_insert_only(target, batch)
     assert sorted(r["date"] for r in inserted.collect()) == sorted([*dates[1::2], ""])
+
+
+def test_merging_one_day_reads_one_month_of_bronze(spark, work_dir):
+    table = TableStore(spark, work_dir).table("bronze")
+    dates = ["2025-12-31", "2026-01-02", "2026-02-02", "2026-3-6", "", "bad", "2026-02-30"]
+    replace_bronze(table, bronze_frame(spark, [("AAA", d, 1.0, T1) for d in dates]))
+    target = bronze_by_month(table)
+    batch = bronze_frame(spark, [("AAA", "2026-02-02", 2.0, T2), ("AAA", "2026-02-03", 2.0, T2)])
+    assert existing_keys(target, batch.select("symbol", "date")).count() == 1
+    read = existing_keys(target, batch.select("symbol", "date")).inputFiles()
+    near = target.where(_near_batch(target, batch))
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(month" in plan.replace("isnotnull(month", "(month") and "(1 paths)" in plan, (plan, read)
+    assert [r["date"] for r in merge_insert_only(target, batch).collect()] == ["2026-02-03"]
+    odd = bronze_frame(spark, [("AAA", d, 2.0, T2) for d in [*dates, "2026-3-7", "Bad", "2026-02-3"]])
+    assert sorted(r["date"] for r in merge_insert_only(target, odd).collect()) == ["2026-02-3", "2026-3-7", "Bad"]

@@ -80,10 +80,10 @@ def test_gold_stream_recomputes_after_a_late_bar(spark, work_dir):
     base = bronze_frame(spark, [("AAA", "2026-02-26", 2.0, T0), ("CCC", "2026-02-26", 5.0, T0)])
     store = TableStore(spark, os.path.join(work_dir, "tables"))
     store.table("bronze").replace(base)
-    SB.initialize_gold(spark, store)
+    SB.initialize_gold(store)
     landing, ck = os.path.join(work_dir, "landing"), os.path.join(work_dir, "ck")
     _land(responses, landing, 4)
-    _wait(SB.stream_gold_indicators(spark, SD.read_response_stream(spark, landing, 1), store, ck))
+    _wait(SB.stream_gold_indicators(SD.read_response_stream(spark, landing, 1), store, ck))
     landed = (decode_daily_bars(responses).join(responses.select("response_id", "fetched_at"), "response_id")
               .withColumn("ingested_at", F.col("fetched_at")).select(*BRONZE_COLUMNS))
     expected = gold_indicators(silver_bars(base.unionByName(landed)))
@@ -96,8 +96,8 @@ def test_gold_stream_survives_a_crash_and_another_writer(spark, work_dir, monkey
     store = TableStore(spark, os.path.join(work_dir, "tables"))
     bronze = store.table("bronze")
     bronze.replace(base)
-    SB.initialize_gold(spark, store, rows_per_bucket=1)
-    assert store.table("gold").current().info["bucket_count"] == 3
+    SB.initialize_gold(store, rows_per_bucket=1)
+    assert store.table("gold").properties()["buckets"] == "3"
     landing, ck = os.path.join(work_dir, "landing"), os.path.join(work_dir, "ck")
     _land(responses, landing, 1)
 
@@ -107,12 +107,12 @@ def test_gold_stream_survives_a_crash_and_another_writer(spark, work_dir, monkey
     with monkeypatch.context() as patched:
         patched.setattr(SB, "refresh_gold", stopped)
         with pytest.raises(Exception, match="stopped between"):
-            SB.stream_gold_indicators(spark, SD.read_response_stream(spark, landing), store, ck).awaitTermination()
+            SB.stream_gold_indicators(SD.read_response_stream(spark, landing), store, ck).awaitTermination()
     late = bronze_frame(spark, [("EEE", "2026-02-26", 9.0, T0)])
     bronze.append(late)
     store.table("gold").replace(store.table("gold").read())
 
-    _wait(SB.stream_gold_indicators(spark, SD.read_response_stream(spark, landing), store, ck))
+    _wait(SB.stream_gold_indicators(SD.read_response_stream(spark, landing), store, ck))
     landed = (decode_daily_bars(responses, carry=("fetched_at",)).withColumn("ingested_at", F.col("fetched_at"))
               .select(*BRONZE_COLUMNS))
     assert_same(bronze.read().toPandas(), base.unionByName(landed).unionByName(late).toPandas())

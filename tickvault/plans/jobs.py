@@ -4,9 +4,10 @@ Tables live in a :class:`~tickvault.sources.store.TableStore`.  Every publish
 goes through write-audit-publish: the new rows are staged, the staged rows are
 audited, and the live table is repointed only when every check passes.
 
-Runs are recorded in Bronze's ledger in the same commit that applies them, so
-a job that stops part-way resumes at the first unapplied run and ends with the
-same tables.  Silver, Gold and Signals are rebuilt in full from Bronze: a late
+Applied runs are recorded in a table of their own, so a job that stops part-way
+resumes at the first run that is missing there.  A run applied again inserts
+nothing new.  Bronze is stored by month, so merging one day reads one partition.
+Silver, Gold and Signals are rebuilt in full from Bronze: a late
 bar changes every later EMA of its symbol, so there is no safe partial update.
 """
 
@@ -18,33 +19,30 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickvault.operators import audit as A
 from tickvault.operators.clean import (compact_bronze, parse_bar_date, settle_keys, settled_bars, silver_bars,
                                       stamp_transformed)
 from tickvault.operators.indicators import gold_indicators
-from tickvault.operators.merge import apply_runs, inserted_rows, merge_insert_only
+from tickvault.operators.merge import MONTH, MONTH_OF_DATE, apply_runs, inserted_rows, merge_insert_only
 from tickvault.operators.signals import signals_table, with_signals
 from tickvault.plans.serving import latest_date_snapshot
 from tickvault.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS
-from tickvault.sources.export import (INDICATOR_FACT, PRICE_FACT, SIGNAL_FACT, export_serving_table,
+from tickvault.sources.export import (INDICATOR_FACT, PRICE_FACT, SIGNAL_FACT, buckets_for, export_serving_table,
                                       fact_indicators, fact_prices, fact_signals)
-from tickvault.sources.responses import bronze_batch, ingest_report
-from tickvault.sources.store import TableStore, ledger_rows
+from tickvault.sources.responses import batch_of, decode_responses, decoding_counts, report_of
+from tickvault.sources.store import StoredTable, TableStore, run_entries
 
 BRONZE, SILVER, GOLD, SIGNALS = "bronze", "silver", "gold", "signals"
 #: Per run and requested symbol: fetched, or why it was skipped (appended per ingest).
 INGEST_REPORT = "ingest_report"
+#: The runs that Bronze holds.
+APPLIED_RUNS = "applied_runs"
+#: Every landed response with its bars or the reason why it gave none.
+DECODED = "decoded_responses"
 
 _RUN_COLUMNS = ("run_id", "job", "started_at")
 
-_BATCH_SCHEMA = T.StructType(list(BRONZE_SCHEMA.fields) + [
-    T.StructField("run_id", T.LongType()),
-    T.StructField("job", T.StringType()),
-    T.StructField("started_at", T.TimestampType()),
-])
-
 
 @dataclass
 class Sources:
@@ -71,21 +69,45 @@ class JobReport:
 
 
 def ensure_bronze(store: TableStore, initial_paths: Sequence[str] | None) -> None:
-    """Create the Bronze table from existing Parquet data if it does not exist."""
+    """Create the Bronze table if it does not exist: from existing Parquet data, which is not
+    copied before the first merge, or empty."""
     table = store.table(BRONZE)
     if not table.exists():
-        if not initial_paths:
-            empty = store.spark.createDataFrame([], BRONZE_SCHEMA)
-            table.replace(empty, info={"created": "empty"})
+        if initial_paths:
+            table.link(initial_paths)
         else:
-            table.initialize(list(initial_paths), BRONZE_SCHEMA)
+            replace_bronze(table, store.spark.createDataFrame([], BRONZE_SCHEMA))
+
+
+def replace_bronze(table: StoredTable, rows: DataFrame) -> None:
+    """Publish ``rows`` as Bronze, partitioned by the month of the date text."""
+    table.replace(rows.select(*BRONZE_COLUMNS), partition_by={MONTH: MONTH_OF_DATE})
+
+
+def bronze_by_month(table: StoredTable) -> DataFrame:
+    """Bronze with its partition column, laid out by month first if it isn't yet."""
+    if MONTH not in table.rows().columns:
+        replace_bronze(table, table.read())
+    return table.rows()
+
+
+def append_bronze(table: StoredTable, rows: DataFrame, properties: dict | None = None) -> int:
+    """Add rows to Bronze; returns their number."""
+    with table.store.staged(rows.select(*BRONZE_COLUMNS)) as added:
+        table.append(added, properties)
+        return added.count()
+
+
+def applied_runs(store: TableStore) -> DataFrame | None:
+    """The runs that Bronze holds, or None before the first one."""
+    table = store.table(APPLIED_RUNS)
+    return table.read() if table.exists() else None
 
 
 def pending_runs(store: TableStore, runs: DataFrame) -> DataFrame:
-    """Runs that are not in Bronze's ledger yet."""
-    todo = runs.select(*_RUN_COLUMNS)
-    ledger = store.table(BRONZE).read_ledger()
-    return todo if ledger is None else todo.join(ledger.select("run_id"), "run_id", "left_anti")
+    """Runs that Bronze does not hold yet."""
+    todo, applied = runs.select(*_RUN_COLUMNS), applied_runs(store)
+    return todo if applied is None else todo.join(applied.select("run_id"), "run_id", "left_anti")
 
 
 def ingest_runs(spark: SparkSession, store: TableStore, sources: Sources, runs: DataFrame,
@@ -93,9 +115,9 @@ def ingest_runs(spark: SparkSession, store: TableStore, sources: Sources, runs:
                 max_runs: int | None = None, require_bars: bool = False) -> JobReport:
     """Apply the given fetch runs to Bronze in start order, skipping applied ones.
 
-    Each commit applies a group of consecutive runs at once (all pending runs
+    Each step applies a group of consecutive runs at once (all pending runs
     by default) with :func:`~tickvault.operators.merge.apply_runs` and records
-    them in the ledger.  The runs of a group are a stored table that the
+    them as applied.  The runs of a group are a stored table that the
     responses are joined with, so their number is not bound by the driver.
     The group's per-symbol outcomes are appended to the store's
     ``ingest_report`` table.  A backfill run without bars has failed: it
@@ -106,21 +128,16 @@ def ingest_runs(spark: SparkSession, store: TableStore, sources: Sources, runs:
     resumes).
     """
     report = report or JobReport()
-    bronze = store.table(BRONZE)
     order = F.struct("started_at", "run_id")
     todo, taken = pending_runs(store, runs), 0
     while max_runs is None or taken < max_runs:
         sizes = [n for n in (runs_per_commit, max_runs and max_runs - taken) if n is not None]
         group = todo.orderBy("started_at", "run_id").limit(min(sizes)) if sizes else todo
-        group_path = bronze.stage(group)
-        try:
-            group = bronze.read_staged(group_path, group.schema)
+        with store.staged(group) as group:
             found = group.agg(F.count("*").alias("runs"), F.max(order).alias("last")).first()
             if found["runs"]:
                 report.add(f"runs_{taken}", runs=found["runs"],
                            **_apply_group(store, sources, group, require_bars))
-        finally:
-            bronze.discard(group_path)
         taken += found["runs"]
         if not sizes or found["runs"] < min(sizes):
             break
@@ -132,61 +149,62 @@ def ingest_runs(spark: SparkSession, store: TableStore, sources: Sources, runs:
 
 
 def _apply_group(store: TableStore, sources: Sources, group: DataFrame, require_bars: bool) -> dict:
-    """Apply one group of runs in one commit; returns what it did, for the job's report."""
+    """Apply one group of runs; returns what it did, for the job's report."""
     bronze = store.table(BRONZE)
     is_daily = F.col("job") == "daily"
     daily = _responses_of(sources.daily_responses, group.where(is_daily))
     ranged = _responses_of(sources.range_responses, group.where(~is_daily))
-    # The decoded batch is written once and reused by every later step.
-    batch_path = bronze.stage(bronze_batch(group, daily, ranged, keep_run=True))
-    try:
-        batch = bronze.read_staged(batch_path, _BATCH_SCHEMA)
+    # The responses are decoded once; the batch and the report both come from the stored result.
+    with store.staged(decode_responses(daily, ranged)) as decoded:
+        batch = batch_of(group, decoded, keep_run=True)
         batch_rows = batch.count()
         if require_bars and not batch_rows:
             raise RuntimeError("the runs hold no bars; Bronze unchanged")
         with_bars = batch.select("run_id").distinct()
         done = group.where(is_daily).select("run_id").unionByName(
             group.where(~is_daily).select("run_id").join(with_bars, "run_id", "left_semi"))
-        outcomes = _report_outcomes(store, group.join(done, "run_id", "left_semi"), daily, ranged)
+        outcomes = _report_outcomes(store, group.join(done, "run_id", "left_semi"), decoded)
         failed = group.where(~is_daily).join(with_bars, "run_id", "left_anti").count()
         mode, inserted = "none", 0
         if batch_rows:
-            mode, rows = apply_runs(bronze.read(), batch)
+            target = bronze_by_month(bronze)
+            mode, rows = apply_runs(target, batch)
             if mode == "append":
-                bronze.append(rows, ledger_rows(done, mode), {"mode": mode})
-                inserted = bronze.read_staged(bronze.current().paths[-1], BRONZE_SCHEMA).count()
+                inserted = append_bronze(bronze, rows)
             else:
-                inserted = inserted_rows(bronze.read(), batch).count()
-                bronze.replace(rows, ledger_rows(done, mode), {"mode": mode})
-        elif done.take(1):
-            bronze.record(ledger_rows(done, mode), {"mode": mode})
-    finally:
-        bronze.discard(batch_path)
+                inserted = inserted_rows(target, batch).count()
+                replace_bronze(bronze, rows)
+        if done.take(1):
+            store.table(APPLIED_RUNS).append(run_entries(done, mode))
     return {"mode": mode, **outcomes, "batch_rows": batch_rows, "rows_inserted": inserted, "failed_runs": failed}
 
 
 def merge_batch(store: TableStore, batch: DataFrame) -> dict:
     """Insert the batch rows whose key Bronze lacks; returns the batch's rows and the rows
-    inserted, which the commit's info holds too."""
+    inserted, which the table's properties hold too."""
     bronze = store.table(BRONZE)
-    current = bronze.current()
-    batch_path = bronze.stage(batch.select(*BRONZE_COLUMNS))
-    try:
-        batch = bronze.read_staged(batch_path, BRONZE_SCHEMA)
-        new_path = bronze.stage(merge_insert_only(bronze.read(), batch).select(*BRONZE_COLUMNS))
-        try:
-            counts = {"batch_rows": batch.count(),
-                      "rows_inserted": bronze.read_staged(new_path, BRONZE_SCHEMA).count()}
-            bronze.commit([*current.paths, new_path], current.schema, info=counts)
-        except Exception:
-            bronze.discard(new_path)
-            raise
-    finally:
-        bronze.discard(batch_path)
+    with store.staged(batch.select(*BRONZE_COLUMNS)) as batch:
+        counts = {"batch_rows": batch.count()}
+        counts["rows_inserted"] = append_bronze(bronze, merge_insert_only(bronze_by_month(bronze), batch))
+    bronze.note(counts)
     return counts
 
 
-def _report_outcomes(store: TableStore, group: DataFrame, daily: DataFrame, ranged: DataFrame) -> dict:
+def decode_job(store: TableStore, daily: DataFrame | None = None, ranged: DataFrame | None = None,
+               report: JobReport | None = None) -> DataFrame:
+    """Decode the landed responses once and store them, the rejected ones with their reason.
+
+    The report counts responses, rejected responses and bars for each endpoint.
+    """
+    report = report or JobReport()
+    table = store.table(DECODED)
+    table.replace(decode_responses(daily, ranged))
+    for row in decoding_counts(table.read()).collect():
+        report.add(f"decode_{row['endpoint']}", responses=row["responses"], rejected=row["rejected"], bars=row["bars"])
+    return table.read()
+
+
+def _report_outcomes(store: TableStore, group: DataFrame, decoded: DataFrame) -> dict:
     """Append the runs' per-symbol outcomes to the ingest report and count them.
 
     Failed runs are left for the attempt that finds bars. Runs that the report holds from an attempt that stopped later are not appended again.
@@ -196,9 +214,7 @@ def _report_outcomes(store: TableStore, group: DataFrame, daily: DataFrame, rang
     if table.exists():
         todo = group.join(table.read().select("run_id").distinct(), "run_id", "left_anti")
     if todo.take(1):
-        fresh = todo.select("run_id")
-        table.append(ingest_report(todo, daily.join(fresh, "run_id", "left_semi"),
-                                   ranged.join(fresh, "run_id", "left_semi")))
+        table.append(report_of(todo, _responses_of(decoded, todo)))
     counts = table.read().join(group.select("run_id"), "run_id", "left_semi").agg(
         F.count("*").alias("pairs"),
         F.count_if(F.col("outcome") == "fetched").alias("fetched"),
@@ -212,15 +228,15 @@ def _responses_of(responses: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _any_applied(store: TableStore, runs: DataFrame) -> bool:
-    """Whether Bronze's ledger holds any of the runs."""
-    ledger = store.table(BRONZE).read_ledger()
-    return ledger is not None and bool(runs.join(ledger.select("run_id"), "run_id", "left_semi").take(1))
+    """Whether Bronze holds any of the runs."""
+    applied = applied_runs(store)
+    return applied is not None and bool(runs.join(applied.select("run_id"), "run_id", "left_semi").take(1))
 
 
-def compact_bronze_table(store: TableStore) -> int:
-    """Rewrite Bronze as one row per key (latest ``ingested_at``), as a new version."""
+def compact_bronze_table(store: TableStore) -> None:
+    """Rewrite Bronze as one row per key (latest ``ingested_at``)."""
     table = store.table(BRONZE)
-    return table.replace(compact_bronze(table.read()), info={"mode": "compact"})
+    replace_bronze(table, compact_bronze(table.read()))
 
 
 def silver_job(store: TableStore, expected_symbols, clock: dt.datetime | None = None,
@@ -235,7 +251,7 @@ def silver_job(store: TableStore, expected_symbols, clock: dt.datetime | None =
     def audit_fn(staged):
         return A.audit_silver(staged, expected_symbols)
 
-    rows = store.table(SILVER).write_audit_publish(silver, audit_fn, info={"layer": SILVER})
+    rows = store.table(SILVER).write_audit_publish(silver, audit_fn)
     live = store.table(SILVER).read()
     n_out = kept.get.get("rows")
     n_in = seen.get.get("rows")
@@ -253,7 +269,7 @@ def gold_job(store: TableStore, expected_symbols, report: JobReport | None = Non
     def audit_fn(staged):
         return A.audit_gold(staged, silver_count, expected_symbols)
 
-    rows = store.table(GOLD).write_audit_publish(gold, audit_fn, info={"layer": GOLD})
+    rows = store.table(GOLD).write_audit_publish(gold, audit_fn)
     live = store.table(GOLD).read()
     report.add(GOLD, rows=live.count(), audits=[r.asDict() for r in rows])
     return live
@@ -269,7 +285,7 @@ def signals_job(store: TableStore, expected_symbols, report: JobReport | None =
     def audit_fn(staged):
         return A.audit_signals(staged, gold_count, expected_symbols)
 
-    rows = store.table(SIGNALS).write_audit_publish(signals, audit_fn, info={"layer": SIGNALS})
+    rows = store.table(SIGNALS).write_audit_publish(signals, audit_fn)
     live = store.table(SIGNALS).read()
     export_serving_table(store, SIGNAL_FACT, fact_signals(live))
     snapshot = latest_date_snapshot(live)
@@ -282,12 +298,25 @@ def export_job(store: TableStore, report: JobReport | None = None) -> DataFrame:
     """Replace the price and indicator facts from live Gold; returns the indicator fact."""
     report = report or JobReport()
     gold = store.table(GOLD).read()
-    export_serving_table(store, PRICE_FACT, fact_prices(gold))
-    indicators = export_serving_table(store, INDICATOR_FACT, fact_indicators(gold))
+    buckets = buckets_for(gold.count())
+    export_serving_table(store, PRICE_FACT, fact_prices(gold), buckets)
+    indicators = export_serving_table(store, INDICATOR_FACT, fact_indicators(gold), buckets)
     report.add("export", tables=[PRICE_FACT, INDICATOR_FACT])
     return indicators
 
 
+def publish_series(store: TableStore, silver: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
+    """Store the price and indicator facts with their own types, as the dashboard reads them.
+
+    Both are bucketed alike, for about ``rows`` rows, so that joining them moves nothing. The
+    indicators are computed from the stored prices.
+    """
+    prices, indicators = store.table("series_prices"), store.table("series_indicators")
+    prices.replace(fact_prices(silver), buckets=buckets_for(rows))
+    indicators.replace(fact_indicators(gold_indicators(prices.read())), buckets=buckets_for(rows))
+    return prices.read(), indicators.read()
+
+
 def rebuild_downstream(store: TableStore, expected_symbols, clock: dt.datetime | None = None,
                        report: JobReport | None = None) -> DataFrame:
     """Silver, Gold, the price and indicator facts, then Signals; returns live Gold."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.operators import audit as A
@@ -257,11 +257,19 @@ def audit_signals(spark, data_dir):
 # Sources and sinks ------------------------------------------------------------
 
 def decode_daily_bars(spark, data_dir):
-    return R.decode_daily_bars(Tables(spark, data_dir).daily_responses())
+    """The bars of all daily responses; the rejected responses are stored beside them, counted."""
+    return R.daily_bars(J.decode_job(_store(spark, "decode"), daily=Tables(spark, data_dir).daily_responses()))
 
 
 def decode_range_bars(spark, data_dir):
-    return R.decode_range_bars(Tables(spark, data_dir).range_responses())
+    """The bars of all range responses; the rejected responses are stored beside them, counted."""
+    return R.range_bars(J.decode_job(_store(spark, "decode"), ranged=Tables(spark, data_dir).range_responses()))
+
+
+def rejected_responses(spark, data_dir):
+    """Every landed response that can't be decoded, and whether another one has made up for it."""
+    t = Tables(spark, data_dir)
+    return R.rejected_responses(J.decode_job(_store(spark, "rejected"), t.daily_responses(), t.range_responses()))
 
 
 def ingest_report(spark, data_dir):
@@ -275,8 +283,8 @@ def bronze_batch(spark, data_dir):
 
 
 def merge_insert_only(spark, data_dir):
-    """Merge the daily bars into a copy-free Bronze table and read it back. The commit's info
-    holds the batch's rows and the rows inserted."""
+    """Merge the daily bars into a Bronze table laid out by month and read it back. The table's
+    properties hold the batch's rows and the rows inserted."""
     t = Tables(spark, data_dir)
     store = _store(spark, "merge")
     J.ensure_bronze(store, [t.path("bronze_bars")])
@@ -374,7 +382,18 @@ def run_replay(spark, data_dir):
 # Serving ----------------------------------------------------------------------
 
 def price_indicator_series(spark, data_dir):
-    return S.price_indicators_of(Tables(spark, data_dir).gold(), AS_OF, RANGE)
+    t = Tables(spark, data_dir)
+    prices, indicators = J.publish_series(_store(spark, "series"), t.silver(), t.bronze().count())
+    return S.price_indicator_series(prices, indicators, AS_OF, RANGE)
+
+
+def weekly_series(spark, data_dir):
+    """Weekly candles from the two stored facts, with bars landed at the same moment settled."""
+    store = _store(spark, "weekly")
+    silver = C.stamp_transformed(M.settled_bars(Tables(spark, data_dir).bronze()))
+    store.table(J.GOLD).replace(I.gold_indicators(silver))
+    indicators = J.export_job(store)
+    return S.weekly_series(store.read(X.PRICE_FACT), indicators)
 
 
 def signal_series(spark, data_dir):
@@ -424,12 +443,22 @@ def symbol_coverage(spark, data_dir):
     return S.symbol_coverage(_staged(spark, "coverage", t.silver()), t.expected_symbols())
 
 
+def _checksum(rows: DataFrame) -> Row:
+    """The number of rows and the sum of their hashes, which don't depend on the rows' order."""
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()
+
+
 def _require_same_rows(name: str, stored: DataFrame, expected: DataFrame) -> None:
-    """Raise when a stored table's rows, all columns included, are not the expected ones."""
+    """Raise when a stored table's rows, all columns included, are not the expected ones.
+
+    Both sides are only summed up. Differing rows are looked for when the sums differ.
+    """
+    if tuple(_checksum(stored)) == tuple(_checksum(expected)):
+        return
     sides = stored.withColumn("_side", F.lit(1)).unionByName(expected.withColumn("_side", F.lit(-1)))
     differing = sides.groupBy(*stored.columns).agg(F.sum("_side").alias("_surplus")).where("_surplus != 0")
-    if row := differing.first():
-        raise RuntimeError(f"published {name} differs from Gold, for example: {row.asDict()}")
+    row = differing.first()
+    raise RuntimeError(f"published {name} differs from Gold, for example: {row and row.asDict()}")
 
 
 def published_readback(spark, data_dir):

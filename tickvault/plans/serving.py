@@ -59,10 +59,29 @@ def price_indicator_series(prices: DataFrame, indicators: DataFrame, as_of=None,
     return joined.orderBy("symbol", "date")
 
 
-def price_indicators_of(gold: DataFrame, as_of=None, range_code: str = DEFAULT_RANGE, symbols=None) -> DataFrame:
-    """The same series straight from Gold, where both facts' columns share one row."""
-    rows = in_lookback(for_symbols(gold, symbols), as_of, range_code)
-    return rows.select(*SERIES_PRICES, *SERIES_INDICATORS).orderBy("symbol", "date")
+def weekly_series(prices: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Weekly candles with the indicators of each week's last bar, over the whole history.
+
+    ``prices`` and ``indicators`` are the two stored facts, joined on symbol and date. Weeks run
+    from Monday to Sunday, and weeks without bars are absent. Missing and NaN prices and volumes are skipped;
+    zeros count.
+    """
+    day = F.to_date("date")
+    bars = prices.withColumn("date", day).join(
+        indicators.select("symbol", day.alias("date"), *SERIES_INDICATORS), ["symbol", "date"])
+
+    def known(column):
+        return F.when(~F.isnan(column), F.col(column))
+
+    last = F.max_by(F.struct("close", *SERIES_INDICATORS), "date")
+    weeks = bars.groupBy(F.col("symbol").alias("symbol"), F.to_date(F.date_trunc("week", "date")).alias("week_start")).agg(
+        F.max("date").alias("last_date"), F.count("*").alias("bars"),
+        F.min_by("open", F.when(known("open").isNotNull(), F.col("date"))).alias("open"),
+        F.max(known("high")).alias("high"), F.min(known("low")).alias("low"),
+        F.sum(known("volume")).alias("volume"), last.alias("_last"))
+    return weeks.select("symbol", "week_start", "last_date", "bars", "open", "high", "low",
+                        F.col("_last.close").alias("close"), "volume",
+                        *[F.col(f"_last.{c}").alias(c) for c in SERIES_INDICATORS])
 
 
 def signal_series(signals: DataFrame, as_of=None, range_code: str = DEFAULT_RANGE,
@@ -205,19 +224,19 @@ def signal_breakdown(signals: DataFrame, as_of=None, range_code: str = DEFAULT_R
 def recent_signals(signals: DataFrame, as_of=None, range_code: str = DEFAULT_RANGE,
                    symbols=None, k: int = 10) -> DataFrame:
     """The last ``k`` signals of each symbol in the range, oldest first, as the
-    history table shows them: ISO date, display names, signed strength."""
+    history table shows them: ISO date, the components' labels under their display names, and the
+    signed strength with two decimals."""
     rows = in_lookback(for_symbols(signals, symbols), as_of, range_code)
     w = Window.partitionBy("symbol").orderBy(F.col("date").desc())
     recent = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
     return (
         recent.orderBy("symbol", "date").select(
             "symbol",
-            F.date_format("date", "yyyy-MM-dd").alias("Date"),
-            F.col("close").alias("Close"),
-            F.col("rsi_14").alias("RSI"),
-            F.col("signal_rsi").alias("RSI Signal"),
-            F.col("signal_macd").alias("MACD Signal"),
-            F.col("signal_bb").alias("BB Signal"),
+            F.date_format("date", "yyyy-MM-dd").alias("date"),
+            "close",
+            F.col("signal_rsi").alias("RSI"),
+            F.col("signal_macd").alias("MACD"),
+            F.col("signal_bb").alias("Bollinger"),
             F.col("signal_sma_cross").alias("SMA Cross"),
             F.col("bullish_count").alias("Bullish"),
             F.col("bearish_count").alias("Bearish"),

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the serving queries at their scheduled defaults
 (as-of 2026-02-13, range 6M: 2025-08-17 to 2026-02-13)."""
 
-from tickvault.operators.clean_sql import DEDUP_LATEST, PARSED_BARS, VALID_BARS
+from tickvault.operators.clean_sql import DEDUP_LATEST, LATEST_ORDER, PARSED_BARS, VALID_BARS
 from tickvault.operators.indicators_sql import GOLD_INDICATORS
 from tickvault.operators.signals_sql import SIGNALS_FULL, SIGNALS_TABLE
 
@@ -105,16 +105,15 @@ ORDER BY symbol
 """
 
 RECENT_SIGNALS = f"""
-SELECT symbol, strftime(date, '%Y-%m-%d') AS "Date", close AS "Close", rsi_14 AS "RSI",
-       signal_rsi AS "RSI Signal", signal_macd AS "MACD Signal", signal_bb AS "BB Signal",
-       signal_sma_cross AS "SMA Cross", bullish_count AS "Bullish",
+SELECT symbol, strftime(date, '%Y-%m-%d') AS date, close, signal_rsi AS "RSI", signal_macd AS "MACD",
+       signal_bb AS "Bollinger", signal_sma_cross AS "SMA Cross", bullish_count AS "Bullish",
        bearish_count AS "Bearish", composite_signal AS "Composite",
        printf('%+.2f', signal_strength) AS "Strength"
 FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn
   FROM ({SIGNALS_TABLE}) AS s WHERE {IN_6M}
 ) AS x WHERE rn <= 10
-ORDER BY symbol, date
+ORDER BY symbol, x.date
 """
 
 LAYER_ROW_COUNTS = f"""
@@ -140,3 +139,19 @@ LEFT JOIN spans s ON s.symbol = e.symbol
 LEFT JOIN calendar f ON f.date = s.first_date
 LEFT JOIN calendar l ON l.date = s.last_date
 """
+
+# Of valid bars landed at the same moment, the one with the greatest close counts.
+SETTLED_ORDER = """ingested_at DESC NULLS LAST, close DESC, open DESC NULLS LAST, high DESC NULLS LAST,
+         low DESC NULLS LAST, volume DESC NULLS LAST, vwap DESC NULLS LAST, source DESC NULLS LAST"""
+SETTLED_GOLD = GOLD_INDICATORS.replace(LATEST_ORDER, SETTLED_ORDER)
+
+_OF_LAST_BAR = ", ".join(f"arg_max_null({c}, date) AS {c}" for c in (
+    "sma_20", "sma_50", "rsi_14", "macd_line", "macd_signal", "macd_histogram", "bb_upper", "bb_middle", "bb_lower"))
+
+WEEKLY_SERIES = f"""
+SELECT symbol, CAST(date_trunc('week', date) AS DATE) AS week_start, max(date) AS last_date, count(*) AS bars,
+       arg_min(open, date) FILTER (WHERE NOT isnan(open)) AS open,
+       max(high) FILTER (WHERE NOT isnan(high)) AS high, min(low) FILTER (WHERE NOT isnan(low)) AS low,
+       arg_max(close, date) AS close, CAST(sum(volume) AS DOUBLE) AS volume, {_OF_LAST_BAR}
+FROM ({SETTLED_GOLD}) AS g GROUP BY symbol, date_trunc('week', date)
+"""

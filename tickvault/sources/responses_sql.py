@@ -133,3 +133,17 @@ UNION ALL
 SELECT * FROM ({_DAILY_STAMPED}) AS b
 WHERE NOT EXISTS (SELECT 1 FROM bronze_bars t WHERE t.symbol = b.symbol AND t.date = b.date)
 """
+
+_LANDED = "response_id, run_id, symbol, start_date, end_date, status, body"
+
+REJECTED_RESPONSES = f"""
+WITH landed AS (
+  SELECT 'daily' AS endpoint, {_LANDED}, {_REASON} AS reason FROM ({DAILY_USABLE}) AS d
+  UNION ALL
+  SELECT 'range', {_LANDED}, {_REASON} FROM ({RANGE_USABLE}) AS r
+)
+SELECT l.*, EXISTS (SELECT 1 FROM landed AS u
+                    WHERE u.reason = 'fetched' AND u.endpoint = l.endpoint AND u.symbol = l.symbol
+                      AND u.start_date = l.start_date AND u.end_date = l.end_date) AS resolved
+FROM landed AS l WHERE l.reason <> 'fetched'
+"""

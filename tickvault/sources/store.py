@@ -1,36 +1,30 @@
-"""Versioned Parquet tables with atomic publish.
-
-Each commit of a table is a small JSON manifest, ``_manifests/<version>.json``,
-that names the Parquet folders holding the table's rows.  A reader takes the
-newest manifest, so it sees one whole version or the previous one, never a
-mix.  Writers stage rows in a fresh folder that no manifest names yet; an
-append commits the previous folders plus the new one (no rewrite), a replace
-commits only the new one, and a failed audit simply deletes the staged folder.
-
-Manifests are created with create-if-absent, so two writers racing for the
-same version fail loudly instead of overwriting each other; the library
-assumes a single writer per table.  All file access goes through the Hadoop
-FileSystem of the session, so the same code works on local disk, HDFS and
-object stores.
+"""Published tables in the Spark catalog.
+
+Spark writes, lays out and reads all data as ordinary catalog tables. A published table is a view
+over the catalog table that holds its rows: readers always see one whole table, and publishing
+means pointing the view at another one. A few properties of the view say which table that is and
+how far each stream has come; they change together with it.
+
+A failed audit drops the staged table and leaves the view as it was. One writer per table is
+assumed. To keep tables between sessions, run Spark with a metastore.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
+import hashlib
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tickvault.schemas import AUDIT_REPORT_SCHEMA
+from tickvault.schemas import AUDIT_REPORT_SCHEMA, KEY
 
-MANIFESTS = "_manifests"
-DATA = "data"
-LEDGER = "ledger"
+#: The view's property that names the catalog table behind it.
+ROWS = "rows"
+#: Before the name of a partition column: the property with the SQL that derives it.
+PARTITION = "partition."
 
 
 class AuditFailed(RuntimeError):
@@ -43,250 +37,170 @@ class AuditFailed(RuntimeError):
         super().__init__(f"audit failed for {table}: {', '.join(failed)}; live table not updated")
 
 
-class _FileSystem:
-    """The few Hadoop FileSystem calls the store needs."""
-
-    def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
-        self._conf = spark._jsc.hadoopConfiguration()
+def _quoted(text: object) -> str:
+    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    def _path(self, path: str):
-        return self._jvm.org.apache.hadoop.fs.Path(path)
 
-    def _fs(self, path: str):
-        return self._path(path).getFileSystem(self._conf)
+class TableStore:
+    """The tables of one namespace, stored below ``root``."""
 
-    def exists(self, path: str) -> bool:
-        return bool(self._fs(path).exists(self._path(path)))
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.namespace = "tickvault_" + hashlib.sha256(self.root.encode()).hexdigest()[:16]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.root)}")
 
-    def list_names(self, path: str) -> list[str]:
-        if not self.exists(path):
-            return []
-        return [s.getPath().getName() for s in self._fs(path).listStatus(self._path(path))]
+    def table(self, name: str) -> StoredTable:
+        return StoredTable(self, name)
 
-    def read_text(self, path: str) -> str:
-        stream = self._fs(path).open(self._path(path))
-        try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
+    def read(self, name: str) -> DataFrame:
+        return self.table(name).read()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Create a new file; fails if it already exists."""
-        out = self._fs(path).create(self._path(path), False)
+    def write(self, df: DataFrame, label: str, partition_by: Sequence[str] = (), buckets: int = 0) -> str:
+        """Store ``df`` as a new catalog table and return its name."""
+        name = f"{self.namespace}.{label}_{uuid.uuid4().hex[:12]}"
+        writer = df.write.format("parquet")
+        if partition_by:
+            # Kept with the table: overwriting replaces only the partitions that get rows.
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        if buckets:
+            writer = writer.bucketBy(buckets, *KEY).sortBy(*KEY)
+        writer.saveAsTable(name)
+        return name
+
+    def drop(self, name: str) -> None:
+        """Drop a table that :meth:`write` has returned."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    @contextmanager
+    def staged(self, df: DataFrame) -> Iterator[DataFrame]:
+        """``df`` stored once, for as long as the block runs."""
+        name = self.write(df, "staged")
         try:
-            out.write(bytearray(text.encode("utf-8")))
+            yield self.spark.table(name)
         finally:
-            out.close()
+            self.drop(name)
 
-    def delete(self, path: str) -> None:
-        self._fs(path).delete(self._path(path), True)
 
-    def qualify(self, path: str) -> str:
-        p = self._path(path)
-        return str(p.getFileSystem(self._conf).makeQualified(p))
+class StoredTable:
+    """One published table of a :class:`TableStore`."""
 
-
-@dataclass
-class Version:
-    number: int
-    paths: list[str]
-    schema: T.StructType
-    ledger: list[str]
-    info: dict
-    #: Per stream, its last applied micro-batch and the folder that batch added.
-    streams: dict
-
-
-class VersionedTable:
-    """One table of a :class:`TableStore`."""
-
-    def __init__(self, spark: SparkSession, root: str, name: str):
-        self.spark = spark
-        self.name = name
-        self.location = f"{root.rstrip('/')}/{name}"
-        self._fs = _FileSystem(spark)
+    def __init__(self, store: TableStore, name: str):
+        self.store, self.spark, self.name = store, store.spark, name
+        self.view = f"{store.namespace}.{name}"
 
     # Reading ----------------------------------------------------------------
 
-    def _manifest_dir(self) -> str:
-        return f"{self.location}/{MANIFESTS}"
-
-    def versions(self) -> list[int]:
-        names = self._fs.list_names(self._manifest_dir())
-        return sorted(int(n.split(".")[0]) for n in names if n.endswith(".json"))
-
     def exists(self) -> bool:
-        return bool(self.versions())
-
-    def current(self) -> Version | None:
-        versions = self.versions()
-        return self.version(versions[-1]) if versions else None
-
-    def version(self, number: int) -> Version:
-        text = self._fs.read_text(f"{self._manifest_dir()}/{number:020d}.json")
-        doc = json.loads(text)
-        return Version(number, doc["paths"], T.StructType.fromJson(doc["schema"]),
-                       doc.get("ledger", []), doc.get("info", {}), doc.get("streams", {}))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version (default: the live one)."""
-        v = self.current() if version is None else self.version(version)
-        if v is None:
-            raise FileNotFoundError(f"table {self.name} has no published version")
-        return self._read_paths(v.paths, v.schema)
-
-    def _read_paths(self, paths: Sequence[str], schema: T.StructType) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def read_ledger(self) -> DataFrame | None:
-        v = self.current()
-        if v is None or not v.ledger:
-            return None
-        return self.spark.read.parquet(*v.ledger)
-
-    # Writing ----------------------------------------------------------------
-
-    def stage(self, df: DataFrame) -> str:
-        """Write rows to a fresh folder that no manifest names yet."""
-        path = self.new_data_path()
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        return self.spark.catalog.tableExists(self.view)
 
-    def path_exists(self, path: str) -> bool:
-        return self._fs.exists(path)
+    def read(self) -> DataFrame:
+        """The live rows."""
+        return self.spark.table(self.view)
 
-    def new_data_path(self) -> str:
-        """A fresh folder for rows that a later commit will name."""
-        return f"{self.location}/{DATA}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    def properties(self) -> dict[str, str]:
+        if not self.exists():
+            return {}
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.view}").collect()}
 
-    def read_staged(self, path: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path)
-
-    def discard(self, path: str) -> None:
-        """Delete a staged folder written by this process."""
-        if path.startswith(f"{self.location}/{DATA}/"):
-            self._fs.delete(path)
+    def rows(self) -> DataFrame:
+        """The live rows with the partition columns, which readers don't see."""
+        name = self.properties().get(ROWS)
+        return self.spark.table(name) if name else self.read()
 
     def applied(self, stream: str, batch_id: int) -> bool:
         """Whether the table already holds a micro-batch of a stream."""
-        current = self.current()
-        return current is not None and current.streams.get(stream, {}).get("batch", -1) >= batch_id
+        return int(self.properties().get(f"stream.{stream}", -1)) >= batch_id
 
-    def commit(self, paths: Sequence[str], schema: T.StructType, ledger: Sequence[str] | None = None,
-               info: dict | None = None, streams: dict | None = None) -> int:
-        """Publish a version naming ``paths``; returns its number.
+    # Writing ----------------------------------------------------------------
 
-        What each stream has applied is carried over from the live version, whoever commits.
-        """
-        current = self.current()
-        number = (current.number + 1) if current else 1
-        doc = {
-            "paths": list(paths),
-            "schema": json.loads(schema.json()),
-            "ledger": list(ledger if ledger is not None else (current.ledger if current else [])),
-            "info": {"committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), **(info or {})},
-            "streams": {**(current.streams if current else {}), **(streams or {})},
-        }
-        self._fs.create_text(f"{self._manifest_dir()}/{number:020d}.json", json.dumps(doc))
-        return number
-
-    def initialize(self, paths: Sequence[str], schema: T.StructType, info: dict | None = None) -> bool:
-        """Create the table from existing Parquet data when it has no version yet."""
-        if self.exists():
-            return False
-        qualified = [self._fs.qualify(p) for p in paths]
-        self.commit(qualified, schema, ledger=[], info={"initialized_from": qualified, **(info or {})})
-        return True
-
-    def replace(self, df: DataFrame, ledger_rows: DataFrame | None = None, info: dict | None = None,
-                batch: tuple[str, int] | None = None) -> int:
-        """Publish ``df`` as the whole table."""
-        path = self.stage(df)
-        try:
-            ledger = self._extend_ledger(ledger_rows)
-            return self.commit([path], df.schema, ledger, info, _marker(batch, path))
-        except Exception:
-            self.discard(path)
-            raise
+    def _publish(self, select: str, properties: dict) -> None:
+        """Point the view at other rows. What each stream has applied is carried over."""
+        kept = {k: v for k, v in self.properties().items() if k.startswith("stream.")}
+        listed = ", ".join(f"{_quoted(k)} = {_quoted(v)}" for k, v in {**kept, **properties}.items())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} TBLPROPERTIES ({listed}) AS {select}")
 
-    def append(self, df: DataFrame, ledger_rows: DataFrame | None = None, info: dict | None = None,
-               batch: tuple[str, int] | None = None) -> int:
-        """Publish the live rows plus ``df`` without rewriting the live rows.
+    def _publish_table(self, name: str, columns: Sequence[str], properties: dict) -> None:
+        listed = ", ".join(f"`{c}`" for c in columns)
+        self._publish(f"SELECT {listed} FROM {name}", {ROWS: name, **properties})
 
-        ``batch`` names the stream and micro-batch that ``df`` comes from, if any.
-        """
-        current = self.current()
-        if current is None:
-            return self.replace(df, ledger_rows, info, batch)
-        path = self.stage(df)
-        try:
-            ledger = self._extend_ledger(ledger_rows)
-            return self.commit([*current.paths, path], current.schema, ledger, info, _marker(batch, path))
-        except Exception:
-            self.discard(path)
-            raise
+    def link(self, paths: Sequence[str]) -> None:
+        """Publish existing Parquet data as it lies, without copying it."""
+        self._publish(" UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths), {"linked": "true"})
+
+    def replace(self, df: DataFrame, partition_by: dict[str, str] | None = None, buckets: int = 0,
+                properties: dict | None = None) -> None:
+        """Publish ``df`` as the whole table.
 
-    def record(self, ledger_rows: DataFrame, info: dict | None = None) -> int:
-        """Publish the same rows with more ledger entries (e.g. runs that inserted nothing)."""
-        current = self.current()
-        ledger = self._extend_ledger(ledger_rows)
-        return self.commit(current.paths, current.schema, ledger, info)
-
-    def _extend_ledger(self, ledger_rows: DataFrame | None) -> list[str] | None:
-        current = self.current()
-        previous = current.ledger if current else []
-        if ledger_rows is None:
-            return previous
-        path = f"{self.location}/{LEDGER}/{uuid.uuid4().hex[:16]}"
-        ledger_rows.write.mode("errorifexists").parquet(path)
-        return [*previous, path]
-
-    def write_audit_publish(self, df: DataFrame, audit_fn: Callable[[DataFrame], DataFrame],
-                            info: dict | None = None) -> list:
+        ``partition_by`` maps partition columns to the SQL that derives them from a row; later
+        writers need not know them. With ``buckets`` the rows are bucketed and sorted by symbol and
+        date: tables with as many buckets are joined on that key where they lie.
+        """
+        derived = partition_by or {}
+        rows = df.withColumns({name: F.expr(sql) for name, sql in derived.items()}) if derived else df
+        if derived:
+            rows = rows.hint("rebalance", *[F.col(name) for name in derived])
+        if buckets:
+            rows = rows.repartition(buckets, *KEY)
+        name = self.store.write(rows, self.name, list(derived), buckets)
+        self._publish_table(name, df.columns, {**{PARTITION + n: sql for n, sql in derived.items()}, **(properties or {})})
+
+    def append(self, df: DataFrame, properties: dict | None = None) -> None:
+        """Add rows to the live table. Linked data is copied first and stays as it is."""
+        found = self.properties()
+        if not found:
+            return self.replace(df, properties=properties)
+        if ROWS not in found:
+            self.replace(self.read())
+        return self._insert(df, properties)
+
+    def overwrite_partitions(self, df: DataFrame, properties: dict | None = None) -> None:
+        """Replace the partitions that ``df`` has rows for, and no others."""
+        self._insert(df, properties, overwrite=True)
+
+    def _insert(self, df: DataFrame, properties: dict | None, overwrite: bool = False) -> None:
+        found = self.properties()
+        derived = {k.removeprefix(PARTITION): F.expr(sql) for k, sql in found.items() if k.startswith(PARTITION)}
+        rows = df.withColumns(derived) if derived else df
+        rows.select(*self.rows().columns).write.insertInto(found[ROWS], overwrite=overwrite)
+        # The rows of a stream's micro-batch are written by a session of its own.
+        self.spark.catalog.refreshTable(found[ROWS])
+        self.note(properties or {})
+
+    def note(self, properties: dict) -> None:
+        """Set properties of the live table."""
+        if properties:
+            listed = ", ".join(f"{_quoted(k)} = {_quoted(v)}" for k, v in properties.items())
+            self.spark.sql(f"ALTER VIEW {self.view} SET TBLPROPERTIES ({listed})")
+
+    def write_audit_publish(self, df: DataFrame, audit_fn: Callable[[DataFrame], DataFrame]) -> list:
         """Stage ``df``, audit the staged rows, publish only on a full pass.
 
         Returns the audit report rows.  On any failed check it raises
         :class:`AuditFailed`; if the audit itself errors, the error propagates.
-        In both cases the staged folder is deleted and the live table is
-        unchanged.  On a pass the staged folder becomes the live version
+        In both cases the staged table is dropped and the live table is
+        unchanged.  On a pass the staged table becomes the live one
         without being copied.
         """
-        path = self.stage(df)
+        name = self.store.write(df, self.name)
         try:
-            staged = self.read_staged(path, df.schema)
-            report = audit_fn(staged).collect()
+            report = audit_fn(self.spark.table(name)).collect()
             if any(not r["passed"] for r in report):
                 raise AuditFailed(self.name, report)
-            self.commit([path], df.schema, None, info)
+            self._publish_table(name, df.columns, {})
             return report
         except BaseException:
-            self.discard(path)
+            self.store.drop(name)
             raise
 
 
-def _marker(batch: tuple[str, int] | None, path: str) -> dict:
-    return {batch[0]: {"batch": batch[1], "path": path}} if batch else {}
-
-
-class TableStore:
-    """A folder of versioned tables (one namespace)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, self.root, name)
-
-    def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+def progress(stream: str, batch_id: int) -> dict[str, int]:
+    """The property that records a stream's last applied micro-batch."""
+    return {f"stream.{stream}": batch_id}
 
 
-def ledger_rows(runs: DataFrame, note: str = "") -> DataFrame:
-    """Ledger entries for the runs named by the column ``run_id``."""
+def run_entries(runs: DataFrame, note: str = "") -> DataFrame:
+    """Entries of the applied runs for those named by the column ``run_id``."""
     return runs.select("run_id", F.current_timestamp().alias("applied_at"), F.lit(note).alias("note"))
 
 

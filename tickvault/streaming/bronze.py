@@ -5,12 +5,12 @@ Bronze table insert-only (runs inside a batch in start order, as the batch
 job does).  ``stream_gold_indicators`` lands every decoded bar into Bronze
 and then recomputes Silver and Gold for the symbols the batch touched, over
 each such symbol's full history, so a late bar dated before later bars
-updates their indicators.  Gold is stored in hash buckets of the symbol; a
-micro-batch rewrites only the buckets of the symbols it touched.
+updates their indicators.  Gold is partitioned by a hash bucket of the symbol,
+and Spark overwrites only the partitions of the symbols that a micro-batch
+touched.
 
-Both record the last applied micro-batch in the table's manifest, and every later
-commit carries that record on, whoever makes it. A batch replayed after a failure
-is skipped: each batch is applied exactly once.
+Both note the last applied micro-batch with the table they write, and a batch
+replayed after a failure is skipped.
 """
 
 from __future__ import annotations
@@ -18,107 +18,96 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickvault.operators.clean import silver_bars
 from tickvault.operators.indicators import gold_indicators
 from tickvault.operators.merge import apply_runs
+from tickvault.plans.jobs import append_bronze, bronze_by_month
 from tickvault.schemas import BRONZE_COLUMNS, GOLD_COLUMNS
-from tickvault.sources.responses import decode_daily_bars
-from tickvault.sources.store import TableStore, VersionedTable
+from tickvault.sources.responses import batch_of, decode_daily_bars, decode_responses
+from tickvault.sources.store import StoredTable, TableStore, progress
 
 #: Bronze rows to a bucket of Gold, when the buckets are laid out.
 ROWS_PER_BUCKET = 5_000_000
 GOLD_STREAM = "gold"
-BUCKET = "_bucket"
+BUCKET = "bucket"
 
 
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
-def stream_bronze_merge(responses: DataFrame, fetch_runs: DataFrame, bronze: VersionedTable,
+def stream_bronze_merge(responses: DataFrame, fetch_runs: DataFrame, bronze: StoredTable,
                         checkpoint_dir: str, available_now: bool = True,
                         stream: str = "daily") -> StreamingQuery:
     """Insert-only merge of each micro-batch's daily bars into ``bronze``."""
-    runs = fetch_runs.select("run_id", "job", "started_at")
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         if bronze.applied(stream, batch_id):
             return
-        bars = (decode_daily_bars(batch, carry=("run_id",))
-                .join(runs, "run_id", "left")
-                .withColumn("ingested_at", F.col("started_at")))
-        mode, rows = apply_runs(bronze.read(), bars.select(*BRONZE_COLUMNS, "run_id", "job", "started_at"),
-                                last_compaction=None, compacting_jobs=())
-        bronze.append(rows, info={"mode": mode}, batch=(stream, batch_id))
+        with bronze.store.staged(batch_of(fetch_runs, decode_responses(batch), keep_run=True)) as bars:
+            _, rows = apply_runs(bronze_by_month(bronze), bars, compacting_jobs=())
+            append_bronze(bronze, rows, progress(stream, batch_id))
 
     writer = responses.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()
 
 
-def _bucket_of(symbol, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(symbol), F.lit(buckets))
+def _bucket_of_symbol(buckets: int) -> str:
+    return f"CAST(pmod(xxhash64(symbol), {buckets}) AS INT)"
 
 
-def refresh_gold(spark: SparkSession, bronze: DataFrame, gold: VersionedTable, symbols: DataFrame,
-                 batch_id: int, clock: dt.datetime | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
-    """Recompute Gold for ``symbols`` (a one-column DataFrame) and publish it,
-    rewriting only the buckets those symbols hash to.
+def refresh_gold(bronze: DataFrame, gold: StoredTable, symbols: DataFrame, batch_id: int,
+                 clock: dt.datetime | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
+    """Recompute Gold for ``symbols`` (a one-column DataFrame) and overwrite the buckets they
+    hash to.
 
     The number of buckets is set from Bronze's size when Gold has no buckets yet: at the start,
-    or after another job replaced the table. All rows are then laid out anew. A bucket is written
-    by as many tasks as its size asks for.
+    or after another job replaced the table. All rows are then laid out anew.
     """
-    current = gold.current()
-    layout = dict(current.info.get("buckets", {})) if current else {}
-    count = current.info["bucket_count"] if layout else max(1, math.ceil(bronze.count() / rows_per_bucket))
-    touched = symbols.select("symbol").distinct().withColumn(BUCKET, _bucket_of(F.col("symbol"), count))
-    buckets = {str(r[BUCKET]) for r in touched.select(BUCKET).distinct().collect()}
-    fresh_silver = silver_bars(bronze.join(touched.select("symbol"), "symbol", "left_semi"), clock)
-    fresh = gold_indicators(fresh_silver).select(*GOLD_COLUMNS)
-    rewritten = [path for bucket, path in layout.items() if bucket in buckets] if layout else (current.paths if current else [])
-    if rewritten:
-        carried = (spark.read.schema(fresh.schema).parquet(*rewritten)
-                   .join(touched.select("symbol"), "symbol", "left_anti"))
-        fresh = fresh.unionByName(carried)
-    out_dir = gold.new_data_path()
-    (fresh.withColumn(BUCKET, _bucket_of(F.col("symbol"), count))
-     .hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(out_dir))
-    parts = {str(n): f"{out_dir}/{BUCKET}={n}" for n in range(count)}
-    layout = {n: path for n, path in layout.items() if n not in buckets}
-    layout |= {n: path for n, path in parts.items() if n not in layout and gold.path_exists(path)}
-    gold.commit(sorted(layout.values()), fresh.schema, None, {"buckets": layout, "bucket_count": count},
-                {GOLD_STREAM: {"batch": batch_id}})
-
-
-def stream_gold_indicators(spark: SparkSession, responses: DataFrame, store: TableStore,
-                           checkpoint_dir: str, available_now: bool = True,
-                           clock: dt.datetime | None = None) -> StreamingQuery:
+    count = int(gold.properties().get("buckets", 0))
+    laid_out = count > 0
+    count = count or max(1, math.ceil(bronze.count() / rows_per_bucket))
+    touched = symbols.select("symbol").distinct()
+    fresh = gold_indicators(silver_bars(bronze.join(touched, "symbol", "left_semi"), clock)).select(*GOLD_COLUMNS)
+    if gold.exists():
+        kept = gold.rows()
+        if laid_out:
+            # At most one number per bucket.
+            buckets = touched.select(F.expr(_bucket_of_symbol(count)).alias(BUCKET)).distinct().collect()
+            kept = kept.where(F.col(BUCKET).isin([r[BUCKET] for r in buckets]))
+        fresh = fresh.unionByName(kept.select(*GOLD_COLUMNS).join(touched, "symbol", "left_anti"))
+    done = progress(GOLD_STREAM, batch_id)
+    if laid_out:
+        gold.overwrite_partitions(fresh, done)
+    else:
+        gold.replace(fresh, partition_by={BUCKET: _bucket_of_symbol(count)}, properties={"buckets": count, **done})
+
+
+def stream_gold_indicators(responses: DataFrame, store: TableStore, checkpoint_dir: str,
+                           available_now: bool = True, clock: dt.datetime | None = None) -> StreamingQuery:
     """Land each micro-batch's daily bars (``ingested_at`` = ``fetched_at``)
     into the store's ``bronze`` table, then refresh ``gold`` for the symbols
     the batch touched."""
     bronze, gold = store.table("bronze"), store.table("gold")
 
     def land_and_refresh(batch: DataFrame, batch_id: int) -> None:
-        if not bronze.applied(GOLD_STREAM, batch_id):
-            bars = (decode_daily_bars(batch, carry=("fetched_at",))
-                    .withColumn("ingested_at", F.col("fetched_at")).select(*BRONZE_COLUMNS))
-            bronze.append(bars, batch=(GOLD_STREAM, batch_id))
         if gold.applied(GOLD_STREAM, batch_id):
             return
-        landed = bronze.current()
-        new_bars = spark.read.schema(landed.schema).parquet(landed.streams[GOLD_STREAM]["path"])
-        refresh_gold(spark, bronze.read(), gold, new_bars.select("symbol"), batch_id, clock)
+        bars = decode_daily_bars(batch, carry=("fetched_at",)).withColumn("ingested_at", F.col("fetched_at"))
+        with store.staged(bars.select(*BRONZE_COLUMNS)) as bars:
+            if not bronze.applied(GOLD_STREAM, batch_id):
+                append_bronze(bronze, bars, progress(GOLD_STREAM, batch_id))
+            refresh_gold(bronze.read(), gold, bars, batch_id, clock)
 
     writer = responses.writeStream.foreachBatch(land_and_refresh).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()
 
 
-def initialize_gold(spark: SparkSession, store: TableStore, clock: dt.datetime | None = None,
+def initialize_gold(store: TableStore, clock: dt.datetime | None = None,
                     rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
     """Build the bucketed Gold from the whole Bronze table once."""
     bronze = store.table("bronze").read()
-    refresh_gold(spark, bronze, store.table("gold"), bronze.select("symbol"), -1, clock, rows_per_bucket)
+    refresh_gold(bronze, store.table("gold"), bronze, -1, clock, rows_per_bucket)

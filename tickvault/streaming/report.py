@@ -3,7 +3,7 @@
 Per ``(run_id, symbol)`` the streaming aggregation keeps counts, whether any
 response was usable, and the reason of the latest response, so a pair first
 reported as ``error`` becomes ``fetched`` when a usable retry lands.  Each
-micro-batch's changed pairs are appended to a versioned table tagged with
+micro-batch's changed pairs are appended to a stored table tagged with
 the batch id (a replayed batch is skipped); readers take the newest row per
 pair.  State grows with the number of pairs, not with the responses.
 """
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickvault.operators.clean import latest_per_key
 from tickvault.sources.responses import decode_responses, response_outcomes
-from tickvault.sources.store import VersionedTable
+from tickvault.sources.store import StoredTable, progress
 
 REPORT_COLUMNS = ["run_id", "symbol", "job", "responses", "outcome", "bars", "zero_close_bars"]
 STREAM = "report"
@@ -34,7 +34,7 @@ def pair_state(outcomes: DataFrame) -> DataFrame:
 
 
 def stream_ingest_report(daily: DataFrame, ranged: DataFrame, fetch_runs: DataFrame,
-                         table: VersionedTable, checkpoint_dir: str,
+                         table: StoredTable, checkpoint_dir: str,
                          available_now: bool = True) -> StreamingQuery:
     """Keep ``table`` (read it with :func:`read_report`) up to date."""
     state = pair_state(response_outcomes(decode_responses(daily, ranged)))
@@ -48,7 +48,7 @@ def stream_ingest_report(daily: DataFrame, ranged: DataFrame, fetch_runs: DataFr
             F.when(F.col("any_usable") == 1, F.lit("fetched")).otherwise(F.col("latest_reason"))
             .alias("outcome"),
             "bars", "zero_close_bars", F.lit(batch_id).cast("long").alias("batch_id"))
-        table.append(rows, batch=(STREAM, batch_id))
+        table.append(rows, progress(STREAM, batch_id))
 
     writer = (state.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint_dir))
@@ -56,6 +56,6 @@ def stream_ingest_report(daily: DataFrame, ranged: DataFrame, fetch_runs: DataFr
     return writer.start()
 
 
-def read_report(table: VersionedTable) -> DataFrame:
+def read_report(table: StoredTable) -> DataFrame:
     """The report: the newest row of each pair."""
     return latest_per_key(table.read(), ("run_id", "symbol"), "batch_id").select(*REPORT_COLUMNS)
