@@ -136,3 +136,21 @@ def test_gold_leaves_every_silver_column_as_it_was(spark):
 
 def test_gold_of_no_bars_is_empty(spark):
     assert I.gold_indicators(silver_frame(spark, [1.0]).where("false")).count() == 0
+
+
+def test_extending_gold_equals_a_full_rebuild(spark):
+    rng = random.Random(13)
+    series = {"AAA": [30 + rng.gauss(0, 1) for _ in range(90)], "BBB": [5.0] * 70, "CCC": [1.0, 2.0, 3.0]}
+    silver = None
+    for symbol, closes in series.items():
+        part = silver_frame(spark, closes, symbol)
+        silver = part if silver is None else silver.unionByName(part)
+    whole = {(r["symbol"], r["date"]): r for r in I.gold_indicators(silver).collect()}
+    for cut in (dt.date(2026, 1, 6), dt.date(2026, 3, 10)):
+        gold = I.gold_indicators(silver.where(F.col("date") <= cut))
+        longer = I.extend_gold(gold, silver.where(F.col("date") > cut)).collect()
+        assert len(longer) == len([1 for _, day in whole if day > cut])
+        for row in longer:
+            expected = whole[row["symbol"], row["date"]]
+            for name, value in row.asDict().items():
+                assert value == expected[name] or value == pytest.approx(expected[name], rel=1e-12, abs=1e-12), name

@@ -24,6 +24,8 @@ from tickvault.schemas import GOLD_COLUMNS
 #: Spreads (fast minus slow average) within this fraction of the price scale
 #: are exact ties: equal in exact arithmetic, different only by rounding.
 TIE_TOLERANCE = 1e-9
+#: Before the span (or ``signal``): helper columns with an average to continue from.
+START = "_start_"
 
 
 def series_window(key: str = "symbol", time: str = "date"):
@@ -135,6 +137,8 @@ def _recurrence_fn(key: str, column: str, ema_spans, macd_spans, out_names, prev
     batch runs pandas' grouped exponential smoothing (one vectorised call per
     series for all symbols of the batch); the last value of each series is
     carried into the next batch and seeds the continuation of the same symbol.
+    A row with a value in a ``START`` column starts from that average instead of
+    from its own price.
     A closure, so that it pickles by value and workers need only pandas.
     """
     fast, slow, signal = macd_spans if macd_spans else (None, None, None)
@@ -163,14 +167,21 @@ def _recurrence_fn(key: str, column: str, ema_spans, macd_spans, out_names, prev
             first_key, last_key = (keys[0].as_py(),), (keys[-1].as_py(),)
             cont = carry_key == first_key
             seed = (lambda name: carry.get(name)) if cont else (lambda name: None)
+
+            def started(values, name):
+                if START + name not in names:
+                    return values
+                known = batch.column(names.index(START + name)).to_numpy(zero_copy_only=False)
+                return np.where(np.isnan(known), values, known)
+
             series = {}
             for span in sorted(set(ema_spans) | ({fast, slow} if macd_spans else set())):
-                series[span] = smooth(values, groups, span, seed(("ema", span)))
+                series[span] = smooth(started(values, str(span)), groups, span, seed(("ema", span)))
             new = {out_names["ema"][span]: series[span] for span in ema_spans}
             last = {("ema", span): series[span][-1] for span in series}
             if macd_spans:
                 line = series[fast] - series[slow]
-                sig = smooth(line, groups, signal, seed("signal"))
+                sig = smooth(started(line, "signal"), groups, signal, seed("signal"))
                 hist = line - sig
                 new |= {out_names["macd_line"]: line, out_names["macd_signal"]: sig,
                         out_names["macd_histogram"]: hist}
@@ -258,6 +269,42 @@ def gold_indicators(silver: DataFrame, sma_periods=(20, 50), ema_spans=(12, 26),
     row's SMA and MACD spreads (helper columns for the crossover signals), so
     that signals computed in the same plan need no second shuffle.
     """
+    windows = _windowed(silver, sma_periods, rsi_period, bb_period, bb_std_dev, column, key, time)
+    if with_prev_spreads and len(sma_periods) >= 2:
+        fast_sma, slow_sma = (F.col(f"sma_{p}") for p in sma_periods[:2])
+        spread = F.when(F.abs(fast_sma - slow_sma) <= F.lit(TIE_TOLERANCE) * F.abs(F.col(column)),
+                        F.lit(0.0)).otherwise(fast_sma - slow_sma)
+        windows = windows.withColumn(PREV_SMA_SPREAD, F.lag(spread).over(series_window(key, time)))
+    gold = ema_and_macd(windows, ema_spans, macd_spans, column, key, time,
+                        prev_spread=PREV_MACD_SPREAD if with_prev_spreads else None, clustered=True)
+    ordered = [c for c in GOLD_COLUMNS if c in gold.columns]
+    extra = [c for c in gold.columns if c not in ordered]
+    return gold.select(*ordered, *extra)
+
+
+def extend_gold(gold: DataFrame, silver: DataFrame, sma_periods=(20, 50), ema_spans=(12, 26), rsi_period: int = 14,
+                macd_spans=(12, 26, 9), bb_period: int = 20) -> DataFrame:
+    """Gold rows for the Silver rows that follow the last Gold row of their symbol.
+
+    They equal those of a full rebuild: the windows need no more than the last rows of Gold, and
+    the averages continue from its last row.
+    """
+    known = [c for c in silver.columns if c in gold.columns]
+    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("date").desc()))
+    reach = max(*sma_periods, rsi_period + 1, bb_period)
+    starts = {START + str(span): F.col(f"ema_{span}") for span in {*ema_spans, *macd_spans[:2]}}
+    starts[START + "signal"] = F.col("macd_signal")
+    tail = gold.withColumn("_age", age).where(F.col("_age") <= reach)
+    tail = tail.select(*known, "_age", *[F.when(F.col("_age") == 1, c).alias(n) for n, c in starts.items()])
+    rows = tail.unionByName(silver.select(*known, F.lit(0).alias("_age")), allowMissingColumns=True)
+    windows = _windowed(rows, sma_periods, rsi_period, bb_period).where(F.col("_age") <= 1)
+    return (ema_and_macd(windows, ema_spans, macd_spans, clustered=True).where(F.col("_age") == 0)
+            .select(*gold.columns))
+
+
+def _windowed(silver: DataFrame, sma_periods=(20, 50), rsi_period: int = 14, bb_period: int = 20,
+              bb_std_dev: float = 2.0, column: str = "close", key: str = "symbol", time: str = "date") -> DataFrame:
+    """The rows with every indicator that is a window aggregate."""
     x = F.col(column)
     w = series_window(key, time)
     prev = F.lag(x).over(w)
@@ -293,14 +340,4 @@ def gold_indicators(silver: DataFrame, sma_periods=(20, 50), ema_spans=(12, 26),
         "bb_lower": mean[bb_period] - width,
     })
     helpers = [c for c in windows.columns if c.startswith("_") and c not in silver.columns]
-    windows = windows.drop(*helpers)
-    if with_prev_spreads and len(sma_periods) >= 2:
-        fast_sma, slow_sma = (F.col(f"sma_{p}") for p in sma_periods[:2])
-        spread = F.when(F.abs(fast_sma - slow_sma) <= F.lit(TIE_TOLERANCE) * F.abs(F.col(column)),
-                        F.lit(0.0)).otherwise(fast_sma - slow_sma)
-        windows = windows.withColumn(PREV_SMA_SPREAD, F.lag(spread).over(w))
-    gold = ema_and_macd(windows, ema_spans, macd_spans, column, key, time,
-                        prev_spread=PREV_MACD_SPREAD if with_prev_spreads else None, clustered=True)
-    ordered = [c for c in GOLD_COLUMNS if c in gold.columns]
-    extra = [c for c in gold.columns if c not in ordered]
-    return gold.select(*ordered, *extra)
+    return windows.drop(*helpers)

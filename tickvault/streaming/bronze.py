@@ -3,11 +3,11 @@
 ``stream_bronze_merge`` merges each micro-batch's decoded bars into the
 Bronze table insert-only (runs inside a batch in start order, as the batch
 job does).  ``stream_gold_indicators`` lands every decoded bar into Bronze
-and then recomputes Silver and Gold for the symbols the batch touched, over
-each such symbol's full history, so a late bar dated before later bars
-updates their indicators.  Gold is partitioned by a hash bucket of the symbol,
-and Spark overwrites only the partitions of the symbols that a micro-batch
-touched.
+and then brings Gold up to date: a bar at the end of its symbol's series
+continues from the last Gold row, and a late bar has the symbol computed anew
+over its full history, since it changes all later indicators.  Gold is
+partitioned by a hash bucket of the symbol, and Spark overwrites only the
+partitions of the symbols that a micro-batch touched.
 
 Both note the last applied micro-batch with the table they write, and a batch
 replayed after a failure is skipped.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickvault.operators.clean import silver_bars
-from tickvault.operators.indicators import gold_indicators
+from tickvault.operators.indicators import extend_gold, gold_indicators
 from tickvault.operators.merge import apply_runs
 from tickvault.plans.jobs import append_bronze, bronze_by_month
 from tickvault.schemas import BRONZE_COLUMNS, GOLD_COLUMNS
@@ -59,31 +59,42 @@ def _bucket_of_symbol(buckets: int) -> str:
     return f"CAST(pmod(xxhash64(symbol), {buckets}) AS INT)"
 
 
-def refresh_gold(bronze: DataFrame, gold: StoredTable, symbols: DataFrame, batch_id: int,
+def refresh_gold(bronze: DataFrame, gold: StoredTable, bars: DataFrame, batch_id: int,
                  clock: dt.datetime | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
-    """Recompute Gold for ``symbols`` (a one-column DataFrame) and overwrite the buckets they
-    hash to.
+    """Bring Gold up to date with new ``bars``, which Bronze holds already, and overwrite the
+    buckets that their symbols hash to.
 
-    The number of buckets is set from Bronze's size when Gold has no buckets yet: at the start,
-    or after another job replaced the table. All rows are then laid out anew.
+    Bars that follow the last row of their symbol extend its series. A symbol with a bar before
+    that, or a new one, is computed anew over its full history. The number of buckets is set from
+    Bronze's size when Gold has no buckets yet: at the start, or after another job replaced the
+    table. All rows are then laid out anew.
     """
     count = int(gold.properties().get("buckets", 0))
     laid_out = count > 0
     count = count or max(1, math.ceil(bronze.count() / rows_per_bucket))
-    touched = symbols.select("symbol").distinct()
-    fresh = gold_indicators(silver_bars(bronze.join(touched, "symbol", "left_semi"), clock)).select(*GOLD_COLUMNS)
-    if gold.exists():
-        kept = gold.rows()
-        if laid_out:
-            # At most one number per bucket.
-            buckets = touched.select(F.expr(_bucket_of_symbol(count)).alias(BUCKET)).distinct().collect()
-            kept = kept.where(F.col(BUCKET).isin([r[BUCKET] for r in buckets]))
-        fresh = fresh.unionByName(kept.select(*GOLD_COLUMNS).join(touched, "symbol", "left_anti"))
     done = progress(GOLD_STREAM, batch_id)
+    touched = bars.select("symbol").distinct()
+    if not gold.exists():
+        fresh = gold_indicators(silver_bars(bronze, clock)).select(*GOLD_COLUMNS)
+        return gold.replace(fresh, partition_by={BUCKET: _bucket_of_symbol(count)}, properties={"buckets": count, **done})
+    kept = gold.rows()
     if laid_out:
-        gold.overwrite_partitions(fresh, done)
-    else:
-        gold.replace(fresh, partition_by={BUCKET: _bucket_of_symbol(count)}, properties={"buckets": count, **done})
+        # At most one number per bucket.
+        buckets = touched.select(F.expr(_bucket_of_symbol(count)).alias(BUCKET)).distinct().collect()
+        kept = kept.where(F.col(BUCKET).isin([r[BUCKET] for r in buckets]))
+    kept = kept.select(*GOLD_COLUMNS)
+    silver = silver_bars(bars, clock)
+    ends = kept.groupBy("symbol").agg(F.max("date").alias("last"))
+    ahead = silver.groupBy("symbol").agg(F.min("date").alias("first")).join(ends, "symbol").where("first > last")
+    with gold.store.staged(ahead.select("symbol")) as ahead:
+        renewed = touched.join(ahead, "symbol", "left_anti")
+        anew = gold_indicators(silver_bars(bronze.join(renewed, "symbol", "left_semi"), clock)).select(*GOLD_COLUMNS)
+        longer = extend_gold(kept.join(ahead, "symbol", "left_semi"), silver.join(ahead, "symbol", "left_semi"))
+        rows = kept.join(renewed, "symbol", "left_anti").unionByName(anew).unionByName(longer)
+        if laid_out:
+            gold.overwrite_partitions(rows, done)
+        else:
+            gold.replace(rows, partition_by={BUCKET: _bucket_of_symbol(count)}, properties={"buckets": count, **done})
 
 
 def stream_gold_indicators(responses: DataFrame, store: TableStore, checkpoint_dir: str,
