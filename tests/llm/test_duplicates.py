@@ -84,6 +84,36 @@ def test_crowded_fingerprints_take_the_exact_way(spark):
     assert {(r["node"], r["root"]) for r in found} == {(0, 0), (3, 0), (15, 0), (1 << 40, 0), (-1, -2), (-2, -2)}
 
 
+def test_crowded_shards_are_divided_by_further_trees(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    points = rng.integers(0, 2**63, 3000).astype(np.uint64)
+    close = points[:300] ^ (np.uint64(3) << rng.integers(0, 62, 300).astype(np.uint64))
+    dense = points[0] ^ np.arange(256, dtype=np.uint64)
+    prints = np.unique(np.concatenate([points, close, dense]))
+    monkeypatch.setattr(simhash, "SHARD_ROWS", 200)
+    monkeypatch.setattr(simhash, "LEAF_SAMPLE", 8)
+    monkeypatch.setattr(simhash, "TREE_SAMPLE", 100)
+    left = []
+    neighbours = simhash._neighbour_links
+    monkeypatch.setattr(simhash, "_neighbour_links", lambda rest: left.append(rest) or neighbours(rest))
+    frame = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "fp long")
+    links = simhash.link_fingerprints(frame).toPandas().to_numpy(np.int64).view(np.uint64)
+    label = {int(p): i for i, p in enumerate(prints)}
+    near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 2
+    assert near[[label[int(a)] for a in links[:, 0]], [label[int(b)] for b in links[:, 1]]].mean() > 0.2
+    roots = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(
+        [tuple(map(int, link)) for link in links.view(np.int64)], "a long, b long")).collect()}
+    group = np.arange(len(prints))
+    while (now := np.array([group[row].min() for row in near])).tolist() != group.tolist():
+        group = now
+    found = {}
+    for p, g in zip(prints.view(np.int64).tolist(), group):
+        found.setdefault(g, set()).add(roots.get(p, p))
+    assert all(len(r) == 1 for r in found.values()) and len(set.union(*found.values())) == len(found)
+    # Only the fingerprints that lie too close together leave the trees.
+    assert len(left) > 1 and sum(rest.count() for rest in left) < 0.2 * len(prints)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["root"] for r in connected_components(edges).collect()}

@@ -165,3 +165,11 @@ def test_short_items_are_found(spark):
     benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
     got = {r["doc_id"]: r["item"] for r in decontaminate.find_leaks(documents(spark, [*texts, "start end"]), benchmark).collect()}
     assert got == dict(enumerate(items))
+
+
+def test_ordinary_speech_does_not_empty_the_corpus(spark):
+    rare = "five words nobody else says"
+    texts = [f"The {words(i, 30)}" for i in range(60)] + [f"the end {rare} of the text", None]
+    benchmark = spark.createDataFrame([(1, "The"), (2, rare), (3, words(3, 20))], "item_id long, text string")
+    kept = {r["doc_id"] for r in decontaminate.drop_leaks(documents(spark, texts), benchmark).collect()}
+    assert kept == set(range(62)) - {3, 60}

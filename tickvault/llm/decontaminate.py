@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.llm.columns import text_or_empty
-from tickvault.llm.keygate import build_gate, through_gate
+from tickvault.llm.keygate import build_gate, through_gate, without_ids
 from tickvault.session import checkpoint_root
 
 #: Word offsets that count, by the number of words from which an item uses them; the offsets left
@@ -25,6 +25,8 @@ SEED_MASKS = {1: ((0,),), 2: ((0, 1),), 6: ((0, 1, 2),), 16: ((0, 1, 3, 4, 5), (
 MIN_OVERLAP = 0.8
 #: So many consecutive words of an item count as a leak by themselves.
 PASSAGE_WORDS = 13
+#: An item shorter than such a passage is ordinary speech if more than this share of all documents holds it.
+COMMON_SHARE = 0.05
 #: How many places further on or back a word is looked for, after words were inserted or left out.
 MAX_DRIFT = 2
 
@@ -96,8 +98,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     that repeat an id are judged together. Clean documents are not returned.
 
     At the default overlap, items of any length keep a seed wherever their replaced words stand.
-    An item of a few words is also found where it is ordinary speech; leave such items out of
-    ``benchmark`` if that is not wanted.
+    An item of a few words is also found where it is ordinary speech; :func:`drop_leaks` tells
+    the two apart.
+    """
+    best = F.max(F.struct("_overlap", (-F.col("_item")).alias("_item")))
+    return (_held_items(docs, benchmark, id_col, text_col, item_id, item_text, min_overlap)
+            .groupBy("_doc").agg(F.count("*").alias("n_items"), best.alias("_best"))
+            .select(F.col("_doc").alias(id_col), "n_items", (-F.col("_best._item")).alias("item"),
+                    F.col("_best._overlap").alias("overlap")))
+
+
+def _held_items(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_id: str = "item_id",
+                item_text: str = "text", min_overlap: float = MIN_OVERLAP) -> DataFrame:
+    """``_doc``, ``_item`` and ``_overlap`` for every item that a document holds.
 
     The hits are written to the shared checkpoint folder, because two later steps read them.
     """
@@ -123,15 +136,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                       F.col("_item").eqNullSafe(F.col("_text_item")))
                 .join(suspects, F.col("_doc").eqNullSafe(F.col("_text_doc"))))
     leaks = compared.select("_doc", "_item", _leaked_share(min_overlap).alias("_overlap")).where("_overlap IS NOT NULL")
-    best = F.max(F.struct("_overlap", (-F.col("_item")).alias("_item")))
-    return (leaks.groupBy("_doc", "_item").agg(F.max("_overlap").alias("_overlap"))
-            .groupBy("_doc").agg(F.count("*").alias("n_items"), best.alias("_best"))
-            .select(F.col("_doc").alias(id_col), "n_items", (-F.col("_best._item")).alias("item"),
-                    F.col("_best._overlap").alias("overlap")))
+    return leaks.groupBy("_doc", "_item").agg(F.max("_overlap").alias("_overlap"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
-               text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows with a null id stay."""
-    leaks = find_leaks(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("_leaked"))
-    return docs.join(leaks, F.col(id_col) == F.col("_leaked"), "left_anti")
+               text_col: str = "text", common_share: float = COMMON_SHARE) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item; rows with a null id stay.
+
+    An item of fewer than ``PASSAGE_WORDS`` words that more than ``common_share`` of all documents
+    hold is ordinary speech, not a leak, and drops none of them.
+    """
+    held = _held_items(docs, benchmark, id_col, text_col).checkpoint()
+    short = (benchmark.groupBy(F.col("item_id").alias("_short"))
+             .agg(F.max(F.size(word_hashes("text"))).alias("_n")).where(F.col("_n") < PASSAGE_WORDS))
+    spread = held.groupBy(F.col("_item").alias("_common")).agg(F.count("*").alias("_docs"))
+    common = (spread.where(F.col("_docs") > common_share * docs.count())
+              .join(short, F.col("_common").eqNullSafe(F.col("_short")), "left_semi").select("_common"))
+    leaked = held.join(common, F.col("_item").eqNullSafe(F.col("_common")), "left_anti").select("_doc").distinct()
+    return without_ids(docs, id_col, leaked)

@@ -46,3 +46,16 @@ def mark_gate(
         .withColumn(mark, is_set)
         .drop("_gate_word", "_gate_bits")
     )
+
+
+def without_ids(df: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
+    """``df`` without the rows whose id is in ``dropped``, a stored one-column table.
+
+    Rows that the gate rules out stay where they are; only the others are joined with ``dropped``.
+    Rows with a null id stay.
+    """
+    dropped = dropped.toDF("_dropped").where("_dropped IS NOT NULL")
+    gate = build_gate(dropped.select(F.xxhash64("_dropped").alias("_key")), "_key")
+    marked = mark_gate(df.withColumn("_key", F.xxhash64(id_col)), "_key", gate, "_suspect").drop("_key")
+    suspects = marked.where("_suspect").join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    return marked.where("NOT _suspect").unionByName(suspects).drop("_suspect")

@@ -1,23 +1,26 @@
 """Near duplicates by SimHash fingerprints, linked through vantage-point trees.
 
-Documents are reduced to distinct 64-bit fingerprints first, so copies cost nothing later. A
-tree over a bounded sample cuts the fingerprints into shards that overlap at their borders
+Documents are reduced to distinct 64-bit fingerprints first, so copies cost nothing later. Trees
+over bounded samples cut the fingerprints into shards that overlap at their borders
 (see ``vantage_tree``); each shard is searched exactly by one task. Connected components over
 the links give every document its group.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.llm.columns import without
 from tickvault.llm.components import connected_components
+from tickvault.llm.keygate import without_ids
 from tickvault.llm.vantage_tree import build, close_links, route
 from tickvault.session import checkpoint_root
 
@@ -26,7 +29,9 @@ MAX_BITS = 2
 SEED = 42
 #: Fingerprints that the tree over shards is fitted on, at most.
 TREE_SAMPLE = 50_000
-#: Fingerprints that one task searches at most; larger shards take the exact way for the rest.
+#: Sampled fingerprints that a leaf of a tree needs at least.
+LEAF_SAMPLE = 32
+#: Fingerprints that one task searches at most; a larger shard is divided again.
 SHARD_ROWS = 100_000
 
 
@@ -76,32 +81,74 @@ def _neighbour_links(prints: DataFrame) -> DataFrame:
     return held.select(F.explode("fps").alias("a"), F.array_min("fps").alias("b")).where("a != b")
 
 
+def _sampled(share: float, salt: int) -> Column:
+    """True for about ``share`` of the fingerprints, always the same ones."""
+    return F.pmod(F.xxhash64("fp", F.lit(salt)), F.lit(1 << 30)) < int(share * (1 << 30))
+
+
 def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints (column ``fp``) at most
-    ``max_bits`` apart."""
-    sample = prints.orderBy(F.xxhash64("fp")).limit(TREE_SAMPLE).toPandas().fp.to_numpy(np.int64).view(np.uint64)
-    total = prints.count()
-    nodes = build(sample, max_bits, max(32, len(sample) * (SHARD_ROWS // 4) // max(total, 1)))
+    ``max_bits`` apart.
+
+    A tree over a sample cuts the fingerprints into shards. A shard of more than ``SHARD_ROWS`` is
+    cut again by a tree of its own, until every shard is small enough for one task or can't be
+    divided, because its fingerprints lie too close together. Those are linked through their
+    one-bit neighbours.
+    """
+    spark = prints.sparkSession
+    total = max(prints.count(), 1)
+    sample = prints.where(_sampled(TREE_SAMPLE / total, 0)).toPandas().fp.to_numpy(np.int64).view(np.uint64)
+    # Trees by shard, each with the number of its first leaf.
+    trees = {0: (build(sample, max_bits, max(LEAF_SAMPLE, len(sample) * (SHARD_ROWS // 4) // total)), 0)}
+    rows, links, level = prints.select("fp", F.lit(0).cast("long").alias("shard")), [], 0
 
+    def search(shard: pd.DataFrame) -> pd.DataFrame:
+        found = close_links(shard.fp.to_numpy(np.int64).view(np.uint64), max_bits).view(np.int64)
+        return pd.DataFrame({"a": found[:, 0], "b": found[:, 1]})
+
+    while trees:
+        level += 1
+        rows = rows.mapInPandas(_router(spark.sparkContext.broadcast(trees), max_bits), "fp long, shard long").checkpoint()
+        sizes = rows.groupBy(F.col("shard").alias("s")).agg(F.count("*").alias("n"))
+        sized = rows.join(sizes, F.col("shard") == F.col("s"))
+        links.append(sized.where(F.col("n") <= SHARD_ROWS).select("fp", "shard")
+                     .groupBy("shard").applyInPandas(search, "a long, b long"))
+        crowded = sized.where(F.col("n") > SHARD_ROWS)
+        # A quarter of SHARD_ROWS then has about as many sampled fingerprints as a leaf needs.
+        fitted = (crowded.where(_sampled(4 * LEAF_SAMPLE / SHARD_ROWS, level)).select("fp", "shard").groupBy("shard")
+                  .applyInPandas(_fit(max_bits, LEAF_SAMPLE), "shard long, tree binary, leaves long").toPandas())
+        divisible = fitted[fitted.leaves > 1]
+        starts = divisible.leaves.cumsum() - divisible.leaves
+        trees = {s: (pickle.loads(t), first) for s, t, first in zip(divisible.shard, divisible.tree, starts)}
+        divided = F.col("shard").isin([int(s) for s in trees])
+        whole = crowded.where(~divided).select("fp", "shard")
+        links.append(_neighbour_links(whole.select("fp").distinct()) if max_bits == 2
+                     else whole.groupBy("shard").applyInPandas(search, "a long, b long"))
+        rows = crowded.where(divided).select("fp", "shard")
+    return reduce(DataFrame.union, links)
+
+
+def _router(trees, max_bits: int):
+    """Send every fingerprint to the leaves of its shard's tree that it belongs to."""
     def to_shards(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            points = part.fp.to_numpy(np.int64)
-            at, leaf = route(points.view(np.uint64), nodes, max_bits)
-            yield pd.DataFrame({"fp": points[at], "shard": leaf})
+            for shard, rows in part.groupby("shard"):
+                nodes, first = trees.value[shard]
+                points = rows.fp.to_numpy(np.int64)
+                at, leaf = route(points.view(np.uint64), nodes, max_bits)
+                yield pd.DataFrame({"fp": points[at], "shard": first + leaf})
 
-    def search(shard: pd.DataFrame) -> pd.DataFrame:
-        links = close_links(shard.fp.to_numpy(np.int64).view(np.uint64), max_bits).view(np.int64)
-        return pd.DataFrame({"a": links[:, 0], "b": links[:, 1]})
+    return to_shards
+
+
+def _fit(max_bits: int, leaf_sample: int):
+    """Fit a tree on the sample of one shard."""
+    def fit(sample: pd.DataFrame) -> pd.DataFrame:
+        points = sample.fp.to_numpy(np.int64).view(np.uint64)
+        nodes = build(points, max_bits, leaf_sample)
+        return pd.DataFrame({"shard": sample.shard[:1], "tree": [pickle.dumps(nodes)], "leaves": [len(nodes) + 1]})
 
-    routed = prints.select("fp").mapInPandas(to_shards, "fp long, shard long").checkpoint()
-    if max_bits != 2:
-        return routed.groupBy("shard").applyInPandas(search, "a long, b long")
-    sizes = routed.groupBy(F.col("shard").alias("s")).count()
-    sized = routed.join(sizes, F.col("shard") == F.col("s"))
-    found = (sized.where(F.col("count") <= SHARD_ROWS).select("fp", "shard")
-             .groupBy("shard").applyInPandas(search, "a long, b long"))
-    crowded = sized.where(F.col("count") > SHARD_ROWS).select("fp").distinct()
-    return found.union(_neighbour_links(crowded))
+    return fit
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -129,5 +176,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one document of each group, the one with the smallest id; rows with a null
     id stay."""
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    return without_ids(docs, id_col, groups.where(F.col(id_col) != F.col("component_id")).select(id_col).checkpoint())
