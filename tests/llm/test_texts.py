@@ -173,3 +173,12 @@ def test_ordinary_speech_does_not_empty_the_corpus(spark):
     benchmark = spark.createDataFrame([(1, "The"), (2, rare), (3, words(3, 20))], "item_id long, text string")
     kept = {r["doc_id"] for r in decontaminate.drop_leaks(documents(spark, texts), benchmark).collect()}
     assert kept == set(range(62)) - {3, 60}
+
+
+def test_the_encoder_remembers_a_bounded_amount(bpe, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 50)
+    texts = ["x".join(f"{i * k}" for k in range(400)) for i in range(40)] + [words(i, 60) for i in range(20)]
+    for text in texts:
+        assert bpe.decode(bpe.encode(text)) == text.encode()
+        for cache in (bpe.parts, bpe.pieces):
+            assert len(cache) <= 50 and max(map(len, cache), default=0) <= byte_bpe.REMEMBERED_LENGTH

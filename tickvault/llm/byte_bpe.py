@@ -24,8 +24,10 @@ from tickvault.llm.columns import text_or_empty, without
 
 #: How texts are cut into pre-tokens before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pre-tokens, and parts between spaces, whose ids a worker remembers.
-REMEMBERED = 400_000
+#: Pre-tokens, and parts between spaces, whose ids a worker remembers, and their length at most.
+#: Together they bound what a worker holds, whatever the texts: usually to some 50 MB.
+REMEMBERED = 100_000
+REMEMBERED_LENGTH = 64
 _MASK = (1 << 64) - 1
 _STEP, _MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
@@ -143,12 +145,11 @@ class ByteBpe:
 
     def _encode_split(self, text: str) -> bytes:
         pieces, ids = self.pieces, []
-        if len(pieces) > REMEMBERED:
-            pieces.clear()
         for piece in _split(text):
             found = pieces.get(piece)
             if found is None:
-                found = pieces[piece] = self.encode_piece(piece)
+                found = self.encode_piece(piece)
+                _remember(pieces, piece, found)
             ids += found
         return array("i", ids).tobytes()
 
@@ -160,8 +161,6 @@ class ByteBpe:
         text with a longer run of white space is split as a whole.
         """
         first, *rest = (text or "").split(" ")
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
         found = list(map(self.parts.__getitem__, rest))
         if b"" in found:
             return np.frombuffer(self._encode_split(text), np.int32)
@@ -183,10 +182,19 @@ class _Parts(dict):
         self.encode = encode
 
     def __missing__(self, part: str) -> bytes:
-        ids = self[part] = b"" if not part or part[0].isspace() else self.encode(" " + part)
+        ids = b"" if not part or part[0].isspace() else self.encode(" " + part)
+        _remember(self, part, ids)
         return ids
 
 
+def _remember(found: dict, text: str, ids) -> None:
+    """Add a short text's ids to a cache, which starts anew when it is full."""
+    if len(text) <= REMEMBERED_LENGTH:
+        if len(found) >= REMEMBERED:
+            found.clear()
+        found[text] = ids
+
+
 class _Strings:
     """Byte strings by number, stored end to end so that many are joined in one step."""
 
