@@ -180,5 +180,5 @@ def test_the_encoder_remembers_a_bounded_amount(bpe, monkeypatch):
     texts = ["x".join(f"{i * k}" for k in range(400)) for i in range(40)] + [words(i, 60) for i in range(20)]
     for text in texts:
         assert bpe.decode(bpe.encode(text)) == text.encode()
-        for cache in (bpe.parts, bpe.pieces):
+        for cache in (bpe.parts, bpe.parts.older, bpe.pieces, bpe.pieces.older):
             assert len(cache) <= 50 and max(map(len, cache), default=0) <= byte_bpe.REMEMBERED_LENGTH

@@ -25,8 +25,8 @@ from tickvault.llm.columns import text_or_empty, without
 #: How texts are cut into pre-tokens before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens, and parts between spaces, whose ids a worker remembers, and their length at most.
-#: Together they bound what a worker holds, whatever the texts: usually to some 50 MB.
-REMEMBERED = 100_000
+#: Together they bound what a worker holds, whatever the texts: usually to some 100 MB.
+REMEMBERED = 300_000
 REMEMBERED_LENGTH = 64
 _MASK = (1 << 64) - 1
 _STEP, _MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
@@ -95,8 +95,8 @@ class ByteBpe:
                        if (a := ids.get(t[:k])) is not None and (b := ids.get(t[k:])) is not None}
         self.bytes_of = _Strings(tokens)
         self.decimals = _Strings([b"%d " % i for i in range(len(tokens))])
-        self.pieces: dict[str, tuple[int, ...]] = {}
-        self.parts = _Parts(self._encode_split)
+        self.pieces = _Recent(self.encode_piece)
+        self.parts = _Recent(self._encode_part)
 
     @classmethod
     def load(cls, path: str) -> ByteBpe:
@@ -144,15 +144,18 @@ class ByteBpe:
         return (i,) if self.tokens[i] == raw else self._merge(raw)
 
     def _encode_split(self, text: str) -> bytes:
-        pieces, ids = self.pieces, []
-        for piece in _split(text):
-            found = pieces.get(piece)
-            if found is None:
-                found = self.encode_piece(piece)
-                _remember(pieces, piece, found)
+        ids = []
+        for found in map(self.pieces.__getitem__, _split(text)):
             ids += found
         return array("i", ids).tobytes()
 
+    def _encode_part(self, part: str) -> bytes:
+        """The packed ids of a space and what follows it; empty if white space follows."""
+        if not part or part[0].isspace():
+            return b""
+        # The part itself is remembered, so its pre-tokens need not be.
+        return array("i", [i for piece in _split(" " + part) for i in self.encode_piece(piece)]).tobytes()
+
     def encode(self, text: str | None) -> np.ndarray:
         """The token ids of a text; control strings are ordinary text, null is empty.
 
@@ -175,26 +178,25 @@ class ByteBpe:
         return hashlib.sha256(self.decimals.join(ids)[:-1]).hexdigest()
 
 
-class _Parts(dict):
-    """The packed ids of a space and what follows it; empty if white space follows."""
+class _Recent(dict):
+    """The ids of short texts seen lately. When it is full, it starts anew and keeps the entries
+    so far for one more round, in which those seen again return."""
 
     def __init__(self, encode):
-        self.encode = encode
-
-    def __missing__(self, part: str) -> bytes:
-        ids = b"" if not part or part[0].isspace() else self.encode(" " + part)
-        _remember(self, part, ids)
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, text: str):
+        ids = self.older.get(text)
+        if ids is None:
+            ids = self.encode(text)
+        if len(text) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[text] = ids
         return ids
 
 
-def _remember(found: dict, text: str, ids) -> None:
-    """Add a short text's ids to a cache, which starts anew when it is full."""
-    if len(text) <= REMEMBERED_LENGTH:
-        if len(found) >= REMEMBERED:
-            found.clear()
-        found[text] = ids
-
-
 class _Strings:
     """Byte strings by number, stored end to end so that many are joined in one step."""
 
