@@ -25,7 +25,7 @@ from tickvault.llm.columns import text_or_empty, without
 #: How texts are cut into pre-tokens before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens, and parts between spaces, whose ids a worker remembers, and their length at most.
-#: Together they bound what a worker holds, whatever the texts: usually to some 100 MB.
+#: Together they bound what a worker holds, whatever the texts: usually to some 150 MB.
 REMEMBERED = 300_000
 REMEMBERED_LENGTH = 64
 _MASK = (1 << 64) - 1
@@ -153,8 +153,10 @@ class ByteBpe:
         """The packed ids of a space and what follows it; empty if white space follows."""
         if not part or part[0].isspace():
             return b""
-        # The part itself is remembered, so its pre-tokens need not be.
-        return array("i", [i for piece in _split(" " + part) for i in self.encode_piece(piece)]).tobytes()
+        pieces = _split(" " + part)
+        # A part of one pre-token is remembered itself; others share their pre-tokens.
+        encode = self.encode_piece if len(pieces) == 1 else self.pieces.__getitem__
+        return array("i", [i for piece in pieces for i in encode(piece)]).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """The token ids of a text; control strings are ordinary text, null is empty.
