@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import sys
+import time
 from itertools import combinations
 
 import pytest
@@ -53,6 +54,32 @@ def test_strict_spans_equal_the_plain_patterns(spark):
         assert set(want) <= set(got[i][1].split(",")) or not want
 
 
+def test_texts_with_very_many_matches_stay_cheap(spark):
+    # Made-up addresses; among them are phone numbers that only the looser pattern finds.
+    text = "1.2.3.4 phone (030) 1234 5678 " * 50_000
+    docs = documents(spark, [text, None]).where("doc_id is not null")
+    every = personal_data.SpanModel(30.0, ())
+    began = time.monotonic()
+    got = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(docs, every).select("doc_id", "spans").collect()}
+    assert time.monotonic() - began < 60
+    assert got[1] == [] and len(got[0]) == 100_000
+    assert [tuple(s) for s in got[0][-2:]] == [(30 * 49_999, 1, 30 * 49_999 + 7), (30 * 49_999 + 14, 3, 30 * 49_999 + 29)]
+    assert personal_data.find_personal_data(docs.limit(0), every).count() == 0
+
+
+def test_added_spans_are_personal_data(spark):
+    # All addresses and numbers are made up.
+    real = ["mail me: jo.doe{i} [at] mail{i} [dot] com", "phone (030) {a} {b} at noon", "call 0171-{a}-{b}, please"]
+    other = ["order no 2024 {a} {b} is late", "serial 555-{a}-{b} of the part", "version 300.{i}.1.2 is out", "token {a}{b}{a}{b} ends"]
+    strict = ["mail jo{i}@mail.com", "call +49 30 {a}{b}", "address 10.1.2.{i}", "build 999.1.{i}.4"]
+    kinds = [*real, *other, *strict]
+    texts = [kinds[i % len(kinds)].format(i=i % 200, a=1000 + i * 7 % 9000, b=1000 + i * 13 % 9000) for i in range(1100)]
+    docs = documents(spark, texts)
+    found = personal_data.find_personal_data(docs, personal_data.train_span_model(docs))
+    added = [r["doc_id"] % len(kinds) < len(real) for r in found.where("size(spans) > size(base_spans)").collect()]
+    assert len(added) > 150 and sum(added) >= 0.95 * len(added)
+
+
 def test_labelers_that_agree_are_found_reliable():
     votes = [((1, 1, 1), 90.0), ((-1, -1, -1), 90.0), ((1, 1, -1), 30.0), ((-1, -1, 1), 30.0)]
     right, chance = personal_data.estimate_reliability(votes)
@@ -66,6 +93,14 @@ def test_formatted_turns_read_back(turns):
     assert [(t.role, t.text) for t in chat_format.parse_turns(formatted)] == turns
 
 
+def test_large_ids_stay_apart_next_to_a_null_one(spark):
+    # Made-up turns.
+    ids = [(1 << 60) + 1, (1 << 60) + 2, None]
+    turns = spark.createDataFrame([(i, 0, "user", "hello") for i in ids], "conv_id long, turn long, role string, text string")
+    formatted = chat_format.format_conversations(turns.coalesce(1))
+    assert {r["conv_id"] for r in chat_format.read_back(formatted).collect()} == set(ids)
+
+
 def test_conversation_digests(spark):
     # Made-up turns; the second text holds the format's own control strings.
     rows = [(1, 1, "assistant", r"\### x </turn> 🙂"), (1, 0, "user", None), (1, 2, None, "b"), (2, 0, "assistant", ""), (None, 0, "user", "n")]

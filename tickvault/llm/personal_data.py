@@ -2,10 +2,9 @@ r"""Personal data spans by weak supervision, in DataFrame functions only.
 
 Strict patterns find emails, IP addresses, card and phone numbers; these spans always count.
 Looser patterns propose further candidates, such as a phone number without a country code or
-an address written as ``name [at] host [dot] com``. Four labelers vote on every candidate: its
-form, its check digits or number range, a gazetteer of known endings and number ranges, and the
-words before it. Expectation
-maximisation estimates how reliable each labeler is from their agreement alone. Its
+an address written as ``name [at] host [dot] com``. Four labelers vote on every candidate, each
+from other evidence: how it is written, its check digits or number range, a gazetteer of known
+endings and number ranges, and the words before it. Expectation maximisation estimates how reliable each labeler is from their agreement alone. Its
 probabilities then train a logistic classifier over the votes and the candidate's surroundings,
 and that classifier decides which candidates become spans.
 
@@ -16,7 +15,8 @@ size of the corpus.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,32 +45,85 @@ LOOSE = {
 _NEEDS = {EMAIL: "@", PHONE: "+"}
 
 #: Gazetteer: top-level domains, first digits of card issuers, country codes of phone numbers.
+#: A phone number without a country code begins with an area code: a zero or a bracket.
 TOP_DOMAINS = "com|net|org|edu|gov|info|io|de|fr|es|it|nl|uk|eu|ch|at|be|pt|pl|se|ca|us|mx|br|in|jp|cn|au"
 CARD_STARTS = "4|5[1-5]|2[2-7]|3[47]|35|6011|64|65"
 COUNTRY_CODES = "1|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|7|8[1246]|9[0-58]"
+#: How people write these numbers: no leading zeros, digits in the usual groups, tidy separators.
+SHAPES = {
+    IP: r"^(0|[1-9][0-9]*)(\.(0|[1-9][0-9]*)){3}$",
+    CARD: r"^([0-9]{12,19}|[0-9]{4}([ -][0-9]{4}){2,3}([ -][0-9]{1,3})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})$",
+    PHONE: r"^(?!.*([ .-]{2}|\((?![0-9]++\))|(?<![0-9])\)))",
+}
 #: Words before a candidate that speak for or against personal data.
 CUES = r"mail|contact|kontakt|correo|write to|call|phone|fon|tel|fax|mobil|handy|card|karte|carte|tarjeta|visa|address|adress|login from|\bip\b"
 COUNTER_CUES = r"version|release|order|invoice|isbn|issn|serial|part no|chapter|section|token|key|hash"
 CONTEXT_CHARS = 32
 
+#: Numbers merged one by one in a running total.
+BLOCK = 64
+#: Beyond every position in a text.
+_FAR = (1 << 31) - 1
 _SPAN = "struct<start:int,kind:int,end:int,found:string,before:string,strict:boolean>"
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each number, ``merge`` of 0 and all numbers before it.
+
+    Appending copies an array, so the numbers are taken in blocks: first the total of each
+    block, then the numbers within it. A text with 100,000 matches thus stays cheap.
+    """
+    def append(done: Column, value: Column) -> Column:
+        return F.concat(done, F.array(merge(F.element_at(done, -1), value)))
+
+    def in_blocks(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), merge))
+        within = lambda starts: F.transform(blocks, lambda b, i: F.slice(
+            F.aggregate(b, F.array(starts[i]), append), F.lit(1), F.size(b)))
+        return F.flatten(_let(F.aggregate(totals, F.array(F.lit(0)), append), within))
+
+    return _let(values, lambda v: _let(F.transform(
+        F.sequence(F.lit(1), F.size(v) + 1, F.lit(BLOCK)), lambda at: F.slice(v, at, F.lit(BLOCK))), in_blocks))
+
+
 def _matches(text: Column, pattern: str, kind: int, strict: bool) -> Column:
     """Spans of a pattern's matches. The pieces between matches give their positions."""
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
 
-    def add(state: Column, piece: Column) -> Column:
-        start = state.at + F.length(piece.gap)
-        end = start + F.length(piece.found)
+    def span(piece: Column, at: Column) -> Column:
+        start = at + F.length(piece.gap)
         before = F.lower(F.right(piece.gap, F.lit(CONTEXT_CHARS)))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                        piece.found.alias("found"), before.alias("before"), F.lit(strict).alias("strict"))
-        return F.struct(end.alias("at"), F.concat(state.spans, F.array(span.cast(_SPAN))).alias("spans"))
+        return F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(piece.found)).alias("end"),
+                        piece.found.alias("found"), before.alias("before"), F.lit(strict).alias("strict")).cast(_SPAN)
 
     pieces = F.filter(F.arrays_zip(between.alias("gap"), found.alias("found")), lambda p: p.found.isNotNull())
-    return F.aggregate(pieces, empty, add, lambda state: state.spans)
+    lengths = lambda p: F.transform(p, lambda x: F.length(x.gap) + F.length(x.found))
+    return _let(pieces, lambda p: F.zip_with(p, _running(lengths(p), operator.add), span))
+
+
+def _apart(candidates: Column, base: Column) -> Column:
+    """The candidates that overlap no base span. In the order of their starts, a candidate is
+    compared with the furthest end before it and with the next start after it."""
+    mark = lambda spans, is_base: F.transform(spans, lambda s: F.struct(
+        s.start.alias("start"), F.lit(is_base).alias("base"), s.alias("span")))
+    ends = lambda items: F.transform(items, lambda i: F.when(i.base, i.span.end).otherwise(0))
+    starts = lambda items: F.transform(F.reverse(items), lambda i: F.when(i.base, _FAR - i.start).otherwise(0))
+
+    larger = lambda a, b: F.greatest(a, b)
+
+    def keep(items: Column) -> Column:
+        rows = F.arrays_zip(items.alias("item"), _running(ends(items), larger).alias("reached"),
+                            F.reverse(_running(starts(items), larger)).alias("next"))
+        free = F.filter(rows, lambda r: ~r.item.base & (r.reached <= r.item.start) & (_FAR - r.next >= r.item.span.end))
+        return F.transform(free, lambda r: r.item.span)
+
+    return F.when(F.size(candidates) == 0, candidates).otherwise(
+        _let(F.array_sort(F.concat(mark(base, True), mark(candidates, False))), keep))
 
 
 def _digits(text: Column) -> Column:
@@ -109,23 +162,25 @@ def _with_candidates(docs: DataFrame, text_col: str) -> DataFrame:
     loose = F.concat(*[F.when(loose_has[k], _matches(text, p, k, False)).otherwise(none) for k, p in LOOSE.items()])
     docs = docs.withColumn("_text", text_or_empty(text_col)).withColumn("_strict", strict).withColumn("_loose", loose)
     docs = docs.withColumn("_base", F.filter("_strict", _well_formed)).drop("_text")
-    apart = lambda c: ~F.exists("_base", lambda b: (b.start < c.end) & (c.start < b.end))
-    near_card = lambda s: (s.kind == CARD) & F.length(_digits(s.found)).between(12, 19)
-    more = F.filter(F.concat(F.filter("_strict", near_card), "_loose"), apart)
-    return docs.withColumn("_more", more).drop("_strict", "_loose")
+    near_card = lambda s: (s.kind == CARD) & F.length(_digits(s.found)).between(12, 19) & ~_well_formed(s)
+    docs = docs.withColumn("_loose", F.concat(F.filter("_strict", near_card), "_loose"))
+    return docs.withColumn("_more", _apart(F.col("_loose"), F.col("_base"))).drop("_strict", "_loose")
 
 
 def _votes(span: Column) -> list[Column]:
     """The four labelers: 1 for personal data, -1 against, 0 for no opinion."""
-    digits, passes = _digits(span.found), _well_formed(span)
-    form = F.when(passes & span.strict, 1).when(span.strict, -1).otherwise(0)
-    check = F.when(passes, 1).otherwise(-1)
+    digits = _digits(span.found)
+    form = F.when(span.kind == EMAIL, span.found.rlike(r"^[A-Za-z0-9](?!.*[._%+-]{2})"))
+    for kind, shape in SHAPES.items():
+        form = form.when(span.kind == kind, span.found.rlike(shape))
+    # An email has no number to check.
+    check = F.when(span.kind == EMAIL, 0).when(_well_formed(span), 1).otherwise(-1)
     known = (F.when(span.kind == EMAIL, F.lower(span.found).rlike(rf"[.\])]\x20?({TOP_DOMAINS})$"))
              .when(span.kind == IP, ~span.found.rlike(r"^0*(0|22[4-9]|2[3-5][0-9])\."))
              .when(span.kind == CARD, digits.rlike(f"^({CARD_STARTS})"))
-             .otherwise(F.when(span.strict, digits.rlike(f"^({COUNTRY_CODES})")).otherwise(F.length(digits) >= 9)))
+             .otherwise(F.when(span.strict, digits.rlike(f"^({COUNTRY_CODES})")).otherwise(span.found.rlike(r"^[(0]"))))
     context = F.when(span.before.rlike(COUNTER_CUES), -1).when(span.before.rlike(CUES), 1).otherwise(0)
-    return [form, check, F.when(known, 1).otherwise(-1), context]
+    return [F.when(form, 1).otherwise(-1), check, F.when(known, 1).otherwise(-1), context]
 
 
 def _features(span: Column) -> Column:
@@ -205,14 +260,15 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "text"
     ``KINDS``), ``end``, sorted; positions count code points and ``end`` is exclusive.
 
     ``base_spans`` are the strict ones; ``spans`` adds the candidates that overlap none of them
-    and reach ``threshold``. Null texts are empty. Input columns named like the added ones are
-    replaced.
+    and reach ``threshold``. Null texts are empty; a text may hold any number of matches. Repeated
+    rows are judged one by one, and an empty table gives an empty result. Input columns named like
+    the added ones are replaced.
     """
     short = lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end"))
     docs = _with_candidates(without(docs, "base_spans", "spans"), text_col)
     added = F.filter("_more", lambda s: model.probability(_features(s)) >= threshold)
     docs = docs.withColumn("base_spans", F.array_sort(F.transform("_base", short)))
-    spans = F.array_sort(F.array_distinct(F.concat("base_spans", F.transform(added, short))))
+    spans = F.array_sort(F.concat("base_spans", F.transform(added, short)))
     return docs.withColumn("spans", spans).drop("_base", "_more")
 
 
