@@ -105,11 +105,10 @@ def read_back(formatted: DataFrame, id_col: str = "conv_id", order_by: tuple[str
             n, turns, chars, loss, size = state
             return (current, n, turns.hexdigest(), chars, loss.hexdigest(), size)
 
-        columns = [id_col, *(f.split()[0] for f in fields.split(", "))]
+        columns = ["_conv", *(f.split()[0] for f in fields.split(", "))]
         for part in parts:
             done = []
-            for conv, text, start, end in zip(part[id_col], part.formatted, part.loss_start, part.loss_end):
-                conv = None if pd.isna(conv) else conv
+            for conv, text, start, end in zip(part["_conv"], part.formatted, part.loss_start, part.loss_end):
                 if state is None or conv != current:
                     if state is not None:
                         done.append(row())
@@ -128,4 +127,7 @@ def read_back(formatted: DataFrame, id_col: str = "conv_id", order_by: tuple[str
     kind = formatted.schema[id_col].dataType.simpleString()
     names = dict.fromkeys([id_col, *order_by, "formatted", "loss_start", "loss_end"])
     rows = formatted.select(*names).repartition(id_col).sortWithinPartitions(id_col, *order_by)
-    return rows.mapInPandas(digest, f"{id_col} {kind}, {fields}")
+    # The id travels as text: pandas would round large numbers next to a null.
+    rows = rows.select(F.col(id_col).cast("string").alias("_conv"), "formatted", "loss_start", "loss_end")
+    digests = rows.mapInPandas(digest, f"_conv string, {fields}")
+    return digests.withColumn("_conv", F.col("_conv").cast(kind)).withColumnRenamed("_conv", id_col)
