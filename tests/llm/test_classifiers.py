@@ -5,16 +5,25 @@ import sys
 
 sys.path.insert(0, os.path.dirname(__file__))
 
+from pyspark.sql import functions as F
 from text_rows import documents, words
 
 from tickvault.llm import quality, toxicity, url_filter
-from tickvault.llm.training import in_fold
+from tickvault.llm.training import bounded_sample, in_fold
 
 
 def labelled(spark, n, column, every):
     return spark.createDataFrame([(i, int(i % every == 0)) for i in range(n)], f"doc_id long, {column} int")
 
 
+def test_a_bounded_sample_holds_the_smallest_hashes(spark):
+    ids = spark.range(3000).withColumnRenamed("id", "doc_id")
+    ordered = [r[0] for r in ids.orderBy(F.xxhash64("doc_id")).collect()]
+    for rows in (1, 10, 2999, 5000):
+        assert [r[0] for r in bounded_sample(ids, "doc_id", rows).collect()] == ordered[:rows]
+    assert bounded_sample(ids.limit(0), "doc_id", 5).count() == 0
+
+
 def test_quality_of_held_out_texts(spark):
     good = lambda i: words(i, 80)
     bad = lambda i: " ".join(f"{w}%%%" for w in words(i, 60).split()) if i % 2 else (words(i, 1) + " ") * 50
