@@ -6,6 +6,9 @@ The responses below are made up for the tests.
 import datetime as dt
 
 import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from frames import RUNS_SCHEMA, T0, bronze_frame, data_dir, responses_frame
 from tickvault.plans import monitoring as M
@@ -76,3 +79,58 @@ def test_backfill_plan_covers_every_missing_day_once(spark):
     assert got == [("GAP", days[3], days[6], 4, 1), ("GAP", days[7], days[7], 1, 0), ("GAP", days[9], days[9], 1, 0),
                    ("NEW", days[0], days[3], 4, 0), ("NEW", days[4], days[7], 4, 0), ("NEW", days[8], days[9], 2, 0)]
     assert M.backfill_plan(bronze_frame(spark, []), expected).count() == 0
+
+
+def test_trades_equal_a_walk_through_each_series(spark):
+    signals = M.settled_signals(Tables(spark, data_dir("odd")).bronze()).toPandas().sort_values(["symbol", "date"])
+    want = []
+    for symbol, rows in signals.groupby("symbol"):
+        held, rows = None, list(zip(rows["date"], rows["close"], rows["composite_signal"]))
+        for bar, (date, close, label) in enumerate(rows):
+            if held is None and label in ("buy", "strong_buy"):
+                held = (bar, date, close)
+            elif held and label in ("sell", "strong_sell"):
+                want.append((symbol, held[1], held[2], date, close, bar - held[0], close / held[2] - 1, True))
+                held = None
+        if held:
+            date, close, _ = rows[-1]
+            want.append((symbol, held[1], held[2], date, close, len(rows) - 1 - held[0], close / held[2] - 1, False))
+    frame = spark.createDataFrame(signals[["symbol", "date", "close", "composite_signal"]])
+    assert want and sorted(map(tuple, M.signal_trades(frame).collect())) == sorted(want)
+
+
+def test_a_position_opened_on_the_last_row_ends_there(spark):
+    rows = [("AAA", dt.date(2026, 3, day), float(day), label) for day, label in
+            ((2, "sell"), (3, "buy"), (4, "hold"), (5, "strong_buy"), (6, "sell"), (9, "strong_sell"), (10, "buy"))]
+    signals = spark.createDataFrame(rows, "symbol string, date date, close double, composite_signal string")
+    got = [(r["entry_date"].day, r["exit_date"].day, r["bars_held"], r["closed"]) for r in M.signal_trades(signals).collect()]
+    assert sorted(got) == [(3, 6, 3, True), (10, 10, 0, False)]
+    assert M.signal_trades(signals.limit(0)).count() == 0
+
+
+def test_restated_signals_equal_a_comparison_of_both_versions(spark):
+    bronze = Tables(spark, data_dir("odd")).bronze()
+    landed = sorted(r[0] for r in bronze.select("ingested_at").dropna().distinct().collect())
+    known_at = landed[len(landed) // 2].astimezone(dt.timezone.utc)
+    signals = lambda bars: {(r["symbol"], r["date"]): (r["close"], r["composite_signal"], r["signal_strength"])
+                            for r in M.settled_signals(bars).collect()}
+    known, current = signals(bronze.where(F.col("ingested_at").isNull() | (F.col("ingested_at") <= F.lit(known_at)))), signals(bronze)
+    want = {k: (*known[k], *current[k]) for k in known if known[k][2] != current[k][2]}
+    got = {(r[0], r[1]): (r[2], r[4], r[6], r[3], r[5], r[7]) for r in M.signal_restatements(bronze, known_at).collect()}
+    assert got == want
+    assert M.signal_restatements(bronze, landed[-1].astimezone(dt.timezone.utc)).count() == 0
+
+
+def test_risk_equals_pandas(spark):
+    moves = {"AAA": (10.0, 12.0, 9.0, 9.9, 11.0), "BBB": (5.0, None, 6.0, 4.0, 4.4), "FLAT": (1.0,) * 5, "ONE": (3.0,)}
+    bronze = bronze_frame(spark, [(s, f"2026-02-0{i + 2}", c, T0) for s, closes in moves.items() for i, c in enumerate(closes) if c])
+    got = {r["symbol"]: r for r in M.risk_report(bronze, "AAA", dt.date(2026, 2, 13)).collect()}
+    change = {s: pd.Series(closes, dtype=float).dropna().pct_change().dropna() for s, closes in moves.items()}
+    for symbol, closes in moves.items():
+        prices, r, own = pd.Series(closes, dtype=float).dropna(), got[symbol], change[symbol]
+        both = pd.concat([own, change["AAA"]], axis=1, join="inner")
+        beta = both.cov().iloc[0, 1] / both.iloc[:, 1].var() if len(both) > 1 else None
+        want = (len(own), prices.iloc[-1] / prices.iloc[0] - 1, own.std() if len(own) > 1 else None, (prices / prices.cummax() - 1).min(), beta)
+        assert tuple(r)[1:] == tuple(v if v is None else pytest.approx(v, abs=1e-12) for v in want), symbol
+    flat = {r["symbol"]: r["beta"] for r in M.risk_report(bronze, "FLAT", dt.date(2026, 2, 13)).collect()}
+    assert set(flat.values()) == {None}

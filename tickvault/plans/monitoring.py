@@ -1,9 +1,10 @@
 """Monitoring of the ingest and the market: what runs brought, what the source has revised
-since, which gaps a backfill should request, how the whole market moved and what followed
-the trade signals."""
+since, which gaps a backfill should request, how the whole market moved, what followed the
+trade signals, which signals were restated and how risky each symbol is."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tickvault.operators.clean import drop_invalid_bars, latest_per_key, parse_bar_date
 from tickvault.operators.indicators import TIE_TOLERANCE, gold_indicators
 from tickvault.operators.signals import signals_table
+from tickvault.plans.serving import in_lookback
 from tickvault.schemas import BRONZE_COLUMNS, KEY
 from tickvault.sources.responses import bronze_batch, decode_daily_bars, decode_range_bars, ingest_report
 
@@ -132,6 +134,69 @@ def signal_backtest(returns: DataFrame) -> DataFrame:
     return totals.join(medians, group).select(*group, "signals", "mean_return", "median_return", "rise_share")
 
 
+def signal_trades(signals: DataFrame) -> DataFrame:
+    """The positions of a trader who buys on the first buy signal and sells on the next sell signal.
+
+    A position is open exactly while the last signal other than ``hold`` is a buy. Trades are thus
+    the rows at which that signal turns, and one sort per symbol finds them all. A position that
+    no sell signal closes is valued at the symbol's last row.
+    """
+    series = Window.partitionBy("symbol").orderBy("date")
+    label = F.col("composite_signal")
+    side = F.when(label.isin("buy", "strong_buy"), True).when(label.isin("sell", "strong_sell"), False)
+    holding = F.coalesce(F.last(side, ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
+    rows = signals.select("symbol", "date", "close", side.alias("_side"), holding.alias("_holding"),
+                          F.row_number().over(series).alias("_bar"), F.lead("date").over(series).isNull().alias("_last"))
+    opens, closes = F.col("_side") & ~F.col("_holding"), ~F.col("_side") & F.col("_holding")
+    turns = rows.withColumns({"_opens": F.coalesce(opens, F.lit(False)), "_closes": F.coalesce(closes, F.lit(False))})
+    row = F.struct("date", "close", "_bar", "_closes")
+    # A position opened on the last row ends there.
+    trades = (turns.where(F.col("_opens") | F.col("_closes") | F.col("_last"))
+              .withColumn("_exit", F.coalesce(F.lead(row).over(series), row)).where("_opens"))
+    return trades.select(
+        "symbol", F.col("date").alias("entry_date"), F.col("close").alias("entry_close"),
+        F.col("_exit.date").alias("exit_date"), F.col("_exit.close").alias("exit_close"),
+        (F.col("_exit._bar") - F.col("_bar")).cast("long").alias("bars_held"),
+        (F.col("_exit.close") / F.col("close") - 1).alias("trade_return"), F.col("_exit._closes").alias("closed"))
+
+
+def signal_restatements(bronze: DataFrame, known_at: dt.datetime) -> DataFrame:
+    """Signals that bars landed after ``known_at`` have changed, as they were and as they are.
+
+    Signals depend on their own symbol's bars only, so both versions are computed just for the
+    symbols that such a bar has reached.
+    """
+    late = F.coalesce(F.col("ingested_at") > F.lit(known_at), F.lit(False))
+    touched = bronze.join(bronze.where(late).select("symbol").distinct(), "symbol", "left_semi")
+    version = lambda bars, name: settled_signals(bars).select(
+        "symbol", "date", F.col("close").alias(f"{name}_close"), F.col("composite_signal").alias(f"{name}_signal"),
+        F.col("signal_strength").alias(f"{name}_strength"))
+    both = version(touched.where(~late), "known").join(version(touched, "current"), ["symbol", "date"])
+    return both.where("known_strength != current_strength").select(
+        "symbol", "date", "known_close", "current_close", "known_signal", "current_signal", "known_strength", "current_strength")
+
+
+def risk_report(bronze: DataFrame, benchmark: str, as_of: dt.date | None = None, range_code: str = "1Y") -> DataFrame:
+    """Each symbol's return, volatility, worst drawdown and beta against ``benchmark`` in a range.
+
+    Returns compare neighbouring bars in the range. Beta uses the dates on which the symbol and
+    the benchmark both have one. It is null below two such dates or if the benchmark never moved
+    differently.
+    """
+    series = Window.partitionBy("symbol").orderBy("date")
+    close = F.col("close")
+    moves = in_lookback(settled_bars(bronze), as_of, range_code).select(
+        "symbol", "date", "close", (close / F.lag("close").over(series) - 1).alias("move"),
+        (close / F.max("close").over(series) - 1).alias("drawdown"))
+    # One row per date of the range, whatever the number of symbols.
+    market = moves.where((F.col("symbol") == benchmark) & F.col("move").isNotNull()).select("date", F.col("move").alias("market"))
+    shared = F.when(F.col("move").isNotNull(), F.col("market"))
+    beta = F.when(F.min(shared) < F.max(shared), F.covar_samp("move", "market") / F.var_samp(shared))
+    return moves.join(F.broadcast(market), "date", "left").groupBy("symbol").agg(
+        F.count("move").alias("returns"), (F.max_by("close", "date") / F.min_by("close", "date") - 1).alias("total_return"),
+        F.stddev_samp("move").alias("volatility"), F.min("drawdown").alias("max_drawdown"), beta.alias("beta"))
+
+
 def backfill_plan(bronze: DataFrame, expected_symbols: DataFrame, max_days: int = RESPONSE_BARS) -> DataFrame:
     """The date ranges to request again so that every expected symbol has a bar on each trading
     day from its first one on.

@@ -497,6 +497,18 @@ def signal_backtest(spark, data_dir):
     return M.signal_backtest(_staged(spark, "backtest", returns))
 
 
+def signal_trades(spark, data_dir):
+    return M.signal_trades(M.settled_signals(Tables(spark, data_dir).bronze()))
+
+
+def signal_restatements(spark, data_dir, known_at=dt.datetime(2026, 1, 31, tzinfo=dt.timezone.utc)):
+    return M.signal_restatements(Tables(spark, data_dir).bronze(), known_at)
+
+
+def risk_report(spark, data_dir, benchmark="QVX"):
+    return M.risk_report(Tables(spark, data_dir).bronze(), benchmark)
+
+
 def backfill_plan(spark, data_dir):
     t = Tables(spark, data_dir)
     return M.backfill_plan(t.bronze(), t.expected_symbols())
