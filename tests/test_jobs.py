@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from frames import RUNS_SCHEMA, bronze_frame, data_dir, responses_frame
-from tickvault.operators.clean import silver_bars
+from tickvault.operators.clean import silver_bars, stamp_transformed
 from tickvault.operators.indicators import gold_indicators
 from tickvault.operators.merge import merge_insert_only
 from tickvault.plans import jobs as J
+from tickvault.plans import monitoring as M
 from tickvault.plans import over_tables as Q
 from tickvault.plans.over_tables import Tables
 from tickvault.schemas import BRONZE_COLUMNS
@@ -179,3 +180,22 @@ def test_readback_of_odd_prices_and_large_volumes(spark, small_dir, monkeypatch)
         store.table(J.BRONZE), bronze.unionByName(spark.createDataFrame(odd, bronze.schema))))
     got = Q.published_readback(spark, small_dir).where("symbol = 'AAA' and date >= '2026-03-02'").collect()
     assert [r["close"] for r in got] == [2.0, 3.0]
+
+
+def test_revision_job_takes_over_the_revised_bars_once(spark, work_dir):
+    t = Tables(spark, data_dir("sf0.001"))
+    sources, store, first, second = t.sources(), TableStore(spark, work_dir), J.JobReport(), J.JobReport()
+    # A made-up response that revises one stored bar.
+    old = M.settled_bars(t.bronze()).orderBy("symbol", "date").first()
+    landed = dt.datetime(2027, 1, 1)
+    sources.daily_responses = responses_frame(spark, [
+        (1, 1, old["symbol"], str(old["date"]), 200, f'{{"open": 7, "close": {old["close"] * 2}}}', landed)])
+    sources.range_responses = t.range_responses().limit(0)
+    gold = J.revision_job(store, sources, [t.path("bronze_bars")], CLOCK, first)
+    got = gold.where((F.col("symbol") == old["symbol"]) & (F.col("date") == old["date"])).first()
+    assert (got["open"], got["close"], got["ingested_at"]) == (7.0, old["close"] * 2, landed)
+    bronze = store.table(J.BRONZE).read()
+    assert bronze.count() == t.bronze().count() + 1
+    assert_same(gold.toPandas(), gold_indicators(stamp_transformed(M.settled_bars(bronze), CLOCK)).toPandas())
+    J.revision_job(store, sources, None, CLOCK, second)
+    assert [r.stages["revisions"]["rows_inserted"] for r in (first, second)] == [1, 0]

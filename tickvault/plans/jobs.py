@@ -14,7 +14,7 @@ bar changes every later EMA of its symbol, so there is no safe partial update.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +26,8 @@ from tickvault.operators.clean import (compact_bronze, parse_bar_date, settle_ke
 from tickvault.operators.indicators import gold_indicators
 from tickvault.operators.merge import MONTH, MONTH_OF_DATE, apply_runs, inserted_rows, merge_insert_only
 from tickvault.operators.signals import signals_table, with_signals
+from tickvault.plans.monitoring import revised_bars
+from tickvault.plans.monitoring import settled_bars as close_first_bars
 from tickvault.plans.serving import latest_date_snapshot
 from tickvault.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS
 from tickvault.sources.export import (INDICATOR_FACT, PRICE_FACT, SIGNAL_FACT, buckets_for, export_serving_table,
@@ -240,13 +242,13 @@ def compact_bronze_table(store: TableStore) -> None:
 
 
 def silver_job(store: TableStore, expected_symbols, clock: dt.datetime | None = None,
-               report: JobReport | None = None) -> DataFrame:
-    """Clean live Bronze into Silver and publish it behind the Silver audits."""
+               report: JobReport | None = None, clean: Callable = silver_bars) -> DataFrame:
+    """Clean live Bronze into Silver with ``clean`` and publish it behind the Silver audits."""
     report = report or JobReport()
     bronze = store.table(BRONZE).read()
     seen, kept = Observation(), Observation()
     counted = bronze.observe(seen, F.count(F.lit(1)).alias("rows"))
-    silver = silver_bars(counted, clock).observe(kept, F.count(F.lit(1)).alias("rows"))
+    silver = clean(counted, clock).observe(kept, F.count(F.lit(1)).alias("rows"))
 
     def audit_fn(staged):
         return A.audit_silver(staged, expected_symbols)
@@ -318,10 +320,10 @@ def publish_series(store: TableStore, silver: DataFrame, rows: int) -> tuple[Dat
 
 
 def rebuild_downstream(store: TableStore, expected_symbols, clock: dt.datetime | None = None,
-                       report: JobReport | None = None) -> DataFrame:
+                       report: JobReport | None = None, clean: Callable = silver_bars) -> DataFrame:
     """Silver, Gold, the price and indicator facts, then Signals; returns live Gold."""
     report = report or JobReport()
-    silver_job(store, expected_symbols, clock, report)
+    silver_job(store, expected_symbols, clock, report, clean)
     gold = gold_job(store, expected_symbols, report)
     export_job(store, report)
     signals_job(store, expected_symbols, report)
@@ -341,6 +343,24 @@ def daily_job(spark: SparkSession, store: TableStore, sources: Sources, run_date
     return rebuild_downstream(store, sources.expected_symbols(), clock, report)
 
 
+def revision_job(store: TableStore, sources: Sources, initial_bronze: Sequence[str] | None = None,
+                 clock: dt.datetime | None = None, report: JobReport | None = None) -> DataFrame:
+    """Add the bars whose close the source has revised to Bronze, then rebuild and publish every
+    layer; returns live Gold.
+
+    No stored row is changed: a revised bar is newer, so Silver takes it. A second run finds
+    nothing to add. Of bars landed at the same moment, the one with the greatest close counts, as
+    in the search for revisions.
+    """
+    report = report or JobReport()
+    ensure_bronze(store, initial_bronze)
+    bronze = store.table(BRONZE)
+    revised = revised_bars(bronze_by_month(bronze), sources.daily_responses, sources.range_responses)
+    report.add("revisions", rows_inserted=append_bronze(bronze, revised))
+    clean = lambda rows, at: stamp_transformed(close_first_bars(rows), at)
+    return rebuild_downstream(store, sources.expected_symbols(), clock, report, clean)
+
+
 def backfill_job(spark: SparkSession, store: TableStore, sources: Sources, start_date: str,
                  end_date: str, initial_bronze: Sequence[str] | None = None,
                  clock: dt.datetime | None = None, report: JobReport | None = None) -> DataFrame:

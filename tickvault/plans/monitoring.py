@@ -63,22 +63,35 @@ def ingest_run_summary(bronze: DataFrame, fetch_runs: DataFrame, daily: DataFram
     return joined.select("run_id", "job", *counts, status.alias("status"))
 
 
+def _revised(bronze: DataFrame, daily: DataFrame, ranged: DataFrame) -> DataFrame:
+    """Stored bars with another close than the latest landed one, which is in ``bar``."""
+    order = ("fetched_at", "response_id", "bar_index")
+    bar = [c for c in BRONZE_COLUMNS if c not in (*KEY, "ingested_at")]
+    landed = (decode_daily_bars(daily, carry=("fetched_at",)).withColumn("bar_index", F.lit(0)).select(*KEY, *bar, *order)
+              .unionByName(decode_range_bars(ranged, carry=("fetched_at",)).select(*KEY, *bar, *order)))
+    latest = drop_invalid_bars(parse_bar_date(landed)).groupBy(*KEY).agg(
+        F.max_by(F.struct(*bar), F.struct(*order)).alias("bar"), F.max("fetched_at").alias("fetched_at"))
+    stored = settled_bars(bronze).select(*KEY, F.col("close").alias("stored_close"), "ingested_at")
+    later = F.col("ingested_at").isNull() | (F.col("fetched_at") > F.col("ingested_at"))
+    return stored.join(latest, list(KEY)).where(later & (F.col("stored_close") != F.col("bar.close")))
+
+
 def price_revisions(bronze: DataFrame, daily: DataFrame, ranged: DataFrame) -> DataFrame:
     """Stored bars whose close the source has changed in a later response.
 
-    Inserts never overwrite, so these bars keep the old price until a compacting backfill.
+    Inserts never overwrite, so these bars keep the old price until a compacting backfill or
+    :func:`~tickvault.plans.jobs.revision_job`.
     """
-    columns = ("symbol", "date", "close", "fetched_at", "response_id", "bar_index")
-    landed = (decode_daily_bars(daily, carry=("fetched_at",)).withColumn("bar_index", F.lit(0)).select(*columns)
-              .unionByName(decode_range_bars(ranged, carry=("fetched_at",)).select(*columns)))
-    newest = F.max_by("close", F.struct("fetched_at", "response_id", "bar_index"))
-    latest = drop_invalid_bars(parse_bar_date(landed)).groupBy("symbol", "date").agg(
-        newest.alias("landed_close"), F.max("fetched_at").alias("fetched_at"))
-    stored = settled_bars(bronze).select("symbol", "date", F.col("close").alias("stored_close"), "ingested_at")
-    later = F.col("ingested_at").isNull() | (F.col("fetched_at") > F.col("ingested_at"))
-    return (stored.join(latest, ["symbol", "date"]).where(later & (F.col("stored_close") != F.col("landed_close")))
-            .select("symbol", "date", "stored_close", "landed_close",
-                    (F.col("landed_close") / F.col("stored_close")).alias("ratio"), "fetched_at"))
+    return _revised(bronze, daily, ranged).select(
+        *KEY, "stored_close", F.col("bar.close").alias("landed_close"),
+        (F.col("bar.close") / F.col("stored_close")).alias("ratio"), "fetched_at")
+
+
+def revised_bars(bronze: DataFrame, daily: DataFrame, ranged: DataFrame) -> DataFrame:
+    """The landed bars behind :func:`price_revisions`, whole and shaped like Bronze."""
+    whole = _revised(bronze, daily, ranged).select(
+        "symbol", F.col("date").cast("string").alias("date"), "bar.*", F.col("fetched_at").alias("ingested_at"))
+    return whole.select(*BRONZE_COLUMNS)
 
 
 def market_breadth(bronze: DataFrame) -> DataFrame:

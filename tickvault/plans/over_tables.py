@@ -373,6 +373,11 @@ def backfill_job(spark, data_dir):
     return J.backfill_job(spark, store, t.sources(), start, end, [t.path("bronze_bars")])
 
 
+def revision_job(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return J.revision_job(_store(spark, "revision-job"), t.sources(), [t.path("bronze_bars")])
+
+
 def run_replay(spark, data_dir):
     t = Tables(spark, data_dir)
     store = _store(spark, "replay")
