@@ -130,6 +130,14 @@ def test_token_ids_equal_the_reference_tokenizer(spark, bpe):
         assert got[i]["token_ids"] == reference.encode_ordinary(text or "") and got[i]["decoded"] == (text or "")
 
 
+def test_ids_and_digests_share_one_encoding(spark, bpe):
+    encoded = byte_bpe.encode_texts(documents(spark, ["one two", None]), bpe)
+    both = byte_bpe.token_digests(encoded, bpe)
+    assert both._jdf.queryExecution().executedPlan().toString().count("encode(") == 1
+    assert both.columns == [*encoded.columns, "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert [(r["n_tokens"], len(r["token_ids"])) for r in both.orderBy("doc_id").collect()] == [(2, 2), (0, 0)]
+
+
 def test_perfect_hash_is_minimal(bpe):
     assert sorted(bpe.find.slots) == list(range(len(bpe.tokens)))
     assert all(bpe.find(t) == i for i, t in enumerate(bpe.tokens))

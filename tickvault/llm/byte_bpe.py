@@ -15,10 +15,12 @@ from array import array
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickvault.llm.columns import text_or_empty, without
 
@@ -223,9 +225,13 @@ def encode_texts(docs: DataFrame, bpe: ByteBpe, text_col: str = "text") -> DataF
     replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.encode(t) for t in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, ends = array("i"), [0]
+        for text in texts:
+            ids.frombytes(shared.value.encode(text.as_py()).tobytes())
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     return without(docs.withColumn("_text", text_or_empty(text_col)), "token_ids").withColumn(
         "token_ids", encode("_text")).drop("_text")
@@ -234,20 +240,33 @@ def encode_texts(docs: DataFrame, bpe: ByteBpe, text_col: str = "text") -> DataF
 def token_digests(docs: DataFrame, bpe: ByteBpe, ids_col: str = "token_ids") -> DataFrame:
     """``docs`` with ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``: the number of ids, and
     digests of the decimal ids joined by spaces and of the bytes they decode to. Null ids count
-    as none. Columns of these names are replaced."""
+    as none. Columns of these names are replaced.
+
+    The ids are handed on together with their digests. Ids that have just been encoded have no
+    other reader then, so Spark doesn't encode the texts a second time for them.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
     none = np.zeros(0, np.int32)
-
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def decode(rows: pd.Series) -> pd.DataFrame:
-        bpe, out = shared.value, []
-        for ids in rows:
-            ids = none if ids is None else ids
-            out.append((len(ids), bpe.digest(ids), hashlib.sha256(bpe.decode(ids)).hexdigest()))
-        return pd.DataFrame(out, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+    given = docs.select(ids_col).schema[0].dataType
+    result = T.StructType([T.StructField("ids", given), T.StructField("n_tokens", T.LongType()),
+                           T.StructField("ids_sha256", T.StringType()), T.StructField("decoded_sha256", T.StringType())])
+
+    @F.arrow_udf(result)
+    def decode(rows: pa.Array) -> pa.Array:
+        bpe, counts, digests, decoded = shared.value, [], [], []
+        for row in rows:
+            ids = row.values.to_numpy(zero_copy_only=False) if row.is_valid else none
+            counts.append(len(ids))
+            digests.append(bpe.digest(ids))
+            decoded.append(hashlib.sha256(bpe.decode(ids)).hexdigest())
+        return pa.StructArray.from_arrays(
+            [rows, pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())],
+            names=result.names)
 
     docs = without(docs.withColumn("_out", decode(F.col(ids_col))), "n_tokens", "ids_sha256", "decoded_sha256")
-    return docs.select("*", "_out.*").drop("_out")
+    kept = [F.col("_out.ids").alias(c) if c.lower() == ids_col.lower() else F.col(f"`{c}`")
+            for c in docs.columns if c != "_out"]
+    return docs.select(*kept, "_out.n_tokens", "_out.ids_sha256", "_out.decoded_sha256")
 
 
 def decode_texts(docs: DataFrame, bpe: ByteBpe, ids_col: str = "token_ids") -> DataFrame:
