@@ -134,3 +134,18 @@ def test_risk_equals_pandas(spark):
         assert tuple(r)[1:] == tuple(v if v is None else pytest.approx(v, abs=1e-12) for v in want), symbol
     flat = {r["symbol"]: r["beta"] for r in M.risk_report(bronze, "FLAT", dt.date(2026, 2, 13)).collect()}
     assert set(flat.values()) == {None}
+
+
+def test_restatements_skip_symbols_with_newer_bars_only(spark, monkeypatch):
+    known, later = dt.datetime(2026, 3, 3), dt.datetime(2026, 3, 9)
+    bronze = bronze_frame(spark, [("NEW", "2026-03-02", 1.0, known), ("NEW", "2026-03-05", 2.0, later),
+                                  ("OLD", "2026-03-02", 1.0, known), ("OLD", "2026-03-02", 2.0, later)])
+    computed, compute = [], M.settled_signals
+
+    def watched(bars):
+        computed.extend(r["symbol"] for r in bars.collect())
+        return compute(bars)
+
+    monkeypatch.setattr(M, "settled_signals", watched)
+    M.signal_restatements(bronze, known).collect()
+    assert set(computed) == {"OLD"}
