@@ -4,12 +4,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from frames import T0, bronze_frame
 from tickvault.operators import audit as A
 from tickvault.operators.merge import _near_batch, existing_keys, merge_insert_only, merged
 from tickvault.plans.jobs import bronze_by_month, replace_bronze
+from tickvault.sources.export import buckets_for
 from tickvault.sources.store import AuditFailed, TableStore, progress
 
 T1 = dt.datetime(2026, 3, 1, 12, 0)
@@ -127,3 +129,26 @@ def test_merging_one_day_reads_one_month_of_bronze(spark, work_dir):
     assert [r["date"] for r in merge_insert_only(target, batch).collect()] == ["2026-02-03"]
     odd = bronze_frame(spark, [("AAA", d, 2.0, T2) for d in [*dates, "2026-3-7", "Bad", "2026-02-3"]])
     assert sorted(r["date"] for r in merge_insert_only(target, odd).collect()) == ["2026-02-3", "2026-3-7", "Bad"]
+
+
+def test_added_rows_lie_beside_linked_data(spark, work_dir):
+    path = os.path.join(work_dir, "given.parquet")
+    bronze_frame(spark, [("AAA", "2026-03-02", 10.0, T1)]).write.parquet(path)
+    table = TableStore(spark, os.path.join(work_dir, "tables")).table("bars")
+    table.link([path])
+    for day in ("2026-03-03", "2026-03-04"):
+        table.append(bronze_frame(spark, [("AAA", day, 11.0, T1)]))
+    assert sum("given.parquet" in file for file in table.read().inputFiles()) == len(spark.read.parquet(path).inputFiles())
+    assert sorted(r["date"] for r in table.rows().collect()) == ["2026-03-02", "2026-03-03", "2026-03-04"]
+
+
+def test_windows_over_a_symbol_find_its_bucket(spark, work_dir):
+    table = TableStore(spark, work_dir).table("gold")
+    table.replace(_silver_like(spark, [10.0, 11.0]), buckets=2)
+    counted = table.read().withColumn("n", F.count("*").over(Window.partitionBy("symbol")))
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert table.buckets() == 2 and [r["n"] for r in counted.collect()] == [2, 2]
+
+
+def test_buckets_stay_small_in_large_tables():
+    assert max(rows / buckets_for(rows) for rows in (10**5, 10**7, 10**9)) <= 500_000
