@@ -118,3 +118,16 @@ def test_gold_stream_survives_a_crash_and_another_writer(spark, work_dir, monkey
     assert_same(bronze.read().toPandas(), base.unionByName(landed).unionByName(late).toPandas())
     expected = gold_indicators(silver_bars(base.unionByName(landed)))
     assert_same(store.table("gold").read().toPandas(), expected.toPandas(), ignore=("transformed_at",))
+
+
+def test_bars_that_follow_are_added_to_gold_without_rewriting_it(spark, work_dir):
+    store = TableStore(spark, work_dir)
+    bronze, gold = store.table("bronze"), store.table("gold")
+    bronze.replace(bronze_frame(spark, [("AAA", "2026-02-26", 2.0, T0), ("CCC", "2026-02-26", 5.0, T0)]))
+    SB.initialize_gold(store)
+    before = set(gold.read().inputFiles())
+    bars = bronze_frame(spark, [("AAA", "2026-02-27", 3.0, T0)])
+    bronze.append(bars)
+    SB.refresh_gold(bronze.read(), gold, bars, 0)
+    assert before < set(gold.read().inputFiles()) and gold.applied(SB.GOLD_STREAM, 0)
+    assert_same(gold.read().toPandas(), gold_indicators(silver_bars(bronze.read())).toPandas(), ignore=("transformed_at",))

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickvault.operators.clean import silver_bars
 from tickvault.operators.indicators import extend_gold, gold_indicators
 from tickvault.operators.merge import apply_runs
-from tickvault.plans.jobs import append_bronze, bronze_by_month
+from tickvault.plans.jobs import append_bronze
 from tickvault.schemas import BRONZE_COLUMNS, GOLD_COLUMNS
 from tickvault.sources.responses import batch_of, decode_daily_bars, decode_responses
 from tickvault.sources.store import StoredTable, TableStore, progress
@@ -48,7 +48,7 @@ def stream_bronze_merge(responses: DataFrame, fetch_runs: DataFrame, bronze: Sto
         if bronze.applied(stream, batch_id):
             return
         with bronze.store.staged(batch_of(fetch_runs, decode_responses(batch), keep_run=True)) as bars:
-            _, rows = apply_runs(bronze_by_month(bronze), bars, compacting_jobs=())
+            _, rows = apply_runs(bronze.rows(), bars, compacting_jobs=())
             append_bronze(bronze, rows, progress(stream, batch_id))
 
     writer = responses.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
@@ -64,8 +64,8 @@ def refresh_gold(bronze: DataFrame, gold: StoredTable, bars: DataFrame, batch_id
     """Bring Gold up to date with new ``bars``, which Bronze holds already, and overwrite the
     buckets that their symbols hash to.
 
-    Bars that follow the last row of their symbol extend its series. A symbol with a bar before
-    that, or a new one, is computed anew over its full history. The number of buckets is set from
+    Bars that follow the last row of their symbol extend its series; when all do, they are only
+    added. A symbol with a bar before that, or a new one, is computed anew over its full history. The number of buckets is set from
     Bronze's size when Gold has no buckets yet: at the start, or after another job replaced the
     table. All rows are then laid out anew.
     """
@@ -90,6 +90,9 @@ def refresh_gold(bronze: DataFrame, gold: StoredTable, bars: DataFrame, batch_id
         renewed = touched.join(ahead, "symbol", "left_anti")
         anew = gold_indicators(silver_bars(bronze.join(renewed, "symbol", "left_semi"), clock)).select(*GOLD_COLUMNS)
         longer = extend_gold(kept.join(ahead, "symbol", "left_semi"), silver.join(ahead, "symbol", "left_semi"))
+        if laid_out and not renewed.take(1):
+            # A replay after a crash finds these bars in Gold and computes their symbols anew.
+            return gold.append(longer, done)
         rows = kept.join(renewed, "symbol", "left_anti").unionByName(anew).unionByName(longer)
         if laid_out:
             gold.overwrite_partitions(rows, done)
