@@ -149,3 +149,14 @@ def test_restatements_skip_symbols_with_newer_bars_only(spark, monkeypatch):
     monkeypatch.setattr(M, "settled_signals", watched)
     M.signal_restatements(bronze, known).collect()
     assert set(computed) == {"OLD"}
+
+
+def test_bars_settle_alike_without_the_columns_after_the_close(spark):
+    later = T0 + HOUR
+    rows = [("AAA", "2026-03-02", 1.0, T0), ("AAA", "2026-03-02", 3.0, later), ("AAA", "2026-03-02", 2.0, later),
+            ("BBB", "2026-03-02", 5.0, None), ("BBB", "2026-03-02", 4.0, None)]
+    few = ["symbol", "date", "close", "ingested_at"]
+    bronze = bronze_frame(spark, rows)
+    got = M.settled_bars(bronze, few, parts=3).orderBy("symbol").collect()
+    assert got == M.settled_bars(bronze).select(*few).orderBy("symbol").collect()
+    assert [r["close"] for r in got] == [3.0, 5.0]
