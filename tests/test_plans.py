@@ -9,9 +9,11 @@ from tickvault.operators import audit as A
 from tickvault.operators import indicators as I
 from tickvault.operators import signals as G
 from tickvault.plans import serving as S
-from tickvault.plans.jobs import publish_series
+from tickvault.plans.jobs import export_job, publish_series, store_gold
+from tickvault.plans.monitoring import settled_bars
 from tickvault.plans.over_tables import Tables
 from tickvault.session import fresh_work_dir
+from tickvault.sources.export import PRICE_FACT
 from tickvault.sources.store import TableStore
 
 PYTHON_NODES = re.compile(r"MapInPandas|MapInArrow|FlatMapGroupsInPandas|ArrowEvalPython|BatchEvalPython|PythonUDF")
@@ -93,5 +95,21 @@ def test_stored_facts_are_joined_where_they_lie(stored, spark, capsys):
         spark.conf.set(threshold, before)
     # The only exchange sorts the joined rows.
     assert "SortMergeJoin" in text and "hashpartitioning" not in text and text.count("Arguments: rangepartitioning") == 1
-    # Weeks are summed up before they are shuffled.
-    assert "SortMergeJoin" in weekly and weekly.count("Arguments: hashpartitioning") == 1
+    # Weeks are summed up where their days lie.
+    assert "SortMergeJoin" in weekly and "Exchange" not in weekly
+
+
+def test_settling_sorts_no_scan_split(stored, capsys):
+    t, _, _ = stored
+    for settled in (t.silver(), settled_bars(t.bronze())):
+        operators = plan(settled, capsys).split("\n\n")[0]
+        assert "Sort" in operators and "Sort" not in operators.split("Exchange")[-1]
+
+
+def test_weekly_series_moves_no_stored_row(spark, capsys, tmp_path):
+    store = TableStore(spark, str(tmp_path / "weekly"))
+    silver = Tables(spark, data_dir("sf0.001")).silver()
+    store_gold(store, silver, silver.count())
+    indicators = export_job(store)
+    weekly = S.weekly_series(store.read(PRICE_FACT).hint("merge"), indicators)
+    assert "Exchange" not in plan(weekly, capsys)
