@@ -113,3 +113,11 @@ def test_weekly_series_moves_no_stored_row(spark, capsys, tmp_path):
     indicators = export_job(store)
     weekly = S.weekly_series(store.read(PRICE_FACT).hint("merge"), indicators)
     assert "Exchange" not in plan(weekly, capsys)
+
+
+
+def test_stored_gold_is_read_by_bucket(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "buckets"))
+    silver = Tables(spark, data_dir("sf0.001")).silver()
+    gold = store_gold(store, silver, silver.count())
+    assert gold.rdd.getNumPartitions() == store.table("gold").buckets()
