@@ -115,6 +115,13 @@ def test_weekly_series_moves_no_stored_row(spark, capsys, tmp_path):
     assert "Exchange" not in plan(weekly, capsys)
 
 
+def test_key_order_in_fixed_parts(stored):
+    _, silver, _ = stored
+    keys = silver.select("symbol", "date")
+    ordered = S.in_key_order(keys, 12)
+    assert ordered.rdd.getNumPartitions() == 12
+    assert ordered.collect() == S.in_key_order(keys).collect()
+
 
 def test_stored_gold_is_read_by_bucket(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "buckets"))
