@@ -138,6 +138,14 @@ def test_ids_and_digests_share_one_encoding(spark, bpe):
     assert [(r["n_tokens"], len(r["token_ids"])) for r in both.orderBy("doc_id").collect()] == [(2, 2), (0, 0)]
 
 
+def test_short_pieces_are_merged_without_a_heap_and_alike(bpe, monkeypatch):
+    pieces = [w.encode() for n in range(1, 9) for w in ("".join(words(n, 40).split())[i:i + 4 * n] for i in range(60))]
+    pieces += ["größenönung".encode(), "日本語🙂".encode(), b"\xff\x00", b"aaaaaaaaa", b"a"]
+    assert [bpe._merge_short(p) for p in pieces] == [bpe._merge(p) for p in pieces]
+    monkeypatch.setattr(bpe, "_merge", None)
+    assert b"".join(bpe.tokens[i] for i in bpe.encode_piece(" thonrewhing")) == b" thonrewhing"
+
+
 def test_perfect_hash_is_minimal(bpe):
     assert sorted(bpe.find.slots) == list(range(len(bpe.tokens)))
     assert all(bpe.find(t) == i for i, t in enumerate(bpe.tokens))

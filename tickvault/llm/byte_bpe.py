@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding with a two-tier lookup.
 
 A text is split into pre-tokens. A minimal perfect hash finds those that are vocabulary entries
-as a whole; the others start as single bytes in a linked list, and a heap merges the pair of
-lowest rank until no neighbours form a vocabulary entry. The ranks come from a ``.tiktoken``
-file, which only the driver reads.
+as a whole; the others start as single bytes, and the pair of lowest rank is merged until no
+neighbours form a vocabulary entry. Long pre-tokens keep their bytes in a linked list and their
+pairs in a heap; for short ones, looking through a plain list of ranks is quicker. The ranks come
+from a ``.tiktoken`` file, which only the driver reads.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Together they bound what a worker holds, whatever the texts: usually to some 150 MB.
 REMEMBERED = 300_000
 REMEMBERED_LENGTH = 64
+#: Bytes up to which a pre-token's lowest pair is looked for in a list instead of a heap.
+SHORT = 32
+_NO_PAIR = 1 << 31
 _MASK = (1 << 64) - 1
 _STEP, _MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
@@ -95,6 +99,8 @@ class ByteBpe:
         self.single = [ids[bytes([b])] for b in range(256)]
         self.merged = {a << 32 | b: i for t, i in ids.items() for k in range(1, len(t))
                        if (a := ids.get(t[:k])) is not None and (b := ids.get(t[k:])) is not None}
+        # The rank of every pair of bytes, by first and second byte.
+        self.byte_pairs = [self.merged.get(a << 32 | b, _NO_PAIR) for a in self.single for b in self.single]
         self.bytes_of = _Strings(tokens)
         self.decimals = _Strings([b"%d " % i for i in range(len(tokens))])
         self.pieces = _Recent(self.encode_piece)
@@ -107,6 +113,22 @@ class ByteBpe:
             ranked = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
         return cls([ranked[i] for i in range(len(ranked))])
 
+    def _merge_short(self, piece: bytes) -> tuple[int, ...]:
+        """As ``_merge``, in time that grows with the square of the length, but quicker up to ``SHORT``."""
+        pairs, merged, none = self.byte_pairs, self.merged.get, _NO_PAIR
+        # The id -1 marks both ends: it follows the last id, and Python's ids[-1] precedes the first.
+        ids = [*map(self.single.__getitem__, piece), -1]
+        # Rank of the pair that starts at each position; the last id starts none.
+        ranks = [pairs[a << 8 | b] for a, b in zip(piece, piece[1:])]
+        ranks.append(none)
+        while (rank := min(ranks)) != none:
+            i = ranks.index(rank)
+            ids[i] = rank
+            del ids[i + 1], ranks[i]
+            ranks[i] = merged(rank << 32 | ids[i + 1], none)
+            ranks[i - 1] = merged(ids[i - 1] << 32 | rank, none)
+        return tuple(ids[:-1])
+
     def _merge(self, piece: bytes) -> tuple[int, ...]:
         """Merge neighbours, lowest rank first and leftmost on ties, until none can be merged."""
         ids, n = [self.single[b] for b in piece], len(piece)
@@ -143,7 +165,9 @@ class ByteBpe:
         """The ids of one pre-token."""
         raw = piece.encode("utf-8", "surrogatepass")
         i = self.find(raw)
-        return (i,) if self.tokens[i] == raw else self._merge(raw)
+        if self.tokens[i] == raw:
+            return (i,)
+        return self._merge_short(raw) if len(raw) <= SHORT else self._merge(raw)
 
     def _encode_split(self, text: str) -> bytes:
         ids = []
@@ -155,10 +179,10 @@ class ByteBpe:
         """The packed ids of a space and what follows it; empty if white space follows."""
         if not part or part[0].isspace():
             return b""
-        pieces = _split(" " + part)
-        # A part of one pre-token is remembered itself; others share their pre-tokens.
-        encode = self.encode_piece if len(pieces) == 1 else self.pieces.__getitem__
-        return array("i", [i for piece in pieces for i in encode(piece)]).tobytes()
+        # A part of one pre-token, as letters are, is remembered itself; others share their pre-tokens.
+        if part.isalpha() or len(pieces := _split(" " + part)) == 1:
+            return array("i", self.encode_piece(" " + part)).tobytes()
+        return array("i", [i for piece in pieces for i in self.pieces[piece]]).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """The token ids of a text; control strings are ordinary text, null is empty.
